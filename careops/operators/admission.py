@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from careops.operators.common import DEFAULT_NOW, ts_lit
 from careops.operators.intervals import DAY_MINUTES, bucket_of, overlap_join
 from careops.operators.requests import appointment_requests
+from careops.session import materialize
 from careops.sources.tables import Tables
 
 TIMES_REQUIRED = "Start time and end time are required"
@@ -168,10 +169,10 @@ def _admit_strict(req: DataFrame, stored: DataFrame, width: int) -> DataFrame:
     req = req.withColumn("_time", time_err)
     valid = req.where(F.col("_time").isNull())
     s = _stored(stored).where(F.col("s_end").isNotNull())
-    req = _seq_flag(req, _hits_stored(valid, s, width), "_stored")
+    req = materialize(_seq_flag(req, _hits_stored(valid, s, width), "_stored"))
     cands = (req.where(F.col("_time").isNull() & ~F.col("_stored") & F.col("_other").isNull())
              .select("seq", "doctor_id", "starts_at", "ends_at"))
-    accepted = cands.join(ordered_fold(cands, width), "seq", "left_semi")
+    accepted = materialize(cands.join(ordered_fold(cands, width), "seq", "left_semi"))
     req = _seq_flag(req, accepted, "_ok")
     rest = req.where(F.col("_time").isNull() & ~F.col("_stored") & ~F.col("_ok"))
     req = _seq_flag(req, _hits_accepted(rest, accepted, width), "_acc")
@@ -189,7 +190,7 @@ def _admit_open(req: DataFrame, stored: DataFrame, width: int) -> DataFrame:
                          | F.col("_s_hit"))
     row_err = (F.when(F.col("starts_at").isNull(), MISSING_START)
                .when(F.col("ends_at") < F.col("starts_at"), BAD_TIME_ORDER))
-    req = req.withColumn("_row", F.coalesce(row_err, F.col("_other")))
+    req = materialize(req.withColumn("_row", F.coalesce(row_err, F.col("_other"))))
     cands = (req.where(~F.col("_stored") & F.col("_row").isNull())
              .select("seq", "doctor_id", "starts_at", "ends_at"))
     # The first candidate of a doctor is always accepted; if it is open-ended
@@ -203,7 +204,9 @@ def _admit_open(req: DataFrame, stored: DataFrame, width: int) -> DataFrame:
     closed = c.where(~F.col("_fopen") & F.col("ends_at").isNotNull()).select(
         "seq", "doctor_id", "starts_at", "ends_at")
     closed_acc = closed.join(ordered_fold(closed, width), "seq", "left_semi")
-    accepted = open_acc.unionByName(closed_acc)
+    accepted = materialize(open_acc.unionByName(closed_acc))
+    open_acc = accepted.join(open_acc.select("seq"), "seq", "left_semi")
+    closed_acc = accepted.join(open_acc.select("seq"), "seq", "left_anti")
     req = _seq_flag(req, accepted, "_ok")
     # Conflicts with accepted requests of smaller seq.
     acc_open = open_acc.select("doctor_id", F.col("seq").alias("_open_seq"))

@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 from careops.sources.tables import Tables
 
 DAY_MINUTES = 1440
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def bucket_of(ts: Column, width_minutes: int = DAY_MINUTES) -> Column:
     """Index of the bucket holding a wall-clock timestamp."""
-    return F.floor(F.timestamp_diff("MINUTE", _EPOCH, ts) / F.lit(width_minutes)).cast("bigint")
+    return F.floor(F.timestamp_diff("MINUTE", _epoch(), ts) / F.lit(width_minutes)).cast("bigint")
 
 
 def explode_buckets(df: DataFrame, start: str, end: str, width_minutes: int = DAY_MINUTES,

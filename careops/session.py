@@ -53,3 +53,14 @@ def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(os.path.join(checkpoint_root(spark), "rdd"))
+
+
+def materialize(df):
+    """Write a DataFrame to the reliable checkpoint folder and continue from it.
+
+    Used where a multi-step job reuses an intermediate result many times: the
+    plan is cut there, so later steps neither recompute nor re-plan it, and a
+    lost executor does not force the earlier steps to run again.
+    """
+    ensure_rdd_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
