@@ -159,3 +159,91 @@ def patients_per_plan(tables: Tables) -> DataFrame:
     return (out.select("plan_id", "provider_name",
                        F.coalesce("patients_count", F.lit(0)).cast("bigint").alias("patients_count"))
             .orderBy("plan_id"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the reports return; the tests compare the operators with it.
+
+_BILLS_PER = """
+WITH b AS (SELECT DISTINCT * FROM billing),
+     a AS (SELECT DISTINCT appt_id, {key} FROM appointment),
+     t AS (SELECT a.{key}, sum(b.amount) AS s, count(*) AS n
+           FROM b JOIN a ON a.appt_id = b.appt_id GROUP BY a.{key})
+"""
+
+BILLING_PER_PATIENT_SQL = _BILLS_PER.format(key="patient_id") + """
+SELECT p.patient_id, p.full_name,
+       CAST(coalesce(t.s, 0) AS DECIMAL(20,2)) AS total_billed,
+       CAST(coalesce(t.n, 0) AS BIGINT) AS invoices_count
+FROM (SELECT DISTINCT patient_id, full_name FROM patient) p
+LEFT JOIN t ON t.patient_id = p.patient_id
+"""
+
+BILLING_PER_DOCTOR_SQL = _BILLS_PER.format(key="doctor_id") + """
+SELECT d.doctor_id, d.full_name,
+       CAST(coalesce(t.s, 0) AS DECIMAL(20,2)) AS total_billed,
+       CAST(coalesce(t.n, 0) AS BIGINT) AS invoices_count
+FROM (SELECT DISTINCT doctor_id, full_name FROM doctor) d
+LEFT JOIN t ON t.doctor_id = d.doctor_id
+"""
+
+DOCTOR_BILLING_RANK_SQL = f"""
+SELECT doctor_id, full_name, total_billed,
+       CAST(rank() OVER (ORDER BY total_billed DESC) AS INTEGER) AS billing_rank
+FROM ({BILLING_PER_DOCTOR_SQL}) x
+ORDER BY billing_rank, doctor_id
+"""
+
+TOP_PATIENTS_SQL = f"""
+SELECT * FROM ({BILLING_PER_PATIENT_SQL}) x
+ORDER BY total_billed DESC, patient_id, full_name LIMIT 10
+"""
+
+TOP_DOCTORS_SQL = f"""
+SELECT * FROM ({BILLING_PER_DOCTOR_SQL}) x ORDER BY total_billed DESC, doctor_id LIMIT 5
+"""
+
+PATIENTS_BILLED_OVER_SQL = f"SELECT * FROM ({BILLING_PER_PATIENT_SQL}) x WHERE total_billed > 300"
+
+HIGH_VOLUME_DOCTORS_SQL = f"""
+SELECT doctor_id, full_name, invoices_count, total_billed FROM ({BILLING_PER_DOCTOR_SQL}) x
+WHERE invoices_count > 3 AND total_billed > 500
+"""
+
+BILLING_SUMMARY_SQL = """
+WITH b AS (SELECT DISTINCT * FROM billing)
+SELECT CAST(coalesce(sum(amount), 0) AS DECIMAL(20,2)) AS total,
+       CAST(coalesce(sum(amount) FILTER (WHERE strip_accents(lower(payment_status)) = 'paid'), 0)
+            AS DECIMAL(20,2)) AS paid,
+       CAST(coalesce(sum(amount) FILTER (WHERE strip_accents(lower(payment_status)) = 'unpaid'), 0)
+            AS DECIMAL(20,2)) AS unpaid
+FROM b
+"""
+
+ACCOUNTS_RECEIVABLE_SQL = """
+WITH b AS (SELECT DISTINCT * FROM billing WHERE strip_accents(lower(payment_status)) = 'unpaid'),
+     a AS (SELECT DISTINCT appt_id, patient_id FROM appointment),
+     t AS (SELECT a.patient_id, count(*) AS n, sum(b.amount) AS s
+           FROM b JOIN a ON a.appt_id = b.appt_id GROUP BY a.patient_id)
+SELECT p.patient_id, p.full_name, CAST(t.n AS BIGINT) AS unpaid_count,
+       CAST(t.s AS DECIMAL(20,2)) AS total_due
+FROM t JOIN (SELECT DISTINCT patient_id, full_name FROM patient) p ON p.patient_id = t.patient_id
+WHERE t.s > 0
+ORDER BY total_due DESC, patient_id
+"""
+
+MONTHLY_REVENUE_SQL = """
+SELECT strftime(billing_date, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS invoices_count,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS total_revenue
+FROM (SELECT DISTINCT * FROM billing) b
+WHERE billing_date >= DATE '2026-01-01' AND billing_date < DATE '2027-01-01'
+GROUP BY 1 ORDER BY 1
+"""
+
+RECENT_MONTHLY_REVENUE_SQL = """
+SELECT strftime(billing_date, '%Y-%m') AS month, CAST(count(*) AS BIGINT) AS invoices_count,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS total_revenue
+FROM (SELECT DISTINCT * FROM billing) b
+WHERE billing_date IS NOT NULL
+GROUP BY 1 ORDER BY 1 DESC LIMIT 12
+"""

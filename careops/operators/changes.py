@@ -528,3 +528,18 @@ def delete_rooms(tables: Tables) -> Result:
                appointment_room=tables["appointment_room"].join(owners, "room_id", "left_anti"))
     rej = out.where(F.col("outcome") == "not found").select("seq", F.col("outcome").alias("error"))
     return Result(out, tables.replace(**new), rej)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+PREPARE_BILLS_SQL = """
+WITH r AS (
+  SELECT seq,
+         CASE WHEN regexp_matches(trim(appt_id), '^[+-]?[0-9]+$') THEN TRY_CAST(trim(appt_id) AS BIGINT) END
+           AS appt_id,
+         TRY_CAST(round(TRY_CAST(trim(amount) AS DECIMAL(38,18)), 2) AS DECIMAL(10,2)) AS amount
+  FROM form_request WHERE path IN ('/add_bill', 'sp_create_billing_for_appt'))
+SELECT seq, appt_id, amount, DATE '2026-06-15' AS billing_date,
+       CASE WHEN amount < 0 THEN 'Billing amount cannot be negative' END AS error
+FROM r
+"""

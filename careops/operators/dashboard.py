@@ -57,3 +57,13 @@ def dashboard_kpis(tables: Tables, now: str = DEFAULT_NOW) -> DataFrame:
             "total_rooms", "unpaid_bills"]
     return row.select(*[F.col(c).cast("bigint").alias(c) for c in cols],
                       rate.alias("completion_rate"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'patient' AS table_name, CAST(count(*) AS BIGINT) AS cnt FROM patient
+UNION ALL SELECT 'doctor', count(*) FROM doctor
+UNION ALL SELECT 'appointment', count(*) FROM appointment
+UNION ALL SELECT 'billing', count(*) FROM billing
+"""

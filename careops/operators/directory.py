@@ -36,3 +36,21 @@ def search_patients(tables: Tables, term: str = "ven") -> DataFrame:
     return (tables["patient"].where(folded_contains("full_name", term))
             .select("patient_id", "full_name", "email", "phone").distinct()
             .orderBy("full_name", "patient_id", "email", "phone"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+PATIENT_DIRECTORY_SQL = """
+SELECT DISTINCT patient_id, full_name, email, phone FROM patient
+ORDER BY patient_id, full_name, email, phone
+"""
+
+DOCTOR_DIRECTORY_SQL = "SELECT DISTINCT doctor_id, full_name FROM doctor ORDER BY doctor_id, full_name"
+
+UNINSURED_PATIENTS_SQL = "SELECT DISTINCT patient_id, full_name FROM patient WHERE plan_id IS NULL"
+
+SEARCH_PATIENTS_SQL = """
+SELECT DISTINCT patient_id, full_name, email, phone FROM patient
+WHERE strip_accents(lower(full_name)) LIKE '%ven%' ESCAPE '\\'
+ORDER BY full_name, patient_id, email, phone
+"""

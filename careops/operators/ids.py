@@ -53,3 +53,12 @@ def allocate_ids(tables: Tables, name: str = "appointment", rows: DataFrame | No
         rows = tables.raw("form_request").where(F.col("path").isin(list(APPOINTMENT_PATHS)))
     return number_rows(rows.select(F.col("seq").cast("bigint").alias("seq")),
                        largest_key(tables, name), width=width)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+ALLOCATE_IDS_SQL = """
+SELECT seq, (SELECT coalesce(max(appt_id), 100) FROM appointment)
+            + row_number() OVER (ORDER BY seq) AS new_id
+FROM form_request WHERE path IN ('/add_appointment', 'sp_schedule_appointment')
+"""

@@ -81,3 +81,17 @@ def overlapping_appointments(tables: Tables, width_minutes: int = DAY_MINUTES) -
     return (pairs.join(doctors, "doctor_id")
             .select("appt1", "appt2", "doctor_id", "full_name", "start1", "end1", "start2", "end2")
             .orderBy("full_name", "start1", "appt1", "appt2"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+OVERLAPPING_APPOINTMENTS_SQL = """
+WITH a AS (SELECT DISTINCT appt_id, doctor_id, starts_at, ends_at FROM appointment
+           WHERE ends_at IS NOT NULL)
+SELECT a1.appt_id AS appt1, a2.appt_id AS appt2, a1.doctor_id, d.full_name,
+       a1.starts_at AS start1, a1.ends_at AS end1, a2.starts_at AS start2, a2.ends_at AS end2
+FROM a a1 JOIN a a2 ON a1.doctor_id = a2.doctor_id AND a1.appt_id < a2.appt_id
+  AND a1.starts_at < a2.ends_at AND a2.starts_at < a1.ends_at
+JOIN (SELECT DISTINCT doctor_id, full_name FROM doctor) d ON d.doctor_id = a1.doctor_id
+ORDER BY full_name, start1, appt1, appt2
+"""

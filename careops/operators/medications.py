@@ -78,3 +78,44 @@ def default_variants(tables: Tables, meds=None) -> DataFrame:
     return (m.join(first, "med_id", "left")
             .select("med_id", F.col("_v.variant_id").alias("variant_id"),
                     F.col("_v.strength").alias("strength")))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+PRESCRIPTIONS_PER_MEDICATION_SQL = """
+WITH r AS (SELECT DISTINCT * FROM prescription),
+     v AS (SELECT DISTINCT variant_id, med_id FROM medication_variant),
+     n AS (SELECT v.med_id, count(*) AS c FROM r JOIN v ON v.variant_id = r.variant_id GROUP BY v.med_id)
+SELECT m.med_id, m.med_name, CAST(coalesce(n.c, 0) AS BIGINT) AS prescriptions_count
+FROM (SELECT DISTINCT med_id, med_name FROM medication) m LEFT JOIN n ON n.med_id = m.med_id
+ORDER BY prescriptions_count DESC, med_id
+"""
+
+MEDICATIONS_PRESCRIBED_OVER_SQL = (
+    f"SELECT * FROM ({PRESCRIPTIONS_PER_MEDICATION_SQL}) x WHERE prescriptions_count > 2")
+
+TOP_MEDICATIONS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM prescription),
+     v AS (SELECT DISTINCT variant_id, med_id FROM medication_variant),
+     m AS (SELECT DISTINCT med_id, med_name FROM medication)
+SELECT min(m.med_name) AS med_name, CAST(count(*) AS BIGINT) AS times_prescribed
+FROM r JOIN v ON v.variant_id = r.variant_id JOIN m ON m.med_id = v.med_id
+GROUP BY strip_accents(lower(m.med_name))
+ORDER BY times_prescribed DESC, med_name LIMIT 10
+"""
+
+MEDICATION_CATALOG_SQL = """
+SELECT DISTINCT m.med_id, m.med_name, f.form_name, v.strength, m.notes
+FROM medication m
+LEFT JOIN medication_variant v ON v.med_id = m.med_id
+LEFT JOIN medication_form f ON f.form_id = v.form_id
+ORDER BY med_name, med_id, form_name, strength
+"""
+
+DEFAULT_VARIANTS_SQL = """
+WITH f AS (SELECT med_id, min(variant_id) AS variant_id FROM medication_variant GROUP BY med_id)
+SELECT m.med_id, f.variant_id,
+       (SELECT min(v.strength) FROM medication_variant v
+        WHERE v.med_id = m.med_id AND v.variant_id = f.variant_id) AS strength
+FROM (SELECT DISTINCT med_id FROM medication) m LEFT JOIN f ON f.med_id = m.med_id
+"""

@@ -218,3 +218,112 @@ def bill_records(tables: Tables, bills=None) -> DataFrame:
                     "doctor_name", "starts_at", "reason", "amount", "payment_status",
                     "payment_method", "billing_date")
             .distinct())
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating
+# what the reports return; the tests compare the operators with it.
+
+_VISITS = """
+WITH v AS (
+  SELECT a.*, p.full_name AS patient_name, d.full_name AS doctor_name
+  FROM appointment a
+  JOIN (SELECT DISTINCT patient_id, full_name FROM patient) p ON p.patient_id = a.patient_id
+  JOIN (SELECT DISTINCT doctor_id, full_name FROM doctor) d ON d.doctor_id = a.doctor_id)
+"""
+
+APPOINTMENT_DETAILS_SQL = _VISITS + """
+SELECT DISTINCT appt_id, patient_name, doctor_name, starts_at, ends_at, status, reason FROM v
+ORDER BY starts_at DESC, appt_id
+"""
+
+SEARCH_APPOINTMENTS_BY_DOCTOR_SQL = _VISITS + """
+SELECT DISTINCT appt_id, patient_name, doctor_name, starts_at, status FROM v
+WHERE strip_accents(lower(doctor_name)) LIKE '%ka%' ESCAPE '\\'
+ORDER BY starts_at DESC, appt_id
+"""
+
+SEARCH_APPOINTMENTS_BY_DATE_SQL = _VISITS + """
+SELECT DISTINCT appt_id, patient_name, doctor_name, starts_at, status FROM v
+WHERE starts_at >= TIMESTAMP '2026-06-15 00:00:00' AND starts_at < TIMESTAMP '2026-06-16 00:00:00'
+ORDER BY starts_at DESC, appt_id
+"""
+
+UPCOMING_APPOINTMENTS_SQL = _VISITS + """
+SELECT DISTINCT appt_id, patient_name, doctor_name, starts_at, ends_at, status FROM v
+WHERE starts_at >= TIMESTAMP '2026-06-15 12:00:00' AND starts_at < TIMESTAMP '2026-06-22 12:00:00'
+ORDER BY starts_at, appt_id
+"""
+
+UPCOMING_AGENDA_SQL = _VISITS + """
+SELECT starts_at, patient_name, doctor_name, reason, status FROM (
+  SELECT DISTINCT appt_id, starts_at, patient_name, doctor_name, reason, status FROM v
+  WHERE CAST(starts_at AS DATE) BETWEEN DATE '2026-06-15' AND DATE '2026-06-22')
+ORDER BY starts_at, appt_id, patient_name, doctor_name LIMIT 20
+"""
+
+_WITHOUT = _VISITS + """
+SELECT DISTINCT appt_id, patient_name, doctor_name, starts_at FROM v
+WHERE appt_id NOT IN (SELECT appt_id FROM {child} WHERE appt_id IS NOT NULL)
+ORDER BY starts_at DESC, appt_id
+"""
+UNBILLED_APPOINTMENTS_SQL = _WITHOUT.format(child="billing")
+UNPRESCRIBED_APPOINTMENTS_SQL = _WITHOUT.format(child="prescription")
+UNROOMED_APPOINTMENTS_SQL = _WITHOUT.format(child="appointment_room")
+
+IDLE_DOCTORS_SQL = """
+SELECT DISTINCT doctor_id, full_name FROM doctor
+WHERE doctor_id NOT IN (SELECT doctor_id FROM appointment WHERE doctor_id IS NOT NULL)
+"""
+
+AVG_DURATION_PER_DOCTOR_SQL = """
+WITH a AS (SELECT DISTINCT * FROM appointment WHERE ends_at IS NOT NULL),
+     m AS (SELECT doctor_id,
+                  sum(CAST(trunc((epoch_us(ends_at) - epoch_us(starts_at)) / 60000000.0) AS BIGINT)) AS s,
+                  count(*) AS n
+           FROM a GROUP BY doctor_id)
+SELECT d.doctor_id, d.full_name,
+       CAST(CAST(sign(m.s) * ((abs(m.s) * 20000 + m.n) // (2 * m.n)) AS DECIMAL(30,0))
+            * CAST(0.0001 AS DECIMAL(5,4)) AS DECIMAL(24,4)) AS avg_duration_min
+FROM m JOIN (SELECT DISTINCT doctor_id, full_name FROM doctor) d ON d.doctor_id = m.doctor_id
+ORDER BY avg_duration_min DESC, doctor_id
+"""
+
+DOCTORS_WITH_LONG_VISITS_SQL = f"SELECT * FROM ({AVG_DURATION_PER_DOCTOR_SQL}) x WHERE avg_duration_min > 20"
+
+LAB_TESTS_BY_STATUS_SQL = """
+SELECT min(status) AS status, CAST(count(*) AS BIGINT) AS tests_count,
+       min(test_date) AS earliest_test, max(test_date) AS latest_test
+FROM (SELECT DISTINCT * FROM lab_test) t
+GROUP BY strip_accents(lower(status))
+"""
+
+BILL_LEDGER_SQL = _VISITS + """
+SELECT DISTINCT b.bill_id, b.appt_id, v.patient_name, v.doctor_name, v.starts_at, b.amount,
+       b.payment_status, b.payment_method, b.billing_date
+FROM billing b JOIN v ON v.appt_id = b.appt_id
+ORDER BY billing_date DESC NULLS LAST, bill_id DESC
+"""
+
+_BILL_CONTEXT = """
+WITH c AS (
+  SELECT b.*, a.patient_id, a.starts_at, a.reason, p.full_name AS patient_name, p.email, p.phone,
+         p.address, d.full_name AS doctor_name, d.email AS doctor_email
+  FROM billing b
+  JOIN appointment a ON a.appt_id = b.appt_id
+  JOIN (SELECT DISTINCT patient_id, full_name, email, phone, address FROM patient) p
+    ON p.patient_id = a.patient_id
+  JOIN (SELECT DISTINCT doctor_id, full_name, email FROM doctor) d ON d.doctor_id = a.doctor_id)
+"""
+
+INVOICES_SQL = _BILL_CONTEXT + """
+SELECT DISTINCT bill_id, appt_id, patient_id, patient_name, email, phone, address, doctor_name,
+       doctor_email, starts_at, reason, amount, payment_method, billing_date,
+       CASE WHEN strip_accents(lower(payment_status)) = 'paid' THEN 'PAID' ELSE 'PENDING' END AS status
+FROM c
+"""
+
+BILL_RECORDS_SQL = _BILL_CONTEXT + """
+SELECT DISTINCT bill_id, appt_id, patient_id, patient_name, email, phone, doctor_name, starts_at,
+       reason, amount, payment_status, payment_method, billing_date
+FROM c
+"""

@@ -14,7 +14,7 @@ _WHOLE = re.compile(r"^[+-]?[0-9]+$")
 
 
 def trim(s):
-    return None if s is None else s.strip(" \t\n\r\x0b\x0c")
+    return None if s is None else s.strip(" ")
 
 
 def whole(s):
