@@ -389,6 +389,11 @@ def assign_rooms(tables: Tables) -> Result:
 
 # --------------------------------------------------------------------------- deletes
 
+def _without(t: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``t`` whose ``key`` is not among ``keys``, columns kept in order."""
+    return t.join(keys.select(key), key, "left_anti").select(*t.columns)
+
+
 def _first_request(req: DataFrame, key: str, eligible: Column | None = None) -> DataFrame:
     """Marks ``_first``: the earliest request per key among eligible ones."""
     cand = req if eligible is None else req.where(eligible)
@@ -413,7 +418,7 @@ def delete_patients(tables: Tables) -> Result:
                      .otherwise("not found").alias("outcome"),
                      F.when(removes, F.col("_n")).otherwise(0).cast("bigint").alias("rows_deleted"))
     gone = out.where(F.col("outcome") == "deleted").select("patient_id")
-    new = tables["patient"].join(gone, "patient_id", "left_anti")
+    new = _without(tables["patient"], gone, "patient_id")
     rej = out.where(F.col("outcome") == "has appointments").select(
         "seq", F.col("outcome").alias("error"))
     return Result(out, tables.replace(patient=new), rej)
@@ -421,7 +426,7 @@ def delete_patients(tables: Tables) -> Result:
 
 def _removed_rows(rows: DataFrame, owners: DataFrame, key: str) -> DataFrame:
     """Stored rows whose ``key`` is claimed by an effective request (adds its ``seq``)."""
-    return rows.join(owners.select(key, "seq"), key)
+    return rows.join(owners.select(key, "seq"), key).select("seq", *rows.columns)
 
 
 def delete_appointments(tables: Tables, now: str = DEFAULT_NOW) -> Result:
@@ -451,7 +456,7 @@ def delete_appointments(tables: Tables, now: str = DEFAULT_NOW) -> Result:
     new, changes = {}, {}
     for name in ("billing", "prescription", "appointment_room", "appointment"):
         t = tables[name]
-        new[name] = t.join(owners.select("appt_id"), "appt_id", "left_anti")
+        new[name] = _without(t, owners, "appt_id")
         if name != "appointment_room":
             cols = spec(name).column_names
             changes[name] = audit.feed(_removed_rows(t, owners, "appt_id"), "DELETE", "before", cols)
@@ -472,7 +477,7 @@ def delete_bills(tables: Tables, now: str = DEFAULT_NOW) -> Result:
     changes = {"billing": audit.feed(_removed_rows(b, owners, "bill_id"), "DELETE", "before",
                                      spec("billing").column_names)}
     rej = out.where(F.col("outcome") == "not found").select("seq", F.col("outcome").alias("error"))
-    return Result(out, tables.replace(billing=b.join(owners.select("bill_id"), "bill_id", "left_anti")),
+    return Result(out, tables.replace(billing=_without(b, owners, "bill_id")),
                   rej, changes, now)
 
 
@@ -503,9 +508,9 @@ def delete_medications(tables: Tables, now: str = DEFAULT_NOW) -> Result:
                      .otherwise("not found").alias("outcome"),
                      n("_variants").alias("variants_deleted"), n("_rx").alias("prescriptions_deleted"))
     new = dict(
-        prescription=rx.join(claim.select("variant_id"), "variant_id", "left_anti"),
-        medication_variant=variants.join(owners.select("med_id"), "med_id", "left_anti"),
-        medication=tables["medication"].join(owners.select("med_id"), "med_id", "left_anti"))
+        prescription=_without(rx, claim, "variant_id"),
+        medication_variant=_without(variants, owners, "med_id"),
+        medication=_without(tables["medication"], owners, "med_id"))
     changes = {"prescription": audit.feed(rx_removed, "DELETE", "before",
                                           spec("prescription").column_names)}
     rej = out.where(F.col("outcome") == "not found").select("seq", F.col("outcome").alias("error"))
@@ -524,8 +529,8 @@ def delete_rooms(tables: Tables) -> Result:
                      F.when(F.col("_first"), F.coalesce("_links", F.lit(0))).otherwise(0)
                      .cast("bigint").alias("links_deleted"))
     owners = req.where(F.col("_first")).select("room_id")
-    new = dict(clinic_room=tables["clinic_room"].join(owners, "room_id", "left_anti"),
-               appointment_room=tables["appointment_room"].join(owners, "room_id", "left_anti"))
+    new = dict(clinic_room=_without(tables["clinic_room"], owners, "room_id"),
+               appointment_room=_without(tables["appointment_room"], owners, "room_id"))
     rej = out.where(F.col("outcome") == "not found").select("seq", F.col("outcome").alias("error"))
     return Result(out, tables.replace(**new), rej)
 
