@@ -548,3 +548,65 @@ SELECT seq, appt_id, amount, DATE '2026-06-15' AS billing_date,
        CASE WHEN amount < 0 THEN 'Billing amount cannot be negative' END AS error
 FROM r
 """
+
+
+# --------------------------------------------------------------------------- bulk load
+
+def bulk_insert(tables: Tables, name: str, rows: DataFrame, now: str = DEFAULT_NOW) -> Result:
+    """Append rows carrying their own keys to any table, after defaults, triggers and constraints.
+
+    ``rows`` holds ``seq`` (distinct, the load order) and some of the table's
+    columns; omitted columns take their declared defaults. Each row gets the
+    first error that applies, in the database's order: the insert trigger
+    (appointments: the strict booking rules; bills: a missing date becomes
+    today and a negative amount is refused), then NOT NULL, length, CHECK,
+    key and foreign-key rules. A key already stored, or repeated at a later
+    seq, is refused. Bad rows are refused one by one and the rest are appended.
+    """
+    from careops.operators.quality import apply_defaults, rule_test
+    from careops.schema import CHECK_RULES
+
+    s = spec(name)
+    df = apply_defaults(tables, name, rows, now, keep=["seq"])
+    rules: list[tuple[Column, str | Column]] = []
+    if name == "billing":
+        df = df.withColumn("billing_date", F.coalesce("billing_date", today_lit(now)))
+        rules.append((F.col("amount") < 0, NEGATIVE_AMOUNT))
+    if name == "appointment":
+        req = df.select("seq", "patient_id", "doctor_id", "starts_at", "ends_at", "reason")
+        decided = admit_requests(req, tables["appointment"], tables["patient"],
+                                 tables["doctor"], "strict", now)
+        df = df.join(decided.select("seq", F.col("error").alias("_trigger")), "seq")
+        rules.append((F.col("_trigger").isNotNull(), F.col("_trigger")))
+    for c in s.columns:
+        if c.not_null:
+            rules.append((F.col(c.name).isNull(), f"not_null:{c.name}"))
+    for c in s.columns:
+        if c.max_len is not None:
+            rules.append(_too_long(c.name, c.max_len))
+    for r in CHECK_RULES:
+        if r.table == name:
+            rules.append((F.coalesce(rule_test(r), F.lit(False)), r.name))
+    pk = list(s.primary_key)
+    first = df.groupBy(*pk).agg(F.min("seq").alias("_first"))
+    stored_keys = tables[name].select(*pk).distinct().withColumn("_stored", F.lit(True))
+    df = df.join(first, pk, "left").join(stored_keys, pk, "left")
+    rules.append((F.coalesce(F.col("_stored"), F.lit(False)) | (F.col("seq") != F.col("_first")),
+                  "duplicate key"))
+    for i, fk in enumerate(s.foreign_keys):
+        if not tables.has(fk.parent):
+            continue
+        flag = f"_fk{i}"
+        parent = (tables[fk.parent].select(*[F.col(p).alias(c) for c, p in zip(fk.columns, fk.parent_columns)])
+                  .distinct().withColumn(flag, F.lit(True)))
+        df = df.join(parent, list(fk.columns), "left")
+        missing = F.col(flag).isNull()
+        for c in fk.columns:
+            missing = missing & F.col(c).isNotNull()
+        rules.append((missing, f"fk:{','.join(fk.columns)}->{fk.parent}"))
+    df = df.withColumn("error", _first_error(*rules))
+    out = df.select("seq", *s.column_names, "error")
+    new = out.where(F.col("error").isNull())
+    changes_ = {name: audit.feed(new, "INSERT", "after", s.column_names)} if s.audited else {}
+    return Result(out, tables.replace(**{name: _append(tables, name, new)}), _rejected(out), changes_,
+                  now)

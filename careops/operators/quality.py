@@ -29,18 +29,19 @@ def row_key(name: str) -> Column:
 
 
 def apply_defaults(tables: Tables, name: str = "appointment", rows: DataFrame | None = None,
-                   now: str = DEFAULT_NOW) -> DataFrame:
+                   now: str = DEFAULT_NOW, keep: list[str] | None = None) -> DataFrame:
     """Complete rows with every declared column in declared order and type.
 
     A column absent from ``rows`` takes its declared default (NULL when it has
     none); a NULL that is present stays NULL. Without ``rows`` the stored
-    appointments' key, patient, doctor and start are completed.
+    appointments' key, patient, doctor and start are completed. Columns named
+    in ``keep`` (such as a request ``seq``) are passed through in front.
     """
     s = spec(name)
     if rows is None:
         rows = tables["appointment"].select("appt_id", "patient_id", "doctor_id", "starts_at")
     present = set(rows.columns)
-    cols = []
+    cols = [F.col(k) for k in keep or []]
     for c in s.columns:
         if c.name in present:
             cols.append(F.col(c.name).cast(c.dtype).alias(c.name))
@@ -73,7 +74,7 @@ def check_columns(tables: Tables, name: str, rows: DataFrame | None = None) -> D
     return _violations(df, name, tests).distinct()
 
 
-def _rule_test(rule: CheckRule) -> Column:
+def rule_test(rule: CheckRule) -> Column:
     c = F.col(rule.column)
     if rule.kind == "email":
         return ~c.like("%@%.%")
@@ -96,7 +97,7 @@ def check_rules(tables: Tables, future_dob: bool = False, now: str = DEFAULT_NOW
     """
     parts = []
     for name in names or list(SPECS):
-        tests = [(r.name, _rule_test(r)) for r in CHECK_RULES if r.table == name]
+        tests = [(r.name, rule_test(r)) for r in CHECK_RULES if r.table == name]
         if name == "patient" and future_dob:
             tests.append(("chk_patient_dob", F.col("dob") > today_lit(now)))
         if tests and tables.has(name):

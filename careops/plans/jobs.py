@@ -443,3 +443,21 @@ def audit_prescription_delete(spark: SparkSession, path: str) -> DataFrame:
     a, b = changes.delete_appointments(t), changes.delete_medications(t)
     return (audit.audit_prescription_delete(a.changes["prescription"], a.now)
             .unionByName(audit.audit_prescription_delete(b.changes["prescription"], b.now)))
+
+
+def bulk_insert(spark: SparkSession, path: str) -> DataFrame:
+    """The stored visits loaded afresh, in appt_id order, through every insert rule.
+
+    The appointment table is emptied and its distinct rows are inserted again
+    with their own keys, so each row meets the booking trigger (against the
+    rows loaded before it), NOT NULL, length, CHECK, key and foreign-key rules.
+    The result lists every row with the first rule it breaks (NULL when loaded).
+    """
+    from pyspark.sql import functions as F
+
+    t = _t(spark, path)
+    stored = t.distinct("appointment")
+    rows = stored.orderBy("appt_id", "starts_at", "patient_id", "doctor_id").withColumn(
+        "seq", F.monotonically_increasing_id())
+    empty = t.replace(appointment=stored.limit(0))
+    return changes.bulk_insert(empty, "appointment", rows).output

@@ -157,3 +157,45 @@ def test_schedule_appointments_numbers_accepted_only(spark):
     assert rows(r.rejected) == [(2, "This doctor already has an appointment during the selected time range")]
     assert sorted(x["details"] for x in r.audit().collect()) == ["patient=1,doctor=1", "patient=2,doctor=1"]
     assert r.tables["appointment"].count() == 4
+
+
+def test_bulk_insert_rejects_rows_singly(spark):
+    t = _base(spark, [])
+    batch = spark.createDataFrame(
+        [(1, 2003, 101, Decimal("10.00"), None, None, None),
+         (2, 2003, 101, Decimal("11.00"), "paid", "card", D),
+         (3, 2001, 101, Decimal("12.00"), "paid", "card", D),
+         (4, 2004, 999, Decimal("13.00"), "paid", "card", D),
+         (5, 2005, 103, Decimal("-1.00"), "paid", "card", D),
+         (6, 2006, 103, Decimal("1.00"), "Pending", "card", D)],
+        "seq bigint, bill_id bigint, appt_id bigint, amount decimal(10,2), payment_status string, "
+        "payment_method string, billing_date date")
+    r = changes.bulk_insert(t, "billing", batch, "2026-06-15 12:00:00")
+    got = {x[0]: x[-1] for x in rows(r.output)}
+    assert got == {1: None, 2: "duplicate key", 3: "duplicate key", 4: "fk:appt_id->appointment",
+                   5: changes.NEGATIVE_AMOUNT, 6: "chk_billing_status"}
+    first = [x for x in rows(r.output) if x[0] == 1][0]
+    assert first[6] == dt.date(2026, 6, 15)
+    assert r.tables["billing"].count() == 4
+    assert [x["details"] for x in r.audit().collect()] == [None]
+
+
+def test_defaults_apply_to_omitted_columns_only(spark):
+    t = _base(spark, [])
+    rows_df = spark.createDataFrame([(7, 101, 1)], "rx_id bigint, appt_id bigint, variant_id bigint")
+    from careops.operators.quality import apply_defaults
+    got = rows(apply_defaults(t, "prescription", rows_df))
+    assert got == [(7, 101, 1, None, "oral", "once daily", None, 0)]
+    with_null = spark.createDataFrame([(7, None)], "rx_id bigint, route string")
+    assert rows(apply_defaults(t, "prescription", with_null))[0][4] is None
+
+
+def test_views_and_writes(spark, scratch):
+    from careops.sources import register_views, write_tables
+    t = _base(spark, [])
+    names = register_views(t, ["billing", "appointment", "doctor"])
+    assert "vw_billing_per_doctor" in names
+    got = spark.sql("SELECT doctor_id, total_billed FROM vw_billing_per_doctor").collect()
+    assert [(r[0], r[1]) for r in got] == [(1, Decimal("500.00"))]
+    write_tables(t, f"{scratch}/out", ["billing"])
+    assert spark.read.parquet(f"{scratch}/out/billing").count() == 3
