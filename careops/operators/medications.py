@@ -10,7 +10,13 @@ from careops.sources.tables import Tables
 
 
 def _rx_per_variant(tables: Tables) -> DataFrame:
-    return (tables.distinct("prescription", "variant_id")
+    """Distinct prescriptions counted per variant.
+
+    De-duplication is partitioned on rx_id, not on the variant: one variant
+    can hold a large share of all prescriptions, and the count per variant is
+    then combined map-side before its shuffle.
+    """
+    return (tables.distinct("prescription", "rx_id")
             .groupBy("variant_id").agg(F.count(F.lit(1)).alias("_n")))
 
 

@@ -155,7 +155,7 @@ def check_foreign_keys(tables: Tables, name: str | None = None) -> DataFrame:
 
 def orphan_appointment_patients(tables: Tables) -> DataFrame:
     """patient_id of each distinct appointment row whose patient is missing."""
-    return (tables.distinct("appointment", "patient_id")
+    return (tables.distinct("appointment", "appt_id")
             .where(F.col("patient_id").isNotNull())
             .join(tables["patient"].select("patient_id"), "patient_id", "left_anti")
             .select("patient_id"))
@@ -163,7 +163,7 @@ def orphan_appointment_patients(tables: Tables) -> DataFrame:
 
 def orphan_appointment_doctors(tables: Tables) -> DataFrame:
     """doctor_id of each distinct appointment row whose doctor is missing."""
-    return (tables.distinct("appointment", "doctor_id")
+    return (tables.distinct("appointment", "appt_id")
             .where(F.col("doctor_id").isNotNull())
             .join(tables["doctor"].select("doctor_id"), "doctor_id", "left_anti")
             .select("doctor_id"))

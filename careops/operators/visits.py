@@ -122,7 +122,7 @@ def avg_duration_per_doctor(tables: Tables) -> DataFrame:
     rounded half up (sum and count are exact integers).
     """
     appt = (tables["appointment"].where(F.col("ends_at").isNotNull())
-            .repartition("doctor_id").distinct())
+            .repartition("appt_id").distinct())
     per_doctor = (appt.groupBy("doctor_id").agg(
         F.sum(F.timestamp_diff("MINUTE", "starts_at", "ends_at")).alias("_min"),
         F.count(F.lit(1)).alias("_n")))

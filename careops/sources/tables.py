@@ -101,6 +101,8 @@ class Tables(Mapping):
 
         With ``key``, rows are first hash-partitioned on it, so the duplicate
         removal and a following join or aggregate on that key share one shuffle.
+        Use it only for keys without hot values (ids that repeat a handful of
+        times at most): every row of one key lands in one task.
         """
         df = self[name]
         if key is not None:
