@@ -28,13 +28,16 @@ def largest_key(tables: Tables, name: str) -> DataFrame:
 
 
 def number_rows(rows: DataFrame, base: DataFrame, out: str = "new_id", seq: str = "seq",
-                width: int = RANGE_WIDTH) -> DataFrame:
-    """Add ``out`` = base + rank of ``seq`` (1 for the smallest); ``base`` is a one-row ``_m`` frame."""
+                width: int = RANGE_WIDTH, then: list[str] | None = None) -> DataFrame:
+    """Add ``out`` = base + rank of ``seq`` (1 for the smallest); ``base`` is a one-row ``_m`` frame.
+
+    Rows sharing a ``seq`` are numbered consecutively in the order of ``then``.
+    """
     r = rows.withColumn("_r", F.floor(F.col(seq) / F.lit(width)).cast("bigint"))
     sizes = r.groupBy("_r").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(
         Window.orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
-    within = Window.partitionBy("_r").orderBy(seq)
+    within = Window.partitionBy("_r").orderBy(seq, *(then or []))
     return (r.join(offsets, "_r")
             .crossJoin(F.broadcast(base))
             .withColumn(out, (F.col("_m") + F.col("_off") + F.row_number().over(within))

@@ -461,3 +461,10 @@ def bulk_insert(spark: SparkSession, path: str) -> DataFrame:
         "seq", F.monotonically_increasing_id())
     empty = t.replace(appointment=stored.limit(0))
     return changes.bulk_insert(empty, "appointment", rows).output
+
+
+def request_log_audit(spark: SparkSession, path: str) -> DataFrame:
+    """Audit-log rows appended when the whole request log is applied, kind by kind."""
+    from careops.plans.request_log import request_log_audit as run
+
+    return run(spark, path)

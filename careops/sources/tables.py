@@ -52,6 +52,8 @@ class Tables(Mapping):
         self._path = path
         self._fmt = fmt
         self._placeholders: set[str] = set()
+        # Names swapped in by ``replace`` (the tables a change produced).
+        self.replaced: set[str] = set()
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, fmt: str = "parquet") -> "Tables":
@@ -115,6 +117,7 @@ class Tables(Mapping):
         merged.update(frames)
         out = Tables(self.spark, merged, self._path, self._fmt)
         out._placeholders = self._placeholders - set(frames)
+        out.replaced = set(frames)
         return out
 
     def __iter__(self) -> Iterator[str]:
