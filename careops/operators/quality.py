@@ -13,8 +13,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from careops.functions.text import folded_in
+from careops.functions.text import fold, folded_in
 from careops.operators.common import DEFAULT_NOW, today_lit, ts_lit
 from careops.schema import CHECK_RULES, SPECS, CheckRule, spec
 from careops.sources.tables import Tables
@@ -108,17 +109,19 @@ def check_rules(tables: Tables, future_dob: bool = False, now: str = DEFAULT_NOW
 
 
 def check_unique(tables: Tables, name: str, rows: DataFrame | None = None) -> DataFrame:
-    """Keys held by more than one distinct row: the primary key, and unique keys compared
-    ignoring case and accents. Rule ``pk`` or ``unique:<cols>``; ``cnt`` rows share the key."""
-    from careops.functions.text import fold
+    """Keys held by more than one distinct row.
 
+    Covers the primary key (rule ``pk``) and the unique keys (``unique:<cols>``);
+    text in unique keys compares ignoring case and accents. ``cnt`` is the
+    number of distinct rows sharing the key.
+    """
     df = (rows if rows is not None else tables[name]).distinct()
     s = spec(name)
+    text = {c.name for c in s.columns if isinstance(c.dtype, T.StringType)}
     parts = []
     keys = [("pk", list(s.primary_key))] + [("unique:" + ",".join(u), list(u)) for u in s.unique]
     for rule, cols in keys:
-        exprs = [fold(c).alias(c) if dict((x.name, x) for x in s.columns)[c].dtype.simpleString() == "string"
-                 else F.col(c) for c in cols]
+        exprs = [fold(c).alias(c) if rule != "pk" and c in text else F.col(c) for c in cols]
         g = (df.select(*exprs).groupBy(*cols).agg(F.count(F.lit(1)).alias("cnt"))
              .where(F.col("cnt") > 1))
         parts.append(g.select(F.lit(name).alias("table_name"),

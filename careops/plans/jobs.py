@@ -459,7 +459,7 @@ def bulk_insert(spark: SparkSession, path: str) -> DataFrame:
     stored = t.distinct("appointment")
     rows = stored.orderBy("appt_id", "starts_at", "patient_id", "doctor_id").withColumn(
         "seq", F.monotonically_increasing_id())
-    empty = t.replace(appointment=stored.limit(0))
+    empty = t.replace(appointment=stored.where(F.lit(False)))
     return changes.bulk_insert(empty, "appointment", rows).output
 
 
