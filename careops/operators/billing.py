@@ -161,7 +161,7 @@ def patients_per_plan(tables: Tables) -> DataFrame:
             .orderBy("plan_id"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating
+# Check SQL (DuckDB, tables registered as views under their names) stating
 # what the reports return; the tests compare the operators with it.
 
 _BILLS_PER = """

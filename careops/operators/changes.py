@@ -535,7 +535,7 @@ def delete_rooms(tables: Tables) -> Result:
     return Result(out, tables.replace(**new), rej)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Check SQL (DuckDB, tables registered as views under their names).
 
 PREPARE_BILLS_SQL = """
 WITH r AS (

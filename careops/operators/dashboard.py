@@ -59,7 +59,7 @@ def dashboard_kpis(tables: Tables, now: str = DEFAULT_NOW) -> DataFrame:
                       rate.alias("completion_rate"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Check SQL (DuckDB, tables registered as views under their names).
 
 TABLE_ROW_COUNTS_SQL = """
 SELECT 'patient' AS table_name, CAST(count(*) AS BIGINT) AS cnt FROM patient

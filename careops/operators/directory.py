@@ -38,7 +38,7 @@ def search_patients(tables: Tables, term: str = "ven") -> DataFrame:
             .orderBy("full_name", "patient_id", "email", "phone"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Check SQL (DuckDB, tables registered as views under their names).
 
 PATIENT_DIRECTORY_SQL = """
 SELECT DISTINCT patient_id, full_name, email, phone FROM patient

@@ -58,7 +58,7 @@ def allocate_ids(tables: Tables, name: str = "appointment", rows: DataFrame | No
                        largest_key(tables, name), width=width)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Check SQL (DuckDB, tables registered as views under their names).
 
 ALLOCATE_IDS_SQL = """
 SELECT seq, (SELECT coalesce(max(appt_id), 100) FROM appointment)

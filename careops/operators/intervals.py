@@ -83,7 +83,7 @@ def overlapping_appointments(tables: Tables, width_minutes: int = DAY_MINUTES) -
             .orderBy("full_name", "start1", "appt1", "appt2"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Check SQL (DuckDB, tables registered as views under their names).
 
 OVERLAPPING_APPOINTMENTS_SQL = """
 WITH a AS (SELECT DISTINCT appt_id, doctor_id, starts_at, ends_at FROM appointment

@@ -86,7 +86,7 @@ def default_variants(tables: Tables, meds=None) -> DataFrame:
                     F.col("_v.strength").alias("strength")))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Check SQL (DuckDB, tables registered as views under their names).
 
 PRESCRIPTIONS_PER_MEDICATION_SQL = """
 WITH r AS (SELECT DISTINCT * FROM prescription),

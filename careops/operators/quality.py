@@ -179,7 +179,7 @@ def duplicate_patients(tables: Tables) -> DataFrame:
             .where(F.col("cnt") > 1))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# Check SQL (DuckDB, tables registered as views under their names).
 
 ORPHAN_APPOINTMENT_PATIENTS_SQL = """
 SELECT patient_id FROM (SELECT DISTINCT * FROM appointment) a

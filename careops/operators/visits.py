@@ -220,7 +220,7 @@ def bill_records(tables: Tables, bills=None) -> DataFrame:
             .distinct())
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating
+# Check SQL (DuckDB, tables registered as views under their names) stating
 # what the reports return; the tests compare the operators with it.
 
 _VISITS = """

@@ -1,4 +1,4 @@
-"""Row-by-row reference models used to test the set-based operators.
+"""Row-by-row models used to test the set-based operators.
 
 These follow the rules literally, one request at a time, with plain Python
 over small inputs; the Spark operators must produce the same outcome.

@@ -1,4 +1,4 @@
-"""Each report equals its reference SQL, run by DuckDB over the same tables."""
+"""Each report equals its check SQL, run by DuckDB over the same tables."""
 
 import pytest
 
@@ -14,7 +14,7 @@ CASES = sorted(
     if name.endswith("_SQL") and not name.startswith("_") and hasattr(jobs, name[:-4].lower()))
 
 
-def test_every_reference_sql_has_a_job():
+def test_every_check_sql_has_a_job():
     assert len(CASES) >= 40
 
 
