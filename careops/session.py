@@ -17,10 +17,20 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Target partition size after a shuffle and per file split; with adaptive
+    # coalescing, spark.sql.shuffle.partitions only needs to be an upper bound
+    # (about total shuffled bytes / 128 MB at the largest scale).
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
 }
 
 
+def shuffle_partitions_for(total_bytes: int, target_bytes: int = 128 << 20) -> int:
+    """A shuffle partition count that keeps each partition near ``target_bytes``."""
+    return max(1, -(-total_bytes // target_bytes))
+
+
 def apply_recommended(spark: SparkSession) -> None:
     for k, v in RECOMMENDED_CONF.items():
         spark.conf.set(k, v)

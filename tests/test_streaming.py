@@ -58,3 +58,21 @@ def test_stream_survives_restart(spark, data_dir, scratch):
     assert accepted.count() == n_ok
     assert accepted.select("appt_id").distinct().count() == n_ok
     assert spark.read.parquet(f"{out}/audit").count() == n_ok
+
+
+def test_replayed_batch_overwrites_its_own_output(spark, data_dir, scratch):
+    # A micro-batch interrupted after writing is replayed with the same id on restart.
+    tables = Tables.at(spark, f"{data_dir}/sf0.001")
+    log = tables.raw("form_request")
+    out = f"{scratch}/out"
+    process = stream._writer(tables, out, "strict", "2026-06-15 12:00:00")
+    first, second = log.where(F.col("seq") % 2 == 0), log.where(F.col("seq") % 2 == 1)
+    process(first, 0)
+    process(second, 1)
+    before = {r["seq"]: tuple(r) for r in stream.results(spark, out).collect()}
+    process(second, 1)
+    after = stream.results(spark, out)
+    assert after.count() == len(before)
+    assert {r["seq"]: tuple(r) for r in after.collect()} == before
+    acc = spark.read.parquet(f"{out}/accepted")
+    assert acc.count() == acc.select("appt_id").distinct().count()
