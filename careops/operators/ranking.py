@@ -16,8 +16,12 @@ def rank_desc(df: DataFrame, value: str, rank_col: str = "rank", ranges: int = 6
     """Add ``rank_col`` = 1 + number of rows whose ``value`` is strictly larger.
 
     Only ``ranges - 1`` quantile boundaries reach the driver. NULL values rank
-    after every non-NULL value.
+    after every non-NULL value. The input is read three times (quantiles,
+    counts, final join), so it is checkpointed once first.
     """
+    from careops.session import materialize
+
+    df = materialize(df)
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     qs = [i / ranges for i in range(1, ranges)]
     row = counts.select(F.percentile_approx(value, qs, 1000).alias("b")).first()
