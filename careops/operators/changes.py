@@ -1,6 +1,7 @@
 """Batch changes: inserts, updates and cascading deletes from the request log.
 
-Each operator takes the requests of one kind in ``seq`` order and returns a
+Each operator takes the requests of one kind in ``seq`` order (from the
+``form_request`` table, or from the request log passed as ``log``) and returns a
 ``Result``: one output row per request (its outcome), the tables after the
 change, the rejected requests with their error, and a change feed per
 audited table. The outcome equals applying the requests one at a time, each
@@ -49,6 +50,11 @@ class Result:
         return None if rows is None else rows.drop("_part")
 
 
+def _log(tables: Tables, log: DataFrame | None) -> DataFrame:
+    """The request log to read: the one given, else the tables' ``form_request``."""
+    return log if log is not None else tables.raw("form_request")
+
+
 def _first_error(*rules: tuple[Column, str | Column]) -> Column:
     expr = None
     for cond, msg in rules:
@@ -90,7 +96,7 @@ def _numbered(out: DataFrame, tables: Tables, name: str, id_col: str, err: str =
 def schedule_appointments(tables: Tables, policy: str = "strict", now: str = DEFAULT_NOW,
                           requests: DataFrame | None = None) -> Result:
     """Book accepted appointment requests as scheduled visits with fresh ids."""
-    req = requests if requests is not None else appointment_requests(tables.raw("form_request"))
+    req = requests if requests is not None else appointment_requests(_log(tables, None))
     stored = tables["appointment"].select("doctor_id", "starts_at", "ends_at")
     decided = admit_requests(req, stored, tables["patient"].select("patient_id"),
                              tables["doctor"].select("doctor_id"), policy, now)
@@ -109,7 +115,7 @@ def schedule_appointments(tables: Tables, policy: str = "strict", now: str = DEF
 
 def add_patients(tables: Tables, requests: DataFrame | None = None) -> Result:
     """Register patients from the add-patient form with fresh ids."""
-    req = requests if requests is not None else patient_requests(tables.raw("form_request"))
+    req = requests if requests is not None else patient_requests(_log(tables, None))
     err = _first_error(
         (F.col("full_name").isNull(), "not_null:full_name"),
         (F.col("email").isNotNull() & ~F.col("email").like("%@%.%"), "chk_patient_email"),
@@ -128,7 +134,7 @@ def prepare_bills(tables: Tables, now: str = DEFAULT_NOW, requests: DataFrame |
     """The billing insert trigger over bill requests: missing dates become today and
     negative amounts are refused (zero passes)."""
     req = requests if requests is not None else bill_requests(
-        tables.raw("form_request"), "/add_bill", "sp_create_billing_for_appt")
+        _log(tables, None), "/add_bill", "sp_create_billing_for_appt")
     return req.select("seq", "appt_id", "amount", today_lit(now).alias("billing_date"),
                       F.when(F.col("amount") < 0, NEGATIVE_AMOUNT).alias("error"))
 
@@ -158,21 +164,21 @@ def _bills(tables: Tables, req: DataFrame, now: str, procedure: bool) -> Result:
                   {"billing": audit.feed(new, "INSERT", "after", cols)}, now)
 
 
-def add_bills(tables: Tables, now: str = DEFAULT_NOW) -> Result:
+def add_bills(tables: Tables, now: str = DEFAULT_NOW, log: DataFrame | None = None) -> Result:
     """Bills from the add-bill form, dated today; status defaults to unpaid, method to cash."""
-    return _bills(tables, bill_requests(tables.raw("form_request"), "/add_bill"), now, False)
+    return _bills(tables, bill_requests(_log(tables, log), "/add_bill"), now, False)
 
 
-def bill_appointments(tables: Tables, now: str = DEFAULT_NOW) -> Result:
+def bill_appointments(tables: Tables, now: str = DEFAULT_NOW, log: DataFrame | None = None) -> Result:
     """The create-billing procedure: bill an existing appointment as unpaid."""
-    req = bill_requests(tables.raw("form_request"), "sp_create_billing_for_appt")
+    req = bill_requests(_log(tables, log), "sp_create_billing_for_appt")
     return _bills(tables, req, now, True)
 
 
-def _bill_edits(tables: Tables, kinds: tuple[str, ...]) -> DataFrame:
+def _bill_edits(tables: Tables, kinds: tuple[str, ...], log: DataFrame | None = None) -> DataFrame:
     """Requests that set bill values: seq, bill_id, set_amount, amount, payment_status,
     payment_method, outcome, kind."""
-    log = tables.raw("form_request")
+    log = _log(tables, log)
     ids = tables["billing"].select("bill_id")
     parts = []
     if "edit" in kinds:
@@ -260,38 +266,39 @@ def _apply_bill_edits(tables: Tables, edits: DataFrame) -> tuple[DataFrame, Data
     return new, changes
 
 
-def _bill_update_result(tables: Tables, kinds: tuple[str, ...], cols: list[str]) -> Result:
-    edits = _bill_edits(tables, kinds)
+def _bill_update_result(tables: Tables, kinds: tuple[str, ...], cols: list[str],
+                        log: DataFrame | None = None) -> Result:
+    edits = _bill_edits(tables, kinds, log)
     new, changes = _apply_bill_edits(tables, edits)
     out = edits.select(*cols)
     rej = out.where(F.col("outcome") != "updated").select("seq", F.col("outcome").alias("error"))
     return Result(out, tables.replace(billing=new), rej, {"billing": changes})
 
 
-def update_bills(tables: Tables) -> Result:
+def update_bills(tables: Tables, log: DataFrame | None = None) -> Result:
     """Edit-bill requests: set amount, status and method of existing bills."""
     return _bill_update_result(tables, ("edit",), ["seq", "bill_id", "amount", "payment_status",
-                                                   "payment_method", "outcome"])
+                                                   "payment_method", "outcome"], log)
 
 
-def mark_bills_paid(tables: Tables) -> Result:
+def mark_bills_paid(tables: Tables, log: DataFrame | None = None) -> Result:
     """The mark-paid procedure: set bills to paid with the given method; amount unchanged."""
-    return _bill_update_result(tables, ("paid",), ["seq", "bill_id", "payment_method", "outcome"])
+    return _bill_update_result(tables, ("paid",), ["seq", "bill_id", "payment_method", "outcome"], log)
 
 
-def bill_updates(tables: Tables) -> Result:
+def bill_updates(tables: Tables, log: DataFrame | None = None) -> Result:
     """Edit-bill and mark-paid requests applied together in seq order."""
     return _bill_update_result(tables, ("edit", "paid"), ["seq", "bill_id", "amount",
                                                           "payment_status", "payment_method",
-                                                          "outcome"])
+                                                          "outcome"], log)
 
 
 # --------------------------------------------------------------------------- medications
 
-def add_medications(tables: Tables) -> Result:
+def add_medications(tables: Tables, log: DataFrame | None = None) -> Result:
     """New medications from the form: always a new medication, its form found by
     name (case and accents ignored) or created by its first request, and one variant."""
-    req = medication_requests(tables.raw("form_request")).withColumn(
+    req = medication_requests(_log(tables, log)).withColumn(
         "notes", F.coalesce("notes", F.lit("")))
     err = _first_error(
         (F.col("med_name").isNull(), "not_null:med_name"),
@@ -326,9 +333,9 @@ def add_medications(tables: Tables) -> Result:
     return Result(out, t, _rejected(out))
 
 
-def prescribe(tables: Tables, now: str = DEFAULT_NOW) -> Result:
+def prescribe(tables: Tables, now: str = DEFAULT_NOW, log: DataFrame | None = None) -> Result:
     """Prescriptions from the form against the medication's default variant."""
-    req = prescription_requests(tables.raw("form_request"))
+    req = prescription_requests(_log(tables, log))
     req = (req.withColumn("instructions", F.coalesce("instructions", F.lit("")))
            .withColumn("quantity", F.col("quantity").try_cast("int")))
     req = req.join(default_variants(tables).select("med_id", "variant_id"), "med_id", "left")
@@ -352,9 +359,9 @@ def prescribe(tables: Tables, now: str = DEFAULT_NOW) -> Result:
 
 # --------------------------------------------------------------------------- rooms
 
-def add_rooms(tables: Tables) -> Result:
+def add_rooms(tables: Tables, log: DataFrame | None = None) -> Result:
     """Rooms from the form; omitted notes become ''."""
-    req = room_requests(tables.raw("form_request")).withColumn("notes", F.coalesce("notes", F.lit("")))
+    req = room_requests(_log(tables, log)).withColumn("notes", F.coalesce("notes", F.lit("")))
     err = _first_error((F.col("room_name").isNull(), "not_null:room_name"),
                        _too_long("room_name", 50), _too_long("room_type", 100),
                        _too_long("notes", 255))
@@ -364,10 +371,10 @@ def add_rooms(tables: Tables) -> Result:
     return Result(out, tables.replace(clinic_room=_append(tables, "clinic_room", new)), _rejected(out))
 
 
-def assign_rooms(tables: Tables) -> Result:
+def assign_rooms(tables: Tables, log: DataFrame | None = None) -> Result:
     """Room links from the assignment form. Only the keys are checked, so a room may be
     booked twice at one time; a link that exists already (stored or earlier) is refused."""
-    req = room_link_requests(tables.raw("form_request"))
+    req = room_link_requests(_log(tables, log))
     req = _known(req, tables["appointment"].select("appt_id"), "appt_id", "_appt")
     req = _known(req, tables["clinic_room"].select("room_id"), "room_id", "_room")
     stored = (tables["appointment_room"].select("appt_id", "room_id").distinct()
@@ -406,9 +413,9 @@ def _count_by(df: DataFrame, key: str, name: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
 
 
-def delete_patients(tables: Tables) -> Result:
+def delete_patients(tables: Tables, log: DataFrame | None = None) -> Result:
     """Delete patients; a patient named by any appointment is refused."""
-    req = delete_requests(tables.raw("form_request"), "/delete_patient/", "patient_id")
+    req = delete_requests(_log(tables, log), "/delete_patient/", "patient_id")
     req = _known(req, tables["appointment"].select("patient_id"), "patient_id", "_busy")
     req = _first_request(req, "patient_id", ~F.col("_busy"))
     req = req.join(_count_by(tables["patient"], "patient_id", "_n"), "patient_id", "left")
@@ -429,10 +436,10 @@ def _removed_rows(rows: DataFrame, owners: DataFrame, key: str) -> DataFrame:
     return rows.join(owners.select(key, "seq"), key).select("seq", *rows.columns)
 
 
-def delete_appointments(tables: Tables, now: str = DEFAULT_NOW) -> Result:
+def delete_appointments(tables: Tables, now: str = DEFAULT_NOW, log: DataFrame | None = None) -> Result:
     """Delete visits with their bills, prescriptions and room links; a visit that has
     lab tests is refused whole."""
-    req = delete_requests(tables.raw("form_request"), "/delete_appointment/", "appt_id")
+    req = delete_requests(_log(tables, log), "/delete_appointment/", "appt_id")
     req = _known(req, tables["appointment"].select("appt_id"), "appt_id", "_exists")
     req = _known(req, tables["lab_test"].select("appt_id"), "appt_id", "_lab")
     req = req.withColumn("_refused", F.col("_exists") & F.col("_lab"))
@@ -464,9 +471,9 @@ def delete_appointments(tables: Tables, now: str = DEFAULT_NOW) -> Result:
     return Result(out, tables.replace(**new), rej, changes, now)
 
 
-def delete_bills(tables: Tables, now: str = DEFAULT_NOW) -> Result:
+def delete_bills(tables: Tables, now: str = DEFAULT_NOW, log: DataFrame | None = None) -> Result:
     """Delete bills by id; every stored row of the id is removed."""
-    req = delete_requests(tables.raw("form_request"), "/delete_bill/", "bill_id")
+    req = delete_requests(_log(tables, log), "/delete_bill/", "bill_id")
     req = _first_request(req, "bill_id")
     req = req.join(_count_by(tables["billing"], "bill_id", "_n"), "bill_id", "left")
     removes = F.col("_first") & F.col("_n").isNotNull()
@@ -481,13 +488,13 @@ def delete_bills(tables: Tables, now: str = DEFAULT_NOW) -> Result:
                   rej, changes, now)
 
 
-def delete_medications(tables: Tables, now: str = DEFAULT_NOW) -> Result:
+def delete_medications(tables: Tables, now: str = DEFAULT_NOW, log: DataFrame | None = None) -> Result:
     """Delete medications with their variants and every prescription of those variants.
 
     A prescription whose variant id belongs to several deleted medications is
     removed (and counted) by the earliest of those requests.
     """
-    req = delete_requests(tables.raw("form_request"), "/delete_medication/", "med_id")
+    req = delete_requests(_log(tables, log), "/delete_medication/", "med_id")
     req = _first_request(req, "med_id")
     owners = req.where(F.col("_first")).select("med_id", "seq")
     variants = tables["medication_variant"]
@@ -517,9 +524,9 @@ def delete_medications(tables: Tables, now: str = DEFAULT_NOW) -> Result:
     return Result(out, tables.replace(**new), rej, changes, now)
 
 
-def delete_rooms(tables: Tables) -> Result:
+def delete_rooms(tables: Tables, log: DataFrame | None = None) -> Result:
     """Delete rooms and their room links; the appointments stay."""
-    req = delete_requests(tables.raw("form_request"), "/delete_room/", "room_id")
+    req = delete_requests(_log(tables, log), "/delete_room/", "room_id")
     req = _first_request(req, "room_id")
     req = (req.join(_count_by(tables["clinic_room"], "room_id", "_n"), "room_id", "left")
            .join(_count_by(tables["appointment_room"], "room_id", "_links"), "room_id", "left"))

@@ -130,20 +130,22 @@ def check_unique(tables: Tables, name: str, rows: DataFrame | None = None) -> Da
     return reduce(DataFrame.unionByName, parts)
 
 
-def check_foreign_keys(tables: Tables, name: str | None = None) -> DataFrame:
+def check_foreign_keys(tables: Tables, name: str | None = None,
+                       rows: DataFrame | None = None) -> DataFrame:
     """Rows whose foreign key names no parent row (a NULL key passes).
 
     Rule ``fk:<column>-><parent>``; one row per distinct offending row and key.
+    ``rows`` checks candidate rows of table ``name`` instead of the stored ones.
     Keys into a table the folder does not hold are skipped.
     """
     parts = []
     for n in [name] if name else list(SPECS):
-        if not tables.has(n):
+        if rows is None and not tables.has(n):
             continue
         for fk in spec(n).foreign_keys:
             if not tables.has(fk.parent):
                 continue
-            child = tables[n].where(reduce(lambda a, b: a & b,
+            child = (rows if rows is not None else tables[n]).where(reduce(lambda a, b: a & b,
                                            [F.col(c).isNotNull() for c in fk.columns]))
             parent = tables[fk.parent].select(
                 *[F.col(p).alias(c) for c, p in zip(fk.columns, fk.parent_columns)])

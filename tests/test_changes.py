@@ -199,3 +199,18 @@ def test_views_and_writes(spark, scratch):
     assert [(r[0], r[1]) for r in got] == [(1, Decimal("500.00"))]
     write_tables(t, f"{scratch}/out", ["billing"])
     assert spark.read.parquet(f"{scratch}/out/billing").count() == 3
+
+
+def test_request_log_can_be_passed_explicitly(spark):
+    t = _base(spark, [{"seq": 1, "path": "/delete_bill/2001"}])
+    other = requests(spark, {"seq": 9, "path": "/delete_bill/2002"})
+    assert rows(changes.delete_bills(t, log=other).output) == [(9, 2002, "deleted", 1)]
+    assert rows(changes.delete_bills(t).output) == [(1, 2001, "deleted", 2)]
+
+
+def test_foreign_keys_of_candidate_rows(spark):
+    from careops.operators.quality import check_foreign_keys
+    t = _base(spark, [])
+    cand = table(spark, "billing", [(9, 999, Decimal("1.00"), "paid", "cash", D),
+                                    (8, 101, Decimal("1.00"), "paid", "cash", D)])
+    assert rows(check_foreign_keys(t, "billing", cand)) == [("billing", "9", "fk:appt_id->appointment")]
