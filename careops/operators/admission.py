@@ -11,8 +11,8 @@ reproduce that outcome for a whole batch without a row-by-row loop:
 3. The remaining candidates are cut into *islands*: per doctor, sorted by
    start, a new island starts when a start is at or after every earlier end.
    Overlaps never cross islands. The running maximum is computed per
-   (doctor, day) with a carry-in from earlier days of the same doctor, so no
-   window ever holds all of one doctor's requests.
+   (doctor, time bucket) with a carry-in from earlier buckets of the same
+   doctor, so no window ever holds all of one doctor's requests.
 4. Each island is folded in ``seq`` order with the built-in ``aggregate``
    higher-order function, keeping a request only if it misses every request
    kept so far. The fold is quadratic in the island size; islands are the
@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careops.operators.common import DEFAULT_NOW, ts_lit
-from careops.operators.intervals import DAY_MINUTES, bucket_of, overlap_join
+from careops.operators.intervals import BUCKET_MINUTES, bucket_of, overlap_join
 from careops.operators.requests import appointment_requests
 from careops.session import materialize
 from careops.sources.tables import Tables
@@ -70,33 +70,33 @@ def _row_errors(req: DataFrame, patients: DataFrame, doctors: DataFrame) -> Data
         .when(F.char_length("reason") > 255, REASON_TOO_LONG))
 
 
-def islands(cands: DataFrame, width_minutes: int = DAY_MINUTES) -> DataFrame:
+def islands(cands: DataFrame, width_minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Adds ``_island``, the key of the island of mutually overlapping requests.
 
     ``cands`` holds seq, doctor_id, starts_at, ends_at with non-NULL times and
     ends_at >= starts_at.
     """
-    c = cands.withColumn("_day", bucket_of(F.col("starts_at"), width_minutes))
-    by_days = Window.partitionBy("doctor_id").orderBy("_day").rowsBetween(
+    c = cands.withColumn("_b", bucket_of(F.col("starts_at"), width_minutes))
+    by_buckets = Window.partitionBy("doctor_id").orderBy("_b").rowsBetween(
         Window.unboundedPreceding, -1)
-    day_max = (c.groupBy("doctor_id", "_day").agg(F.max("ends_at").alias("_dmax"))
-               .withColumn("_carry", F.max("_dmax").over(by_days))
-               .select("doctor_id", "_day", "_carry"))
-    in_day = Window.partitionBy("doctor_id", "_day").orderBy("starts_at", "ends_at", "seq")
+    bucket_max = (c.groupBy("doctor_id", "_b").agg(F.max("ends_at").alias("_bmax"))
+               .withColumn("_carry", F.max("_bmax").over(by_buckets))
+               .select("doctor_id", "_b", "_carry"))
+    in_bucket = Window.partitionBy("doctor_id", "_b").orderBy("starts_at", "ends_at", "seq")
     key = F.struct("starts_at", "ends_at", "seq")
-    c = (c.join(day_max, ["doctor_id", "_day"])
+    c = (c.join(bucket_max, ["doctor_id", "_b"])
          .withColumn("_prev", F.greatest(
-             F.max("ends_at").over(in_day.rowsBetween(Window.unboundedPreceding, -1)),
+             F.max("ends_at").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)),
              F.col("_carry")))
          .withColumn("_start", F.col("_prev").isNull() | (F.col("starts_at") >= F.col("_prev")))
          .withColumn("_k", F.max(F.when(F.col("_start"), key)).over(
-             in_day.rowsBetween(Window.unboundedPreceding, 0))))
-    day_keys = (c.groupBy("doctor_id", "_day").agg(F.max(F.when(F.col("_start"), key)).alias("_dk"))
-                .withColumn("_ck", F.max("_dk").over(by_days))
-                .select("doctor_id", "_day", "_ck"))
-    return (c.join(day_keys, ["doctor_id", "_day"])
+             in_bucket.rowsBetween(Window.unboundedPreceding, 0))))
+    bucket_keys = (c.groupBy("doctor_id", "_b").agg(F.max(F.when(F.col("_start"), key)).alias("_bk"))
+                .withColumn("_ck", F.max("_bk").over(by_buckets))
+                .select("doctor_id", "_b", "_ck"))
+    return (c.join(bucket_keys, ["doctor_id", "_b"])
             .withColumn("_island", F.coalesce("_k", "_ck"))
-            .drop("_day", "_carry", "_prev", "_start", "_k", "_ck"))
+            .drop("_b", "_carry", "_prev", "_start", "_k", "_ck"))
 
 
 _FOLD = """
@@ -105,7 +105,7 @@ aggregate(array_sort(items), filter(items, x -> false),
 """
 
 
-def ordered_fold(cands: DataFrame, width_minutes: int = DAY_MINUTES) -> DataFrame:
+def ordered_fold(cands: DataFrame, width_minutes: int = BUCKET_MINUTES) -> DataFrame:
     """The seq of every candidate kept when candidates are taken one by one in seq order,
     each kept only if it overlaps no candidate kept before it."""
     g = (islands(cands, width_minutes)
@@ -160,7 +160,7 @@ def _hits_accepted(req: DataFrame, accepted: DataFrame, width: int) -> DataFrame
 
 def admit_requests(req: DataFrame, stored: DataFrame, patients: DataFrame, doctors: DataFrame,
                    policy: str = "strict", now: str = DEFAULT_NOW,
-                   width_minutes: int = DAY_MINUTES) -> DataFrame:
+                   width_minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Decide parsed appointment requests against stored visits under one policy.
 
     ``req``: seq, patient_id, doctor_id, starts_at, ends_at, reason.
@@ -248,21 +248,21 @@ def _decide(tables: Tables, policy: str, now: str, width_minutes: int) -> DataFr
                           tables["doctor"].select("doctor_id"), policy, now, width_minutes)
 
 
-def admit_strict(tables: Tables, width_minutes: int = DAY_MINUTES) -> DataFrame:
+def admit_strict(tables: Tables, width_minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Booking requests decided by the strict trigger: both times required, end after
     start, no overlap with a stored visit (closed ones, any status) or an earlier
     accepted request; then known patient and doctor and a reason of at most 255 characters."""
     return _decide(tables, "strict", DEFAULT_NOW, width_minutes)
 
 
-def admit_open_ended(tables: Tables, width_minutes: int = DAY_MINUTES) -> DataFrame:
+def admit_open_ended(tables: Tables, width_minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Booking requests decided by the open-ended trigger, where a visit without an end
     blocks its doctor's whole calendar and zero-length visits pass."""
     return _decide(tables, "open_ended", DEFAULT_NOW, width_minutes)
 
 
 def admit_future_only(tables: Tables, now: str = DEFAULT_NOW,
-                      width_minutes: int = DAY_MINUTES) -> DataFrame:
+                      width_minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Booking requests decided by the future-only trigger: requests starting before
     ``now`` are refused, the rest follow the open-ended rules."""
     return _decide(tables, "future_only", now, width_minutes)

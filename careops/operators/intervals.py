@@ -3,7 +3,7 @@
 Two visits of one doctor overlap when ``start1 < end2`` and ``start2 < end1``.
 A plain self-join on ``doctor_id`` with that predicate is quadratic per
 doctor and puts a busy doctor in a single task. Instead every interval is
-exploded into the time buckets (one day by default) between its smaller and
+exploded into the time buckets (one hour by default) between its smaller and
 larger endpoint, and the join is an equi-join on ``(doctor_id, bucket)`` plus
 the range predicate. A pair is kept only on the bucket holding the later of
 the two starts, which lies in both intervals' bucket ranges whenever the
@@ -19,19 +19,24 @@ from pyspark.sql import functions as F
 
 from careops.sources.tables import Tables
 
-DAY_MINUTES = 1440
+# Bucket width. About the length of a visit: each visit is replicated into
+# one to a few buckets, and the pairs compared inside a bucket are visits of
+# one doctor running in the same hour, which for a real calendar is close to
+# the number of true overlaps. A day-wide bucket would compare every pair of a
+# busy doctor's visits on that day.
+BUCKET_MINUTES = 60
 
 
 def _epoch() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
-def bucket_of(ts: Column, width_minutes: int = DAY_MINUTES) -> Column:
+def bucket_of(ts: Column, width_minutes: int = BUCKET_MINUTES) -> Column:
     """Index of the bucket holding a wall-clock timestamp."""
     return F.floor(F.timestamp_diff("MINUTE", _epoch(), ts) / F.lit(width_minutes)).cast("bigint")
 
 
-def explode_buckets(df: DataFrame, start: str, end: str, width_minutes: int = DAY_MINUTES,
+def explode_buckets(df: DataFrame, start: str, end: str, width_minutes: int = BUCKET_MINUTES,
                     out: str = "_bucket") -> DataFrame:
     """One row per bucket between the smaller and the larger endpoint (both included)."""
     lo = bucket_of(F.least(F.col(start), F.col(end)), width_minutes)
@@ -41,7 +46,7 @@ def explode_buckets(df: DataFrame, start: str, end: str, width_minutes: int = DA
 
 def overlap_join(left: DataFrame, right: DataFrame, key: str, l_start: str, l_end: str,
                  r_start: str, r_end: str, how: str = "inner", extra: Column | None = None,
-                 width_minutes: int = DAY_MINUTES, strict_end: bool = True) -> DataFrame:
+                 width_minutes: int = BUCKET_MINUTES, strict_end: bool = True) -> DataFrame:
     """Join rows of one ``key`` whose intervals overlap (``l_start < r_end`` and ``r_start < l_end``).
 
     Both sides must have non-NULL endpoints. ``how`` may be ``inner`` (each
@@ -60,7 +65,7 @@ def overlap_join(left: DataFrame, right: DataFrame, key: str, l_start: str, l_en
     return lb.join(rb, cond, how).drop("_lb")
 
 
-def overlapping_appointments(tables: Tables, width_minutes: int = DAY_MINUTES) -> DataFrame:
+def overlapping_appointments(tables: Tables, width_minutes: int = BUCKET_MINUTES) -> DataFrame:
     """Pairs of visits of one doctor whose times overlap (double bookings).
 
     Half-open intervals: visits that only touch do not overlap, and open-ended
