@@ -37,24 +37,34 @@ def bucket_of(ts: Column, width_minutes: int = BUCKET_MINUTES) -> Column:
 
 
 def explode_buckets(df: DataFrame, start: str, end: str, width_minutes: int = BUCKET_MINUTES,
-                    out: str = "_bucket") -> DataFrame:
-    """One row per bucket between the smaller and the larger endpoint (both included)."""
+                    out: str = "_bucket", clip: tuple[Column, Column] | None = None) -> DataFrame:
+    """One row per bucket between the smaller and the larger endpoint (both included).
+
+    ``clip`` = (lo, hi) timestamps keeps only the buckets inside that range,
+    for joins whose other side lies entirely within it.
+    """
     lo = bucket_of(F.least(F.col(start), F.col(end)), width_minutes)
     hi = bucket_of(F.greatest(F.col(start), F.col(end)), width_minutes)
+    if clip is not None:
+        lo = F.greatest(lo, bucket_of(clip[0], width_minutes))
+        hi = F.least(hi, bucket_of(clip[1], width_minutes))
     return df.withColumn(out, F.explode(F.sequence(lo, hi)))
 
 
 def overlap_join(left: DataFrame, right: DataFrame, key: str, l_start: str, l_end: str,
                  r_start: str, r_end: str, how: str = "inner", extra: Column | None = None,
-                 width_minutes: int = BUCKET_MINUTES, strict_end: bool = True) -> DataFrame:
+                 width_minutes: int = BUCKET_MINUTES,
+                 right_clip: tuple[Column, Column] | None = None) -> DataFrame:
     """Join rows of one ``key`` whose intervals overlap (``l_start < r_end`` and ``r_start < l_end``).
 
     Both sides must have non-NULL endpoints. ``how`` may be ``inner`` (each
     pair once) or ``left_semi`` / ``left_anti`` (existence). Column names of
-    the two sides must not collide except for ``key``.
+    the two sides must not collide except for ``key``. ``right_clip`` limits
+    the right side's buckets to a range holding every left interval (only for
+    ``left_semi`` and ``left_anti``).
     """
     lb = explode_buckets(left, l_start, l_end, width_minutes, "_lb")
-    rb = explode_buckets(right, r_start, r_end, width_minutes, "_rb")
+    rb = explode_buckets(right, r_start, r_end, width_minutes, "_rb", right_clip)
     cond = ((lb[key] == rb[key]) & (lb["_lb"] == rb["_rb"])
             & (lb[l_start] < rb[r_end]) & (rb[r_start] < lb[l_end]))
     if extra is not None:

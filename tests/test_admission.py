@@ -122,3 +122,12 @@ def test_matches_row_by_row_model(spark, data_dir, folder, policy):
           "future_only": admission.admit_future_only}[policy]
     got = {r["seq"]: r["error"] for r in fn(Tables.at(spark, path)).collect()}
     assert got == expected
+
+
+def test_decade_long_stored_visit_still_blocks(spark):
+    stored = [(10, 1, 1, ts("2020-01-01 09:00"), ts("2030-01-01 09:00"), "scheduled", None),
+              (11, 1, 2, ts("2026-07-02 10:00"), ts("2026-07-01 10:00"), "scheduled", None)]
+    got = _decide(spark, _book(("2026-07-01T09:00", "2026-07-01T09:30")) +
+                  [{"seq": 5, "path": "/add_appointment", "patient_id": "1", "doctor_id": "2",
+                    "starts_at": "2026-07-01T09:00", "ends_at": "2026-07-03T09:00"}], stored)
+    assert got == {1: admission.DOCTOR_BUSY, 5: admission.DOCTOR_BUSY}
