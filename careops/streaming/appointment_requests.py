@@ -40,8 +40,10 @@ def _earlier(spark: SparkSession, path: str, batch_id: int, schema: str) -> Data
     return spark.createDataFrame([], schema)
 
 
-def _writer(tables: Tables, out: str, policy: str, now: str):
+def _writer(tables: Tables, out: str, policy: str, now: str, stored_max: int | None = None):
     spark = tables.spark
+    if stored_max is None:
+        stored_max = _stored_max(tables)
     appt_schema = "seq bigint, " + ", ".join(
         f"{f.name} {f.dataType.simpleString()}" for f in spec("appointment").struct.fields)
 
@@ -53,8 +55,7 @@ def _writer(tables: Tables, out: str, policy: str, now: str):
         decided = admit_requests(req, stored.select("doctor_id", "starts_at", "ends_at"),
                                  tables["patient"].select("patient_id"),
                                  tables["doctor"].select("doctor_id"), policy, now)
-        base = stored.agg(F.coalesce(F.max("appt_id"), F.lit(spec("appointment").id_floor))
-                          .cast("bigint").alias("_m"))
+        base = earlier.agg(F.greatest(F.max("appt_id"), F.lit(stored_max)).cast("bigint").alias("_m"))
         ok = decided.where(F.col("error").isNull()).join(req.select("seq", "reason"), "seq")
         accepted = (number_rows(ok, base, "appt_id")
                     .select("seq", "appt_id", "patient_id", "doctor_id", "starts_at", "ends_at",
@@ -69,6 +70,12 @@ def _writer(tables: Tables, out: str, policy: str, now: str):
     return process
 
 
+def _stored_max(tables: Tables) -> int:
+    """Largest stored appt_id (or the table's floor), read once when the stream starts."""
+    row = tables["appointment"].agg(F.max("appt_id").alias("m")).first()
+    return row["m"] if row["m"] is not None else spec("appointment").id_floor
+
+
 def run(tables: Tables, source: str, out: str, checkpoint: str, policy: str = "strict",
         now: str = DEFAULT_NOW, max_files_per_trigger: int | None = None,
         available_now: bool = True, fmt: str = "parquet"):
