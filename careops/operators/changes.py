@@ -35,15 +35,38 @@ from careops.sources.tables import Tables
 NEGATIVE_AMOUNT = "Billing amount cannot be negative"
 
 
+@dataclass
+class Delta:
+    """What a change does to one table: rows whose ``key`` is among ``removed``
+    go, then ``added`` rows are appended. Both are small next to the table."""
+
+    key: str | None = None
+    removed: DataFrame | None = None
+    added: DataFrame | None = None
+
+    def apply(self, name: str, table: DataFrame) -> DataFrame:
+        out = table
+        if self.removed is not None:
+            out = out.join(self.removed.select(self.key), self.key, "left_anti").select(*table.columns)
+        if self.added is not None:
+            out = out.unionByName(self.added.select(*spec(name).column_names))
+        return out
+
+
 @dataclass
 class Result:
-    """Outcome of a batch change; every member is a lazy DataFrame."""
+    """Outcome of a batch change; every member is a lazy DataFrame.
+
+    ``tables`` are the tables after the change; ``deltas`` say per table what
+    changed, so a chain of changes can persist the deltas instead of whole tables.
+    """
 
     output: DataFrame
     tables: Tables
     rejected: DataFrame
     changes: dict[str, DataFrame] = field(default_factory=dict)
     now: str = DEFAULT_NOW
+    deltas: dict[str, Delta] = field(default_factory=dict)
 
     def audit(self) -> DataFrame | None:
         rows = audit.audit_rows(self.changes, self.now)
@@ -55,6 +78,12 @@ def _log(tables: Tables, log: DataFrame | None) -> DataFrame:
     return log if log is not None else tables.raw("form_request")
 
 
+def _result(tables: Tables, output: DataFrame, rejected: DataFrame, deltas: dict[str, Delta],
+            changes: dict[str, DataFrame] | None = None, now: str = DEFAULT_NOW) -> Result:
+    after = tables.replace(**{n: d.apply(n, tables[n]) for n, d in deltas.items()})
+    return Result(output, after, rejected, changes or {}, now, deltas)
+
+
 def _first_error(*rules: tuple[Column, str | Column]) -> Column:
     expr = None
     for cond, msg in rules:
@@ -76,11 +105,6 @@ def _known(df: DataFrame, ids: DataFrame, key: str, flag: str) -> DataFrame:
     return df.join(marked, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def _append(tables: Tables, name: str, rows: DataFrame) -> DataFrame:
-    cols = spec(name).column_names
-    return tables[name].unionByName(rows.select(*cols))
-
-
 def _rejected(out: DataFrame, err: str = "error") -> DataFrame:
     return out.where(F.col(err).isNotNull()).select("seq", F.col(err).alias("error"))
 
@@ -106,9 +130,8 @@ def schedule_appointments(tables: Tables, policy: str = "strict", now: str = DEF
                 .select("seq", "appt_id", "patient_id", "doctor_id", "starts_at", "ends_at",
                         F.lit("scheduled").alias("status"), "reason"))
     cols = spec("appointment").column_names
-    return Result(output=accepted, tables=tables.replace(appointment=_append(tables, "appointment", accepted)),
-                  rejected=_rejected(out),
-                  changes={"appointment": audit.feed(accepted, "INSERT", "after", cols)}, now=now)
+    return _result(tables, accepted, _rejected(out), {"appointment": Delta(added=accepted)},
+                   {"appointment": audit.feed(accepted, "INSERT", "after", cols)}, now)
 
 
 # --------------------------------------------------------------------------- patients
@@ -125,7 +148,7 @@ def add_patients(tables: Tables, requests: DataFrame | None = None) -> Result:
     new = out.where(F.col("error").isNull()).select(
         "patient_id", "full_name", F.lit(None).cast("date").alias("dob"), "email", "phone",
         F.lit(None).cast("string").alias("address"), F.lit(None).cast("bigint").alias("plan_id"))
-    return Result(out, tables.replace(patient=_append(tables, "patient", new)), _rejected(out))
+    return _result(tables, out, _rejected(out), {"patient": Delta(added=new)})
 
 
 # --------------------------------------------------------------------------- bills
@@ -160,8 +183,8 @@ def _bills(tables: Tables, req: DataFrame, now: str, procedure: bool) -> Result:
         "error")
     new = out.where(F.col("error").isNull())
     cols = spec("billing").column_names
-    return Result(out, tables.replace(billing=_append(tables, "billing", new)), _rejected(out),
-                  {"billing": audit.feed(new, "INSERT", "after", cols)}, now)
+    return _result(tables, out, _rejected(out), {"billing": Delta(added=new)},
+                   {"billing": audit.feed(new, "INSERT", "after", cols)}, now)
 
 
 def add_bills(tables: Tables, now: str = DEFAULT_NOW, log: DataFrame | None = None) -> Result:
@@ -207,8 +230,8 @@ def _bill_edits(tables: Tables, kinds: tuple[str, ...], log: DataFrame | None =
     return out.withColumn("outcome", F.coalesce("outcome", F.lit("updated")))
 
 
-def _apply_bill_edits(tables: Tables, edits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """New billing table and the UPDATE change feed for the 'updated' edits.
+def _apply_bill_edits(tables: Tables, edits: DataFrame) -> tuple["Delta", DataFrame]:
+    """The billing delta and the UPDATE change feed for the 'updated' edits.
 
     Per bill the updates are ordered by seq; the values after an update are
     those it sets, with the amount carried from the last earlier amount-setting
@@ -254,16 +277,13 @@ def _apply_bill_edits(tables: Tables, edits: DataFrame) -> tuple[DataFrame, Data
                        after.alias("after"))
     last = (upd.groupBy("bill_id").agg(F.max_by(F.struct(
         "_amount_after", "payment_status", "payment_method"), "seq").alias("_l")))
-    new = (stored.join(last, "bill_id", "left").select(
+    updated = stored.join(last, "bill_id").select(
         "bill_id", "appt_id",
-        F.when(F.col("_l").isNull(), F.col("amount"))
-        .otherwise(F.coalesce(F.col("_l._amount_after"), F.col("amount"))).alias("amount"),
-        F.when(F.col("_l").isNull(), F.col("payment_status"))
-        .otherwise(F.col("_l.payment_status")).alias("payment_status"),
-        F.when(F.col("_l").isNull(), F.col("payment_method"))
-        .otherwise(F.col("_l.payment_method")).alias("payment_method"),
-        "billing_date"))
-    return new, changes
+        F.coalesce(F.col("_l._amount_after"), F.col("amount")).alias("amount"),
+        F.col("_l.payment_status").alias("payment_status"),
+        F.col("_l.payment_method").alias("payment_method"),
+        "billing_date")
+    return Delta("bill_id", last.select("bill_id"), updated), changes
 
 
 def _bill_update_result(tables: Tables, kinds: tuple[str, ...], cols: list[str],
@@ -272,7 +292,7 @@ def _bill_update_result(tables: Tables, kinds: tuple[str, ...], cols: list[str],
     new, changes = _apply_bill_edits(tables, edits)
     out = edits.select(*cols)
     rej = out.where(F.col("outcome") != "updated").select("seq", F.col("outcome").alias("error"))
-    return Result(out, tables.replace(billing=new), rej, {"billing": changes})
+    return _result(tables, out, rej, {"billing": new}, {"billing": changes})
 
 
 def update_bills(tables: Tables, log: DataFrame | None = None) -> Result:
@@ -327,10 +347,9 @@ def add_medications(tables: Tables, log: DataFrame | None = None) -> Result:
                  .select(F.col("_new_form").alias("form_id"), F.col("form_type").alias("form_name")))
     meds_new = ok.select("med_id", "med_name", "notes")
     variants_new = ok.select("variant_id", "med_id", "form_id", "strength")
-    t = tables.replace(medication=_append(tables, "medication", meds_new),
-                       medication_form=_append(tables, "medication_form", forms_new),
-                       medication_variant=_append(tables, "medication_variant", variants_new))
-    return Result(out, t, _rejected(out))
+    return _result(tables, out, _rejected(out), {"medication": Delta(added=meds_new),
+                                                 "medication_form": Delta(added=forms_new),
+                                                 "medication_variant": Delta(added=variants_new)})
 
 
 def prescribe(tables: Tables, now: str = DEFAULT_NOW, log: DataFrame | None = None) -> Result:
@@ -353,8 +372,8 @@ def prescribe(tables: Tables, now: str = DEFAULT_NOW, log: DataFrame | None = No
         "quantity", "error")
     new = out.where(F.col("error").isNull())
     cols = spec("prescription").column_names
-    return Result(out, tables.replace(prescription=_append(tables, "prescription", new)),
-                  _rejected(out), {"prescription": audit.feed(new, "INSERT", "after", cols)}, now)
+    return _result(tables, out, _rejected(out), {"prescription": Delta(added=new)},
+                   {"prescription": audit.feed(new, "INSERT", "after", cols)}, now)
 
 
 # --------------------------------------------------------------------------- rooms
@@ -368,7 +387,7 @@ def add_rooms(tables: Tables, log: DataFrame | None = None) -> Result:
     out = _numbered(req.withColumn("error", err), tables, "clinic_room", "room_id").select(
         "seq", "room_id", "room_name", "room_type", "notes", "error")
     new = out.where(F.col("error").isNull())
-    return Result(out, tables.replace(clinic_room=_append(tables, "clinic_room", new)), _rejected(out))
+    return _result(tables, out, _rejected(out), {"clinic_room": Delta(added=new)})
 
 
 def assign_rooms(tables: Tables, log: DataFrame | None = None) -> Result:
@@ -390,17 +409,11 @@ def assign_rooms(tables: Tables, log: DataFrame | None = None) -> Result:
                                                                   "duplicate link"))))
     out = req.select("seq", "appt_id", "room_id", "error")
     new = out.where(F.col("error").isNull())
-    return Result(out, tables.replace(appointment_room=_append(tables, "appointment_room", new)),
-                  _rejected(out))
+    return _result(tables, out, _rejected(out), {"appointment_room": Delta(added=new)})
 
 
 # --------------------------------------------------------------------------- deletes
 
-def _without(t: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Rows of ``t`` whose ``key`` is not among ``keys``, columns kept in order."""
-    return t.join(keys.select(key), key, "left_anti").select(*t.columns)
-
-
 def _first_request(req: DataFrame, key: str, eligible: Column | None = None) -> DataFrame:
     """Marks ``_first``: the earliest request per key among eligible ones."""
     cand = req if eligible is None else req.where(eligible)
@@ -425,10 +438,9 @@ def delete_patients(tables: Tables, log: DataFrame | None = None) -> Result:
                      .otherwise("not found").alias("outcome"),
                      F.when(removes, F.col("_n")).otherwise(0).cast("bigint").alias("rows_deleted"))
     gone = out.where(F.col("outcome") == "deleted").select("patient_id")
-    new = _without(tables["patient"], gone, "patient_id")
     rej = out.where(F.col("outcome") == "has appointments").select(
         "seq", F.col("outcome").alias("error"))
-    return Result(out, tables.replace(patient=new), rej)
+    return _result(tables, out, rej, {"patient": Delta("patient_id", gone)})
 
 
 def _removed_rows(rows: DataFrame, owners: DataFrame, key: str) -> DataFrame:
@@ -463,12 +475,12 @@ def delete_appointments(tables: Tables, now: str = DEFAULT_NOW, log: DataFrame |
     new, changes = {}, {}
     for name in ("billing", "prescription", "appointment_room", "appointment"):
         t = tables[name]
-        new[name] = _without(t, owners, "appt_id")
+        new[name] = Delta("appt_id", owners)
         if name != "appointment_room":
             cols = spec(name).column_names
             changes[name] = audit.feed(_removed_rows(t, owners, "appt_id"), "DELETE", "before", cols)
     rej = out.where(F.col("outcome") == "has lab tests").select("seq", F.col("outcome").alias("error"))
-    return Result(out, tables.replace(**new), rej, changes, now)
+    return _result(tables, out, rej, new, changes, now)
 
 
 def delete_bills(tables: Tables, now: str = DEFAULT_NOW, log: DataFrame | None = None) -> Result:
@@ -484,8 +496,7 @@ def delete_bills(tables: Tables, now: str = DEFAULT_NOW, log: DataFrame | None =
     changes = {"billing": audit.feed(_removed_rows(b, owners, "bill_id"), "DELETE", "before",
                                      spec("billing").column_names)}
     rej = out.where(F.col("outcome") == "not found").select("seq", F.col("outcome").alias("error"))
-    return Result(out, tables.replace(billing=_without(b, owners, "bill_id")),
-                  rej, changes, now)
+    return _result(tables, out, rej, {"billing": Delta("bill_id", owners)}, changes, now)
 
 
 def delete_medications(tables: Tables, now: str = DEFAULT_NOW, log: DataFrame | None = None) -> Result:
@@ -514,14 +525,13 @@ def delete_medications(tables: Tables, now: str = DEFAULT_NOW, log: DataFrame |
                      F.when(F.col("_first") & F.col("_meds").isNotNull(), "deleted")
                      .otherwise("not found").alias("outcome"),
                      n("_variants").alias("variants_deleted"), n("_rx").alias("prescriptions_deleted"))
-    new = dict(
-        prescription=_without(rx, claim, "variant_id"),
-        medication_variant=_without(variants, owners, "med_id"),
-        medication=_without(tables["medication"], owners, "med_id"))
+    new = dict(prescription=Delta("variant_id", claim),
+               medication_variant=Delta("med_id", owners),
+               medication=Delta("med_id", owners))
     changes = {"prescription": audit.feed(rx_removed, "DELETE", "before",
                                           spec("prescription").column_names)}
     rej = out.where(F.col("outcome") == "not found").select("seq", F.col("outcome").alias("error"))
-    return Result(out, tables.replace(**new), rej, changes, now)
+    return _result(tables, out, rej, new, changes, now)
 
 
 def delete_rooms(tables: Tables, log: DataFrame | None = None) -> Result:
@@ -536,10 +546,9 @@ def delete_rooms(tables: Tables, log: DataFrame | None = None) -> Result:
                      F.when(F.col("_first"), F.coalesce("_links", F.lit(0))).otherwise(0)
                      .cast("bigint").alias("links_deleted"))
     owners = req.where(F.col("_first")).select("room_id")
-    new = dict(clinic_room=_without(tables["clinic_room"], owners, "room_id"),
-               appointment_room=_without(tables["appointment_room"], owners, "room_id"))
+    new = dict(clinic_room=Delta("room_id", owners), appointment_room=Delta("room_id", owners))
     rej = out.where(F.col("outcome") == "not found").select("seq", F.col("outcome").alias("error"))
-    return Result(out, tables.replace(**new), rej)
+    return _result(tables, out, rej, new)
 
 
 # Check SQL (DuckDB, tables registered as views under their names).
@@ -615,5 +624,4 @@ def bulk_insert(tables: Tables, name: str, rows: DataFrame, now: str = DEFAULT_N
     out = df.select("seq", *s.column_names, "error")
     new = out.where(F.col("error").isNull())
     changes_ = {name: audit.feed(new, "INSERT", "after", s.column_names)} if s.audited else {}
-    return Result(out, tables.replace(**{name: _append(tables, name, new)}), _rejected(out), changes_,
-                  now)
+    return _result(tables, out, _rejected(out), {name: Delta(added=new)}, changes_, now)

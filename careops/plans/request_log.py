@@ -3,8 +3,10 @@
 The change operators each decide one kind of request against the tables they
 are given. This plan chains them: every kind is applied in ``seq`` order to
 the tables left by the kinds before it, in the order of ``STEPS`` (inserts,
-then updates, then deletes). Between steps the changed tables are written to
-the checkpoint folder, so each step starts from a short plan and a lost
+then updates, then deletes). After each step only its deltas - the rows it
+adds and the keys it removes, small next to the tables - are written to the
+checkpoint folder, and the next step reads the previous tables with those
+deltas applied. Plans stay short, no table is rewritten per step, and a lost
 executor never re-runs earlier steps. Audit rows of every step are numbered
 after the largest stored ``log_id`` and appended to ``audit_log``.
 
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careops.operators import audit, changes
+from careops.operators.changes import Delta
 from careops.operators.common import DEFAULT_NOW
 from careops.operators.ids import largest_key, number_rows
 from careops.schema import spec
@@ -41,11 +44,18 @@ def apply_requests(tables: Tables, now: str = DEFAULT_NOW, steps: tuple[str, ...
     for i, step in enumerate(steps):
         fn = getattr(changes, step)
         result = fn(current, now=now) if step in _CLOCKED else fn(current)
-        touched = {name: materialize(result.tables[name]) for name in result.tables.replaced}
+        touched = {}
+        for name, d in result.deltas.items():
+            saved = Delta(d.key,
+                          None if d.removed is None else materialize(d.removed.select(d.key).distinct()),
+                          None if d.added is None else materialize(d.added.select(*spec(name).column_names)))
+            touched[name] = saved.apply(name, current[name])
+        # Outcomes and audit rows read the tables this step started from, which
+        # are already checkpointed, so their plans stay short without one.
         rows = audit.audit_rows(result.changes, now)
         if rows is not None:
-            audits.append(materialize(rows.withColumn("_step", F.lit(i))))
-        outcomes[step] = materialize(result.output)
+            audits.append(rows.withColumn("_step", F.lit(i)))
+        outcomes[step] = result.output
         current = current.replace(**touched)
     log = current["audit_log"]
     if audits:
