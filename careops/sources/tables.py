@@ -24,6 +24,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
+    """Where a table lives in a folder: ``<name>.parquet`` for Parquet, ``<name>`` otherwise."""
+    folder = folder.rstrip("/")
+    return f"{folder}/{name}.parquet" if fmt == "parquet" else f"{folder}/{name}"
+
+
 def _conform(df: DataFrame, name: str) -> DataFrame:
     """Cast the stored columns to the declared types, in declared order."""
     s = spec(name)
@@ -64,7 +70,7 @@ class Tables(Mapping):
         return cls(spark, frames)
 
     def _file(self, name: str) -> str:
-        return f"{self._path}/{name}.{self._fmt}" if self._fmt == "parquet" else f"{self._path}/{name}"
+        return table_path(self._path, name, self._fmt)
 
     def _load(self, name: str) -> DataFrame:
         if self._path is not None:
@@ -135,16 +141,17 @@ def load_tables(spark: SparkSession, path: str, format: str = "parquet") -> Tabl
 
 
 def write_tables(tables: Tables, path: str, names: list[str] | None = None,
-                 mode: str = "errorifexists", audit_mode: str = "append") -> None:
-    """Persist tables to a new folder, one directory per table.
+                 mode: str = "errorifexists", audit_mode: str = "append",
+                 format: str = "parquet") -> None:
+    """Persist tables to a new folder, one directory per table, readable by ``load_tables``.
 
     ``audit_log`` is appended to, never overwritten; the other tables are
     written whole. Never point ``path`` at the folder the tables are read from.
     """
-    for name in names or [n for n in SPECS if tables.has(n) or n in tables._frames]:
+    for name in names or [n for n in SPECS if tables.has(n)]:
         df = tables[name]
         m = audit_mode if name == "audit_log" else mode
-        df.write.mode(m).parquet(f"{path.rstrip('/')}/{name}")
+        df.write.mode(m).format(format).save(table_path(path, name, format))
 
 
 def register_views(tables: Tables, names: list[str] | None = None) -> list[str]:

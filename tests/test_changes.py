@@ -198,7 +198,7 @@ def test_views_and_writes(spark, scratch):
     got = spark.sql("SELECT doctor_id, total_billed FROM vw_billing_per_doctor").collect()
     assert [(r[0], r[1]) for r in got] == [(1, Decimal("500.00"))]
     write_tables(t, f"{scratch}/out", ["billing"])
-    assert spark.read.parquet(f"{scratch}/out/billing").count() == 3
+    assert spark.read.parquet(f"{scratch}/out/billing.parquet").count() == 3
 
 
 def test_request_log_can_be_passed_explicitly(spark):
@@ -214,3 +214,15 @@ def test_foreign_keys_of_candidate_rows(spark):
     cand = table(spark, "billing", [(9, 999, Decimal("1.00"), "paid", "cash", D),
                                     (8, 101, Decimal("1.00"), "paid", "cash", D)])
     assert rows(check_foreign_keys(t, "billing", cand)) == [("billing", "9", "fk:appt_id->appointment")]
+
+
+def test_tables_round_trip_through_other_formats(spark, data_dir, scratch):
+    from careops.operators import billing
+    from careops.sources import load_tables, write_tables
+    t = load_tables(spark, f"{data_dir}/sf0.001")
+    names = ["patient", "doctor", "appointment", "billing"]
+    expected = rows(billing.billing_per_doctor(t))
+    for fmt in ("parquet", "orc"):
+        write_tables(t, f"{scratch}/{fmt}", names, format=fmt)
+        again = load_tables(spark, f"{scratch}/{fmt}", fmt)
+        assert rows(billing.billing_per_doctor(again)) == expected

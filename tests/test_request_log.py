@@ -8,11 +8,11 @@ def test_apply_and_write(spark, data_dir, scratch):
     t = Tables.at(spark, f"{data_dir}/sf0.001")
     outcomes = request_log.run(t, f"{scratch}/next")
     assert set(outcomes) == set(request_log.STEPS)
-    log = spark.read.parquet(f"{scratch}/next/audit_log")
+    log = spark.read.parquet(f"{scratch}/next/audit_log.parquet")
     n = log.count()
     ids = sorted(r[0] for r in log.select("log_id").collect())
     assert n > 0 and ids == list(range(1, n + 1))
-    appt = spark.read.parquet(f"{scratch}/next/appointment")
+    appt = spark.read.parquet(f"{scratch}/next/appointment.parquet")
     booked = outcomes["schedule_appointments"].count()
     deleted = {r["appt_id"] for r in outcomes["delete_appointments"].collect() if r["outcome"] == "deleted"}
     removed = len(deleted)
