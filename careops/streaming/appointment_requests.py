@@ -78,14 +78,15 @@ def _stored_max(tables: Tables) -> int:
 
 def run(tables: Tables, source: str, out: str, checkpoint: str, policy: str = "strict",
         now: str = DEFAULT_NOW, max_files_per_trigger: int | None = None,
-        available_now: bool = True, fmt: str = "parquet"):
+        available_now: bool = True, fmt: str = "parquet", schema=None):
     """Start (or resume) the stream of ``source`` into ``out``; returns the query.
 
-    With ``available_now`` the query processes what is there and stops; the
-    caller waits with ``awaitTermination()``.
+    ``schema`` is the request log's schema (default: that of the tables'
+    ``form_request``). With ``available_now`` the query processes what is
+    there and stops; the caller waits with ``awaitTermination()``.
     """
     spark = tables.spark
-    schema = tables.raw("form_request").schema
+    schema = schema if schema is not None else tables.raw("form_request").schema
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
