@@ -67,3 +67,29 @@ UNION ALL SELECT 'doctor', count(*) FROM doctor
 UNION ALL SELECT 'appointment', count(*) FROM appointment
 UNION ALL SELECT 'billing', count(*) FROM billing
 """
+
+DASHBOARD_KPIS_SQL = """
+WITH c AS (
+  SELECT (SELECT count(*) FROM patient) AS total_patients,
+         (SELECT count(*) FROM appointment) AS total_appointments,
+         (SELECT count(*) FROM appointment WHERE starts_at >= TIMESTAMP '2026-06-15 00:00:00'
+            AND starts_at < TIMESTAMP '2026-06-16 00:00:00') AS today_appointments,
+         (SELECT count(*) FROM appointment WHERE strip_accents(lower(status)) = 'scheduled') AS scheduled_count,
+         (SELECT count(*) FROM appointment WHERE strip_accents(lower(status)) = 'completed') AS completed_count,
+         (SELECT count(*) FROM clinic_room WHERE room_id NOT IN (
+            SELECT ar.room_id FROM appointment_room ar JOIN appointment a ON a.appt_id = ar.appt_id
+            WHERE a.starts_at >= TIMESTAMP '2026-06-15 00:00:00'
+              AND a.starts_at < TIMESTAMP '2026-06-16 00:00:00')) AS available_rooms,
+         (SELECT count(*) FROM medication) AS total_medications,
+         (SELECT count(*) FROM doctor) AS total_doctors,
+         (SELECT count(*) FROM clinic_room) AS total_rooms,
+         (SELECT count(*) FROM billing WHERE strip_accents(lower(payment_status)) = 'unpaid') AS unpaid_bills)
+SELECT CAST(total_patients AS BIGINT) AS total_patients, CAST(total_appointments AS BIGINT) AS total_appointments,
+       CAST(today_appointments AS BIGINT) AS today_appointments, CAST(scheduled_count AS BIGINT) AS scheduled_count,
+       CAST(completed_count AS BIGINT) AS completed_count, CAST(available_rooms AS BIGINT) AS available_rooms,
+       CAST(total_medications AS BIGINT) AS total_medications, CAST(total_doctors AS BIGINT) AS total_doctors,
+       CAST(total_rooms AS BIGINT) AS total_rooms, CAST(unpaid_bills AS BIGINT) AS unpaid_bills,
+       CASE WHEN total_appointments > 0
+            THEN round_even(completed_count * 100.0 / total_appointments, 1) END AS completion_rate
+FROM c
+"""

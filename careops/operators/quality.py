@@ -233,3 +233,20 @@ SELECT DISTINCT * FROM (
     FROM lab_test WHERE strip_accents(lower(status)) NOT IN ('pending', 'completed')
 ) x
 """
+
+_ORPHANS = """
+  SELECT '{t}' AS table_name, {k} AS row_key, 'fk:{c}->{p}' AS rule FROM {t}
+  WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {pc} FROM {p} WHERE {pc} IS NOT NULL)"""
+_FKS = [("appointment", "CAST(appt_id AS VARCHAR)", "patient_id", "patient", "patient_id"),
+        ("appointment", "CAST(appt_id AS VARCHAR)", "doctor_id", "doctor", "doctor_id"),
+        ("appointment_room", "concat_ws(',', appt_id, room_id)", "appt_id", "appointment", "appt_id"),
+        ("appointment_room", "concat_ws(',', appt_id, room_id)", "room_id", "clinic_room", "room_id"),
+        ("prescription", "CAST(rx_id AS VARCHAR)", "appt_id", "appointment", "appt_id"),
+        ("prescription", "CAST(rx_id AS VARCHAR)", "variant_id", "medication_variant", "variant_id"),
+        ("billing", "CAST(bill_id AS VARCHAR)", "appt_id", "appointment", "appt_id"),
+        ("lab_test", "CAST(test_id AS VARCHAR)", "appt_id", "appointment", "appt_id"),
+        ("medication_variant", "CAST(variant_id AS VARCHAR)", "med_id", "medication", "med_id"),
+        ("medication_variant", "CAST(variant_id AS VARCHAR)", "form_id", "medication_form", "form_id")]
+# Foreign keys into tables the test folders hold (plans, specialties and lab results are absent).
+CHECK_FOREIGN_KEYS_SQL = "SELECT DISTINCT * FROM (" + " UNION ALL ".join(
+    _ORPHANS.format(t=t, k=k, c=c, p=p, pc=pc) for t, k, c, p, pc in _FKS) + ") x"

@@ -18,10 +18,11 @@ def room_utilization(tables: Tables) -> DataFrame:
     """Per room: room links and mean whole minutes of the linked visits that have an end.
 
     Open-ended visits count but are left out of the mean; an unused room gives 0 and NULL.
-    Busiest first.
+    Links and visits are read as sets of distinct rows. Busiest first.
     """
-    links = tables["appointment_room"].select("appt_id", "room_id")
+    links = tables["appointment_room"].select("appt_id", "room_id").distinct()
     timed = (tables["appointment"].where(F.col("ends_at").isNotNull())
+             .select("appt_id", "starts_at", "ends_at").repartition("appt_id").distinct()
              .select("appt_id", F.timestamp_diff("MINUTE", "starts_at", "ends_at").alias("_m")))
     per_room = (links.join(timed, "appt_id", "left")
                 .groupBy("room_id")
@@ -37,8 +38,9 @@ def room_utilization(tables: Tables) -> DataFrame:
 
 
 def room_overview(tables: Tables) -> DataFrame:
-    """Room columns, number of room links, and Free (no link) or In Use; by room_id."""
-    per_room = tables["appointment_room"].groupBy("room_id").agg(F.count(F.lit(1)).alias("_n"))
+    """Room columns, number of distinct room links, and Free (no link) or In Use; by room_id."""
+    per_room = (tables["appointment_room"].distinct()
+                .groupBy("room_id").agg(F.count(F.lit(1)).alias("_n")))
     n = F.coalesce("_n", F.lit(0)).cast("bigint")
     return (tables["clinic_room"].join(per_room, "room_id", "left")
             .select("room_id", "room_name", "room_type", "notes", n.alias("appointments_count"),
@@ -88,3 +90,57 @@ def room_schedule(tables: Tables, rooms=None) -> DataFrame:
                     "appt_id", "patient_name", "doctor_name", "starts_at", "ends_at", "status")
             .distinct()
             .orderBy("room_id", F.desc("starts_at"), "appt_id"))
+
+
+# Check SQL (DuckDB, tables registered as views under their names).
+
+ROOM_UTILIZATION_SQL = """
+WITH l AS (SELECT DISTINCT appt_id, room_id FROM appointment_room),
+     a AS (SELECT DISTINCT appt_id, starts_at, ends_at FROM appointment WHERE ends_at IS NOT NULL),
+     j AS (SELECT l.room_id,
+                  CAST(trunc((epoch_us(a.ends_at) - epoch_us(a.starts_at)) / 60000000.0) AS BIGINT) AS m
+           FROM l LEFT JOIN a ON a.appt_id = l.appt_id),
+     g AS (SELECT room_id, count(*) AS n, sum(m) AS s, count(m) AS c FROM j GROUP BY room_id)
+SELECT r.room_id, r.room_name, CAST(coalesce(g.n, 0) AS BIGINT) AS appointments_count,
+       CASE WHEN g.c > 0 THEN CAST(CAST(sign(g.s) * ((abs(g.s) * 20000 + g.c) // (2 * g.c)) AS DECIMAL(30,0))
+            * CAST(0.0001 AS DECIMAL(5,4)) AS DECIMAL(24,4)) END AS avg_duration_min
+FROM clinic_room r LEFT JOIN g ON g.room_id = r.room_id
+ORDER BY appointments_count DESC, room_id
+"""
+
+ROOM_OVERVIEW_SQL = """
+WITH g AS (SELECT room_id, count(*) AS n FROM (SELECT DISTINCT * FROM appointment_room) l GROUP BY room_id)
+SELECT r.room_id, r.room_name, r.room_type, r.notes, CAST(coalesce(g.n, 0) AS BIGINT) AS appointments_count,
+       CASE WHEN coalesce(g.n, 0) = 0 THEN 'Free' ELSE 'In Use' END AS status
+FROM clinic_room r LEFT JOIN g ON g.room_id = r.room_id
+ORDER BY room_id
+"""
+
+AVAILABLE_ROOMS_SQL = """
+SELECT room_id, room_name, room_type, notes FROM clinic_room
+WHERE room_id NOT IN (
+  SELECT ar.room_id FROM appointment_room ar JOIN appointment a ON a.appt_id = ar.appt_id
+  WHERE a.starts_at >= TIMESTAMP '2026-06-15 00:00:00' AND a.starts_at < TIMESTAMP '2026-06-16 00:00:00')
+ORDER BY room_id
+"""
+
+_ROOM_VISITS = """
+WITH v AS (
+  SELECT a.*, p.full_name AS patient_name, d.full_name AS doctor_name
+  FROM appointment a
+  JOIN (SELECT DISTINCT patient_id, full_name FROM patient) p ON p.patient_id = a.patient_id
+  JOIN (SELECT DISTINCT doctor_id, full_name FROM doctor) d ON d.doctor_id = a.doctor_id)
+"""
+
+ROOM_SCHEDULE_SQL = _ROOM_VISITS + """
+SELECT DISTINCT ar.room_id, coalesce(r.room_name, 'Unknown') AS room_name, v.appt_id, v.patient_name,
+       v.doctor_name, v.starts_at, v.ends_at, v.status
+FROM v JOIN appointment_room ar ON ar.appt_id = v.appt_id
+LEFT JOIN clinic_room r ON r.room_id = ar.room_id
+"""
+
+APPOINTMENTS_WITH_ROOMS_SQL = _ROOM_VISITS + """
+SELECT DISTINCT v.appt_id, v.patient_name, v.doctor_name, r.room_name, v.starts_at, v.ends_at
+FROM v JOIN appointment_room ar ON ar.appt_id = v.appt_id JOIN clinic_room r ON r.room_id = ar.room_id
+ORDER BY starts_at, appt_id, room_name, patient_name, doctor_name LIMIT 20
+"""
