@@ -21,3 +21,13 @@ def test_rank_desc_with_ties_and_nulls(spark):
 def test_rank_desc_single_value(spark):
     df = spark.createDataFrame([(1, 5), (2, 5), (3, 5)], "id int, v int")
     assert sorted(r["rank"] for r in rank_desc(df, "v").collect()) == [1, 1, 1]
+
+
+def test_number_rows_across_many_ranges(spark):
+    from careops.operators.ids import number_rows
+    rng = random.Random(3)
+    seqs = rng.sample(range(10_000), 700)
+    df = spark.createDataFrame([(s,) for s in seqs], "seq bigint")
+    base = spark.createDataFrame([(41,)], "_m bigint")
+    got = {r["seq"]: r["new_id"] for r in number_rows(df, base, width=7).collect()}
+    assert got == {s: 41 + i for i, s in enumerate(sorted(seqs), start=1)}
