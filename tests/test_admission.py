@@ -131,3 +131,20 @@ def test_decade_long_stored_visit_still_blocks(spark):
                   [{"seq": 5, "path": "/add_appointment", "patient_id": "1", "doctor_id": "2",
                     "starts_at": "2026-07-01T09:00", "ends_at": "2026-07-03T09:00"}], stored)
     assert got == {1: admission.DOCTOR_BUSY, 5: admission.DOCTOR_BUSY}
+
+
+def test_large_islands_match_the_model(spark):
+    import datetime as dt
+    base = dt.datetime(2026, 7, 1, 8, 0)
+    reqs, parsed = [], []
+    for i in range(200):
+        # The same slot requested 200 times, then a chain where each request overlaps the next.
+        s, e = (base, base + dt.timedelta(minutes=30)) if i < 100 else (
+            base + dt.timedelta(days=1, minutes=10 * i), base + dt.timedelta(days=1, minutes=10 * i + 15))
+        fmt = "%Y-%m-%dT%H:%M"
+        reqs.append({"seq": 1000 - i, "path": "/add_appointment", "patient_id": "1", "doctor_id": "1",
+                     "starts_at": s.strftime(fmt), "ends_at": e.strftime(fmt)})
+        parsed.append(dict(seq=1000 - i, patient_id=1, doctor_id=1, starts_at=s, ends_at=e, reason=None))
+    got = _decide(spark, reqs)
+    assert got == models.admit(parsed, [], {1, 2}, {1, 2})
+    assert sum(v is None for v in got.values()) == 1 + 50
