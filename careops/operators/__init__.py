@@ -1,6 +1,7 @@
 """DataFrame operators over the clinic tables.
 
-Every operator takes a ``Tables`` mapping first and returns a lazy DataFrame;
-nothing is collected to the driver except a few bounded figures (a handful of
-range boundaries) that some operators need to plan a distributed ranking.
+Every operator takes a ``Tables`` mapping first and returns a lazy DataFrame.
+Nothing is collected to the driver except a few bounded figures used to plan
+the work: quantile boundaries for a distributed ranking, the time range of a
+batch of booking requests, and a table's largest key for a stream.
 """
