@@ -35,3 +35,15 @@ def test_columns_are_pruned(spark, data_dir):
 def test_admission_has_no_python(spark, data_dir):
     plan = _plan(jobs.admit_strict(spark, f"{data_dir}/sf0.001"))
     assert "EvalPython" not in plan and "CartesianProduct" not in plan
+
+
+@pytest.mark.parametrize("name", [n for n in REPORTS if n != "upcoming_agenda"])
+def test_no_single_partition_stage(spark, data_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    assert "SinglePartition" not in plan
+
+
+def test_ranking_gathers_only_range_totals(spark, data_dir):
+    plan = _plan(jobs.doctor_billing_rank(spark, f"{data_dir}/sf0.001"))
+    # The only single-partition step sums the row counts of at most a few dozen value ranges.
+    assert plan.count("SinglePartition") <= 1
