@@ -10,8 +10,10 @@ deltas applied. Plans stay short, no table is rewritten per step, and a lost
 executor never re-runs earlier steps. Audit rows of every step are numbered
 after the largest stored ``log_id`` and appended to ``audit_log``.
 
-Requests of different kinds are not interleaved: a bill requested for a visit
-that a later delete request removes is still added before the delete runs.
+Requests of different kinds are not interleaved within a step: a bill
+requested for a visit that a later delete request removes is still added
+before the delete runs. Cutting the log into seq windows (``windows``) applies
+all kinds window by window, which narrows that gap.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from careops.operators import audit, changes
 from careops.operators.changes import Delta
 from careops.operators.common import DEFAULT_NOW
 from careops.operators.ids import largest_key, number_rows
+from careops.operators.requests import appointment_requests, patient_requests
 from careops.schema import spec
 from careops.session import materialize
 from careops.sources.tables import Tables, write_tables
@@ -36,39 +39,72 @@ _CLOCKED = {"schedule_appointments", "prescribe", "add_bills", "bill_appointment
             "delete_bills", "delete_appointments", "delete_medications"}
 
 
-def apply_requests(tables: Tables, now: str = DEFAULT_NOW, steps: tuple[str, ...] = STEPS):
-    """Run the steps; returns (tables after all steps, per-step outcomes, audit rows appended)."""
+def _call(step: str, current: Tables, now: str, log: DataFrame):
+    fn = getattr(changes, step)
+    if step == "schedule_appointments":
+        return fn(current, now=now, requests=appointment_requests(log))
+    if step == "add_patients":
+        return fn(current, requests=patient_requests(log))
+    return fn(current, now=now, log=log) if step in _CLOCKED else fn(current, log=log)
+
+
+def _seq_windows(log: DataFrame, windows: int) -> list[DataFrame]:
+    """The request log cut into ``windows`` consecutive seq ranges (exact quantiles)."""
+    if windows <= 1:
+        return [log]
+    bounds = log.approxQuantile("seq", [i / windows for i in range(1, windows)], 0.0)
+    parts, lo = [], None
+    for hi in bounds + [None]:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("seq") > lo)
+        if hi is not None:
+            cond = cond & (F.col("seq") <= hi)
+        parts.append(log.where(cond))
+        lo = hi
+    return parts
+
+
+def apply_requests(tables: Tables, now: str = DEFAULT_NOW, steps: tuple[str, ...] = STEPS,
+                   windows: int = 1):
+    """Run the steps; returns (tables after all steps, per-step outcomes, audit rows appended).
+
+    With ``windows`` > 1 the log is cut into that many consecutive seq ranges
+    and every step runs on each range in turn, so requests of different kinds
+    come closer to their seq order (only a handful of seq boundaries reach the
+    driver).
+    """
     outcomes: dict[str, DataFrame] = {}
     audits: list[DataFrame] = []
     current = tables
-    for i, step in enumerate(steps):
-        fn = getattr(changes, step)
-        result = fn(current, now=now) if step in _CLOCKED else fn(current)
-        touched = {}
-        for name, d in result.deltas.items():
-            saved = Delta(d.key,
-                          None if d.removed is None else materialize(d.removed.select(d.key).distinct()),
-                          None if d.added is None else materialize(d.added.select(*spec(name).column_names)))
-            touched[name] = saved.apply(name, current[name])
-        # Outcomes and audit rows read the tables this step started from, which
-        # are already checkpointed, so their plans stay short without one.
-        rows = audit.audit_rows(result.changes, now)
-        if rows is not None:
-            audits.append(rows.withColumn("_step", F.lit(i)))
-        outcomes[step] = result.output
-        current = current.replace(**touched)
-    log = current["audit_log"]
-    if audits:
-        new = audits[0]
-        for a in audits[1:]:
-            new = new.unionByName(a)
-        new = new.withColumn("_ord", F.col("_step") * F.lit(1 << 40) + F.col("_seq"))
-        new = number_rows(new, largest_key(current, "audit_log"), "log_id", seq="_ord",
-                          then=["_part", "entity_id"])
-        new = new.select(*spec("audit_log").column_names)
-        current = current.replace(audit_log=log.unionByName(new))
-        return current, outcomes, new
-    return current, outcomes, log.limit(0)
+    for w, log in enumerate(_seq_windows(tables.raw("form_request"), windows)):
+        for i, step in enumerate(steps):
+            result = _call(step, current, now, log)
+            touched = {}
+            for name, d in result.deltas.items():
+                removed = None if d.removed is None else materialize(d.removed.select(d.key).distinct())
+                added = None if d.added is None else materialize(d.added.select(*spec(name).column_names))
+                touched[name] = Delta(d.key, removed, added).apply(name, current[name])
+            # Outcomes and audit rows read the tables this step started from, which
+            # are already checkpointed, so their plans stay short without one.
+            rows = audit.audit_rows(result.changes, now)
+            if rows is not None:
+                audits.append(rows.withColumn("_step", F.lit(w * len(steps) + i)))
+            outcomes[step] = (result.output if step not in outcomes
+                              else outcomes[step].unionByName(result.output))
+            current = current.replace(**touched)
+    log_table = current["audit_log"]
+    if not audits:
+        return current, outcomes, log_table.where(F.lit(False))
+    new = audits[0]
+    for a in audits[1:]:
+        new = new.unionByName(a)
+    new = new.withColumn("_ord", F.col("_step") * F.lit(1 << 40) + F.col("_seq"))
+    new = number_rows(new, largest_key(current, "audit_log"), "log_id", seq="_ord",
+                      then=["_part", "entity_id"])
+    new = new.select(*spec("audit_log").column_names)
+    current = current.replace(audit_log=log_table.unionByName(new))
+    return current, outcomes, new
 
 
 def spec_names() -> set[str]:
@@ -77,9 +113,9 @@ def spec_names() -> set[str]:
     return set(SPECS)
 
 
-def run(tables: Tables, out_path: str, now: str = DEFAULT_NOW) -> dict[str, DataFrame]:
+def run(tables: Tables, out_path: str, now: str = DEFAULT_NOW, windows: int = 1) -> dict[str, DataFrame]:
     """Apply the request log and write every table to ``out_path`` (a new folder)."""
-    after, outcomes, _ = apply_requests(tables, now)
+    after, outcomes, _ = apply_requests(tables, now, windows=windows)
     names = [n for n in spec_names() if after.has(n) or n == "audit_log"]
     write_tables(after, out_path, names)
     return outcomes

@@ -21,3 +21,15 @@ def test_apply_and_write(spark, data_dir, scratch):
     new_ids = {r[0] for r in appt.select("appt_id").distinct().collect()}
     assert len(new_ids - stored_ids) == booked
     assert stored_ids - new_ids == deleted & stored_ids
+
+
+def test_seq_windows_keep_the_log_gap_free(spark, data_dir):
+    from careops.plans.request_log import apply_requests
+    t = Tables.at(spark, f"{data_dir}/sf0.001")
+    after, outcomes, new = apply_requests(t, steps=("add_bills", "bill_updates", "delete_bills"),
+                                          windows=3)
+    n = new.count()
+    assert sorted(r[0] for r in new.select("log_id").collect()) == list(range(1, n + 1))
+    log = t.raw("form_request")
+    assert outcomes["add_bills"].count() == log.where("path = '/add_bill'").count()
+    assert outcomes["delete_bills"].count() == log.where("path LIKE '/delete_bill/%'").count()
