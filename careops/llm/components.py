@@ -1,0 +1,27 @@
+"""Connected components of an undirected graph, by spreading the least label."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from careops.session import materialize
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """(node, component): the least node that the edges (a, b) lead to, for every node that has an edge.
+
+    Each round takes the least label among a node's neighbours and then that
+    label's own label, so long chains shorten quickly. Labels stay in Spark.
+    """
+    both = materialize(edges.select("a", "b").where("a <> b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")).where("a <> b")).distinct())
+    labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")))
+    while True:
+        near = both.join(labels, both["b"] == labels["node"]).groupBy(both["a"].alias("node")).agg(F.min("component").alias("near"))
+        lower = labels.join(near, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("component"))
+        heads = labels.select(F.col("node").alias("component"), F.col("component").alias("head"))
+        lower = materialize(lower.join(heads, "component", "left").select(
+            "node", "old", F.least("component", F.coalesce("head", "component")).alias("component")))
+        labels = lower.select("node", "component")
+        if lower.where("old <> component").isEmpty():
+            return labels
