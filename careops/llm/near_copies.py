@@ -8,8 +8,8 @@ inverted lists of its shingles.
 1. Shingles that occur in one document only have no use in a list (see
    ``recurrence``). Documents left with less than T shingles link with nothing.
 2. Equal sets are linked at once; one of them takes part in the search.
-3. Documents that share one of their first shingles (in an order that all
-   follow, as many as leave T - 1 others) may link. The groups that this makes
+3. Documents that share one of their rarest shingles (as many as leave T - 1
+   others) may link; common passages and lines come last and join nothing. The groups that this makes
    are dealt over tasks; a large group is cut into parts, and each pair of
    parts is a task of its own.
 4. In a task, DivideSkip finds the partners of each document: its short lists
@@ -142,15 +142,19 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle
 
     def sets_of(table: pa.Table, marks: pa.Table) -> pa.Table:
         keys, bounds = shingle_sets(table["text"], shingle)
-        again = rec.among(keys, rec.recurring(keys, blocks, marks))
+        known, seen = rec.counted(keys, blocks, marks)
+        often = seen[np.searchsorted(known, keys)]
+        row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        order = np.lexsort((keys, often, row))  # in each set, the rarest shingles first
+        rarest, again = keys[order], often[order] > 1
         n, held = np.diff(bounds), np.diff(np.concatenate([[0], np.cumsum(again)])[bounds])
         may = (n > 0) & (held >= _least(n, percent))
-        found = [keys[a:b][again[a:b]].tobytes() if ok else None for a, b, ok in zip(bounds[:-1].tolist(), bounds[1:].tolist(), may.tolist())]
+        found = [rarest[a:b][again[a:b]].tobytes() if ok else None for a, b, ok in zip(bounds[:-1].tolist(), bounds[1:].tolist(), may.tolist())]
         return pa.table({"row": table["row"], "n": pa.array(n), "shingles": pa.array(found, pa.binary()),
                          "digest": pa.array([hashlib.blake2b(keys[a:b].tobytes(), digest_size=16).digest() if ok else None
                                              for a, b, ok in zip(bounds[:-1].tolist(), bounds[1:].tolist(), may.tolist())], pa.binary())})
 
-    measured = placed.groupBy("block").cogroup(rec.marks_of(placed, keys_of, blocks).groupBy("block")).applyInArrow(
+    measured = placed.groupBy("block").cogroup(rec.marks_of(placed, keys_of, blocks, rec.count).groupBy("block")).applyInArrow(
         sets_of, rec.with_row(placed, "n long, shingles binary, digest binary"))
     measured = materialize(measured.select(F.monotonically_increasing_id().alias("node"), F.col("row.c0").alias("id"), "n", "shingles", "digest"))
     may = measured.where("shingles is not null").select("node", "n", "shingles", "digest")
@@ -189,7 +193,7 @@ def _searched(sets: DataFrame, percent: int, part: int) -> DataFrame:
 
     def find(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         table = table.sort_by("node")
-        sets = [np.frombuffer(x, np.uint64) for x in table["shingles"].to_pylist()]
+        sets = [np.sort(np.frombuffer(x, np.uint64)) for x in table["shingles"].to_pylist()]
         side = np.asarray(table["own"]) if key[1].as_py() != key[2].as_py() else None
         found = np.array(search(sets, np.asarray(table["n"]), percent, side), np.int64).reshape(-1, 2)
         node = np.asarray(table["node"])

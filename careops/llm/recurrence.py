@@ -92,6 +92,26 @@ def tally(posted: pa.Table) -> pa.Table:
     return pa.table({"block": posted["block"], "slice": posted["slice"], "posted": pa.array(marks, pa.binary())})
 
 
+def count(posted: pa.Table) -> pa.Table:
+    """For all posts of one slice: a byte per key, in how many blocks it occurs (one more where a block holds it twice), 255 at most."""
+    parts = [opened(v) for v in posted["posted"].to_pylist()]
+    keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    total = np.minimum(np.bincount(place, weights=1 + np.concatenate([t for _, t in parts]), minlength=len(keys)), 255).astype(np.uint8)[place]
+    ends = np.cumsum([0, *(len(t) for _, t in parts)])
+    return pa.table({"block": posted["block"], "slice": posted["slice"],
+                     "posted": pa.array([total[i:j].tobytes() for i, j in zip(ends, ends[1:])], pa.binary())})
+
+
+def counted(keys: np.ndarray, slices_: int, counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A block's distinct keys in order, and how often ``count`` saw each."""
+    keys, _ = distinct(keys)
+    at = slices(keys, slices_)
+    found = np.zeros(len(keys), np.uint8)
+    for i, seen in zip(counts["slice"].to_pylist(), counts["posted"].to_pylist()):
+        found[at[i]:at[i + 1]] = np.frombuffer(seen, np.uint8)
+    return keys, found
+
+
 def recurring(keys: np.ndarray, count: int, marks: pa.Table) -> np.ndarray:
     """Of a block's keys, the distinct ones marked as occurring again, in order."""
     keys, _ = distinct(keys)
@@ -110,9 +130,9 @@ def among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
 
 
-def marks_of(placed: DataFrame, keys_of: Callable[[pa.Table], np.ndarray], count: int) -> DataFrame:
-    """Posts the keys of every block of ``placed`` and tallies them: (block, slice, posted)."""
+def marks_of(placed: DataFrame, keys_of: Callable[[pa.Table], np.ndarray], count: int, judge: Callable[[pa.Table], pa.Table] = tally) -> DataFrame:
+    """Posts the keys of every block of ``placed`` and judges them by slice, by ``tally`` or ``count``: (block, slice, posted)."""
     def posts(key: tuple[pa.Scalar, ...], docs: pa.Table) -> pa.Table:
         return post(key[0].as_py(), keys_of(docs), count)
 
-    return placed.groupBy("block").applyInArrow(posts, POSTED).groupBy("slice").applyInArrow(tally, POSTED)
+    return placed.groupBy("block").applyInArrow(posts, POSTED).groupBy("slice").applyInArrow(judge, POSTED)
