@@ -1,6 +1,6 @@
 """careops: outpatient-practice reporting, data-quality checks and batch changes on Spark.
 
-The package works on the tables of an outpatient clinic (patients, doctors,
+The package works on the tables of an outpatient practice (patients, doctors,
 appointments, rooms, medications, prescriptions, bills and lab tests) and
 expresses every report, rule and change as DataFrame operations, so that the
 work is planned by Catalyst and spread over the cluster by Spark.

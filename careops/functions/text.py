@@ -1,6 +1,6 @@
 """Case- and accent-insensitive text comparison, kept inside the JVM.
 
-The clinic database compares names and enumerated values ignoring case and
+The practice database compares names and enumerated values ignoring case and
 accents (``É`` equals ``e``) but not blanks. ``fold`` maps a string column to
 a comparison key with two built-in expressions, ``lower`` and ``translate``,
 so the work stays in whole-stage code generation; no Python UDF is involved.
@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 _LATIN_RANGES = ((0x00C0, 0x024F), (0x1E00, 0x1EFF))
 
 
+#: Accents that are characters of their own, written behind a letter.
+COMBINING = "".join(map(chr, range(0x300, 0x370)))
+
+
 def _base_letter(ch: str) -> str | None:
     decomposed = unicodedata.normalize("NFD", ch)
     if len(decomposed) < 2:
@@ -34,7 +38,11 @@ def _base_letter(ch: str) -> str | None:
 
 @lru_cache(maxsize=1)
 def accent_table() -> tuple[str, str]:
-    """Pairs of (accented letters, their ASCII base letters) for ``translate``."""
+    """Accented letters and their ASCII base letters for ``translate``.
+
+    Combining accents follow the letters; they have no counterpart, so
+    ``translate`` removes them.
+    """
     src, dst = [], []
     for lo, hi in _LATIN_RANGES:
         for cp in range(lo, hi + 1):
@@ -43,7 +51,7 @@ def accent_table() -> tuple[str, str]:
             if base is not None:
                 src.append(ch)
                 dst.append(base)
-    return "".join(src), "".join(dst)
+    return "".join(src) + COMBINING, "".join(dst)
 
 
 def fold(c: Column | str) -> Column:
@@ -57,6 +65,8 @@ def fold_text(s: str) -> str:
     """The same key for a Python string (a parameter, never table data)."""
     out = []
     for ch in s.lower():
+        if ch in COMBINING:
+            continue
         base = _base_letter(ch)
         out.append(base if base is not None else ch)
     return "".join(out)

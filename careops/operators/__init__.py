@@ -1,4 +1,4 @@
-"""DataFrame operators over the clinic tables.
+"""DataFrame operators over the practice tables.
 
 Every operator takes a ``Tables`` mapping first and returns a lazy DataFrame.
 Nothing is collected to the driver except a few bounded figures used to plan

@@ -17,7 +17,7 @@ def ts_lit(value: str | _dt.datetime | None = None) -> Column:
     if value is None:
         value = DEFAULT_NOW
     if isinstance(value, _dt.datetime):
-        value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
+        value = value.isoformat(sep=" ")  # pads years before 1000
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
@@ -26,13 +26,15 @@ def today_lit(now: str | _dt.datetime | None = None) -> Column:
 
 
 def names(tables: Tables, table: str, alias: str) -> DataFrame:
-    """Distinct (id, full_name) pairs of patients or doctors, partitioned on the id.
+    """Distinct (id, full_name) pairs of patients or doctors.
 
-    An id stored under two names yields two rows, one per name.
+    An id stored under two names yields two rows, one per name. The pairs are
+    distributed by both columns, so the join on the id shuffles them once more
+    and Spark can split the visits of a patient who has very many.
     """
     key = "patient_id" if table == "patient" else "doctor_id"
     return (tables[table].select(key, F.col("full_name").alias(alias))
-            .repartition(key).distinct())
+            .distinct())
 
 
 def visits(tables: Tables, appointments: DataFrame | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ shuffle or broadcast join rather than a null-aware subquery.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def search_appointments_by_date(tables: Tables, day: str = "2026-06-15") -> Data
     """
     text = (day or "").strip()
     try:
-        d = _dt.date.fromisoformat(text) if len(text) == 10 else None
+        d = _dt.date.fromisoformat(text) if re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}", text) else None
     except ValueError:
         d = None
     appt = tables["appointment"]

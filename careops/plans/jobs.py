@@ -1,4 +1,4 @@
-"""Jobs over a folder of clinic tables.
+"""Jobs over a folder of practice tables.
 
 Every function here takes a ``SparkSession`` and the folder holding the
 tables (one Parquet file or directory per table) and returns the lazy
@@ -7,7 +7,7 @@ compositions of ``careops.operators`` with the operators' default
 parameters, meant for schedulers and for ad-hoc runs::
 
     from careops.plans import jobs
-    jobs.billing_per_doctor(spark, "/data/clinic").show()
+    jobs.billing_per_doctor(spark, "/data/practice").show()
 """
 
 from __future__ import annotations
@@ -457,8 +457,7 @@ def bulk_insert(spark: SparkSession, path: str) -> DataFrame:
 
     t = _t(spark, path)
     stored = t.distinct("appointment")
-    rows = stored.orderBy("appt_id", "starts_at", "patient_id", "doctor_id").withColumn(
-        "seq", F.monotonically_increasing_id())
+    rows = stored.withColumn("seq", F.col("appt_id"))  # distinct visits have distinct ids
     empty = t.replace(appointment=stored.where(F.lit(False)))
     return changes.bulk_insert(empty, "appointment", rows).output
 

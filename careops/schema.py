@@ -1,4 +1,4 @@
-"""Declared schema of the clinic database: columns, types, keys, defaults and rules.
+"""Declared schema of the practice database: columns, types, keys, defaults and rules.
 
 Every table is described once here and the rest of the package derives its
 behaviour from these specs: explicit read schemas, column checks, defaults for

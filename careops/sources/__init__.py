@@ -1,4 +1,4 @@
-"""Table sources and sinks: read the clinic tables, write changed tables, expose views."""
+"""Table sources and sinks: read the practice tables, write changed tables, expose views."""
 
 from careops.sources.tables import Tables, load_tables, register_views, write_tables
 

@@ -1,4 +1,4 @@
-"""Reading, writing and registering the clinic tables.
+"""Reading, writing and registering the practice tables.
 
 ``Tables`` is an immutable name-to-DataFrame mapping. Tables are read lazily
 with their declared schema (never inferred), so Catalyst prunes columns and
