@@ -33,7 +33,10 @@ PATTERNS = 8192  # combinations that the least squares choose from; all other ta
 
 
 def combinations(histogram: np.ndarray, most: int = PATTERNS) -> np.ndarray:
-    """Rows of up to three lengths (0: unused) that fill a sequence, those with the commonest lengths first."""
+    """Rows of up to three lengths (0: unused) that fill a sequence: pairs, then threes with the commonest lengths first.
+
+    Long tails fit in pairs only, so pairs have the first claim on the short ones.
+    """
     length = len(histogram)
     lengths = np.arange(1, length)
     pairs = np.stack([lengths, length - lengths, 0 * lengths], 1)[: length // 2]
@@ -45,7 +48,7 @@ def combinations(histogram: np.ndarray, most: int = PATTERNS) -> np.ndarray:
     counts = np.append(histogram[1:], 0)[found - 1]  # the unused place reads the appended 0
     counts[found == 0] = np.iinfo(np.int64).max
     rarest = counts.min(1)
-    order = np.argsort(-rarest, kind="stable")[:most]
+    order = np.argsort(np.where(found[:, 2] == 0, -np.inf, -rarest), kind="stable")[:most]
     return found[order[rarest[order] > 0]]
 
 
