@@ -246,7 +246,10 @@ _FKS = [("appointment", "CAST(appt_id AS VARCHAR)", "patient_id", "patient", "pa
         ("billing", "CAST(bill_id AS VARCHAR)", "appt_id", "appointment", "appt_id"),
         ("lab_test", "CAST(test_id AS VARCHAR)", "appt_id", "appointment", "appt_id"),
         ("medication_variant", "CAST(variant_id AS VARCHAR)", "med_id", "medication", "med_id"),
-        ("medication_variant", "CAST(variant_id AS VARCHAR)", "form_id", "medication_form", "form_id")]
-# Foreign keys into tables the test folders hold (plans, specialties and lab results are absent).
+        ("medication_variant", "CAST(variant_id AS VARCHAR)", "form_id", "medication_form", "form_id"),
+        ("patient", "CAST(patient_id AS VARCHAR)", "plan_id", "insurance_plan", "plan_id"),
+        ("doctor_specialty", "concat_ws(',', doctor_id, specialty_id)", "doctor_id", "doctor", "doctor_id"),
+        ("doctor_specialty", "concat_ws(',', doctor_id, specialty_id)", "specialty_id", "specialty", "specialty_id"),
+        ("lab_test_result", "CAST(result_id AS VARCHAR)", "test_id", "lab_test", "test_id")]
 CHECK_FOREIGN_KEYS_SQL = "SELECT DISTINCT * FROM (" + " UNION ALL ".join(
     _ORPHANS.format(t=t, k=k, c=c, p=p, pc=pc) for t, k, c, p, pc in _FKS) + ") x"
