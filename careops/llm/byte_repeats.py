@@ -120,11 +120,11 @@ def _pairs(parts: list[_Runs]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
 def _judge(posted: pa.Table) -> pa.Table:
     """For all posts of one slice of anchors: one of NONE, ALL, ASK and SHOW per pair."""
-    parts = [rec.opened(v, 128) for v in posted["posted"].to_pylist()]
-    sizes = [len(t) for _, t in parts]
-    anchors = np.concatenate([k[:n] for (k, _), n in zip(parts, sizes)])
-    runs = np.concatenate([k[n:] for (k, _), n in zip(parts, sizes)])
-    twice = np.concatenate([t for _, t in parts])
+    values = posted["posted"].to_pylist()
+    sizes = [len(v) * 8 // 129 for v in values]  # per pair two keys of 64 bits and a bit
+    anchors = np.concatenate([rec.ordered(v, n) for v, n in zip(values, sizes)])
+    runs = np.concatenate([np.frombuffer(v, np.uint64, n, n * 8) for v, n in zip(values, sizes)])
+    twice = np.concatenate([rec.bits(v, n, n * 16) for v, n in zip(values, sizes)])
     order = np.lexsort((runs, anchors))
     new_anchor, new = np.ones(len(order), bool), np.ones(len(order), bool)
     new_anchor[1:] = np.diff(anchors[order]) != 0
@@ -185,7 +185,7 @@ def remove_repeated_bytes(docs: DataFrame, text: str = "text", length: int = 200
         full = np.flatnonzero(np.diff(at))
         return pa.table({
             "block": pa.array(np.full(len(full), key[0].as_py(), np.int32)), "slice": pa.array(full.astype(np.int32)),
-            "posted": pa.array([anchors[at[i]:at[i + 1]].tobytes() + names[at[i]:at[i + 1]].tobytes()
+            "posted": pa.array([rec.planes(anchors[at[i]:at[i + 1]]) + names[at[i]:at[i + 1]].tobytes()
                                 + np.packbits(twice[at[i]:at[i + 1]]).tobytes() for i in full], pa.binary())})
 
     def ask(key: tuple[pa.Scalar, ...], table: pa.Table, judged: pa.Table) -> pa.Table:

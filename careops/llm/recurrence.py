@@ -65,6 +65,23 @@ def slices(keys: np.ndarray, count: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
 
 
+def planes(keys: np.ndarray) -> bytes:
+    """Ordered keys as the bytes of their differences, highest bytes of all first: those are mostly zero, and shuffles compress them away."""
+    steps = np.diff(keys, prepend=np.uint64(0)).astype(">u8")
+    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def ordered(posted: bytes, n: int) -> np.ndarray:
+    """The n keys that ``planes`` put at the start of ``posted``."""
+    steps = np.frombuffer(posted, np.uint8, n * 8).reshape(8, n).T.copy().view(">u8").ravel()
+    return np.cumsum(steps, dtype=np.uint64)
+
+
+def bits(posted: bytes, n: int, offset: int) -> np.ndarray:
+    """n packed bits that start at a byte of ``posted``."""
+    return np.unpackbits(np.frombuffer(posted, np.uint8, offset=offset), count=n).astype(bool)
+
+
 def post(block: int, keys: np.ndarray, count: int) -> pa.Table:
     """Rows of POSTED: per slice the distinct keys, then bits for those that the block holds twice."""
     keys, twice = distinct(keys)
@@ -72,13 +89,13 @@ def post(block: int, keys: np.ndarray, count: int) -> pa.Table:
     full = np.flatnonzero(np.diff(at))
     return pa.table({
         "block": pa.array(np.full(len(full), block, np.int32)), "slice": pa.array(full.astype(np.int32)),
-        "posted": pa.array([keys[at[i]:at[i + 1]].tobytes() + np.packbits(twice[at[i]:at[i + 1]]).tobytes() for i in full], pa.binary())})
+        "posted": pa.array([planes(keys[at[i]:at[i + 1]]) + np.packbits(twice[at[i]:at[i + 1]]).tobytes() for i in full], pa.binary())})
 
 
-def opened(posted: bytes, width: int = 64) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and bits of one posted value; ``width`` is the bits of a key."""
-    n = (len(posted) * 8) // (width + 1)
-    return np.frombuffer(posted, np.uint64, n * width // 64), np.unpackbits(np.frombuffer(posted, np.uint8, offset=n * width // 8), count=n).astype(bool)
+def opened(posted: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and bits of one value that ``post`` made."""
+    n = len(posted) * 8 // 65
+    return ordered(posted, n), bits(posted, n, n * 8)
 
 
 def tally(posted: pa.Table) -> pa.Table:

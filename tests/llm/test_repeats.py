@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from careops.llm import byte_repeats, exact_copies, near_copies, passages
+from careops.llm import byte_repeats, exact_copies, near_copies, passages, recurrence
 
 SCHEMA = "doc_id long, text string"
 ODD = [(900, None), (901, ""), (902, " \n\t"), (903, "a"), (904, "b " * 300), (None, "x y z"), (None, "x y z")]
@@ -100,3 +101,10 @@ def test_empty_tables(spark):
     assert byte_repeats.remove_repeated_bytes(none).count() == 0
     assert exact_copies.mark_copies(none).count() == 0
     assert near_copies.near_copies(none).count() == 0
+
+
+def test_posted_keys_come_back():
+    keys = np.sort(np.array([0, 1, 1, 2**63, 2**64 - 1, 77, 77, 77], np.uint64))
+    opened = [recurrence.opened(v) for v in recurrence.post(0, keys, 3)["posted"].to_pylist()]
+    assert np.concatenate([k for k, _ in opened]).tolist() == [0, 1, 77, 2**63, 2**64 - 1]
+    assert np.concatenate([twice for _, twice in opened]).tolist() == [False, True, True, False, False]
