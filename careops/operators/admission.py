@@ -124,8 +124,8 @@ def _stored(stored: DataFrame) -> DataFrame:
                          F.col("ends_at").alias("s_end")).distinct()
 
 
-def _in_range(stored_closed: DataFrame, req: DataFrame):
-    """Stored intervals that can meet a request at all, and the requests' time range.
+def _in_range(stored_closed: DataFrame, req: DataFrame) -> DataFrame:
+    """Stored intervals that can meet a request at all.
 
     Only a stored visit ending after the earliest request time and starting
     before the latest one can overlap; the two bounds (one small row) become
@@ -135,17 +135,16 @@ def _in_range(stored_closed: DataFrame, req: DataFrame):
     b = req.agg(F.min(F.least("starts_at", "ends_at")).alias("lo"),
                 F.max(F.greatest("starts_at", "ends_at")).alias("hi")).first()
     if b is None or b["lo"] is None:
-        return stored_closed.where(F.lit(False)), None
+        return stored_closed.where(F.lit(False))
     lo, hi = ts_lit(b["lo"]), ts_lit(b["hi"])
     s_, e_ = F.col("s_start"), F.col("s_end")
-    return stored_closed.where(((s_ > lo) | (e_ > lo)) & ((s_ < hi) | (e_ < hi))), (lo, hi)
+    return stored_closed.where(((s_ > lo) | (e_ > lo)) & ((s_ < hi) | (e_ < hi)))
 
 
 def _hits_stored(req: DataFrame, stored_closed: DataFrame, width: int) -> DataFrame:
     r = _closed(req).select("seq", "doctor_id", "starts_at", "ends_at")
-    stored_closed, bounds = _in_range(stored_closed, r)
-    return overlap_join(r, stored_closed, "doctor_id", "starts_at", "ends_at", "s_start", "s_end",
-                        how="left_semi", width_minutes=width, right_clip=bounds).select("seq")
+    return overlap_join(r, _in_range(stored_closed, r), "doctor_id", "starts_at", "ends_at", "s_start", "s_end",
+                        how="left_semi", width_minutes=width).select("seq")
 
 
 def _hits_accepted(req: DataFrame, accepted: DataFrame, width: int) -> DataFrame:

@@ -12,11 +12,11 @@ from careops.sources.tables import Tables
 def _rx_per_variant(tables: Tables) -> DataFrame:
     """Distinct prescriptions counted per variant.
 
-    De-duplication is partitioned on rx_id, not on the variant: one variant
-    can hold a large share of all prescriptions, and the count per variant is
-    then combined map-side before its shuffle.
+    Rows of one rx_id are copies, so two columns tell them apart. One variant
+    can hold a large share of all prescriptions; the count per variant is
+    combined map-side before its shuffle.
     """
-    return (tables.distinct("prescription", "rx_id")
+    return (tables["prescription"].select("rx_id", "variant_id").distinct()
             .groupBy("variant_id").agg(F.count(F.lit(1)).alias("_n")))
 
 

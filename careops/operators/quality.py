@@ -160,7 +160,7 @@ def check_foreign_keys(tables: Tables, name: str | None = None,
 
 def orphan_appointment_patients(tables: Tables) -> DataFrame:
     """patient_id of each distinct appointment row whose patient is missing."""
-    return (tables.distinct("appointment", "appt_id")
+    return (tables["appointment"].select("appt_id", "patient_id").distinct()
             .where(F.col("patient_id").isNotNull())
             .join(tables["patient"].select("patient_id"), "patient_id", "left_anti")
             .select("patient_id"))
@@ -168,7 +168,7 @@ def orphan_appointment_patients(tables: Tables) -> DataFrame:
 
 def orphan_appointment_doctors(tables: Tables) -> DataFrame:
     """doctor_id of each distinct appointment row whose doctor is missing."""
-    return (tables.distinct("appointment", "appt_id")
+    return (tables["appointment"].select("appt_id", "doctor_id").distinct()
             .where(F.col("doctor_id").isNotNull())
             .join(tables["doctor"].select("doctor_id"), "doctor_id", "left_anti")
             .select("doctor_id"))

@@ -123,7 +123,7 @@ def avg_duration_per_doctor(tables: Tables) -> DataFrame:
     rounded half up (sum and count are exact integers).
     """
     appt = (tables["appointment"].where(F.col("ends_at").isNotNull())
-            .repartition("appt_id").distinct())
+            .select("appt_id", "doctor_id", "starts_at", "ends_at").distinct())
     per_doctor = (appt.groupBy("doctor_id").agg(
         F.sum(F.timestamp_diff("MINUTE", "starts_at", "ends_at")).alias("_min"),
         F.count(F.lit(1)).alias("_n")))
@@ -141,7 +141,7 @@ def doctors_with_long_visits(tables: Tables, minutes: int = 20) -> DataFrame:
 
 def lab_tests_by_status(tables: Tables) -> DataFrame:
     """Lab tests per status (case and accents ignored): count and first and last test date."""
-    t = tables.distinct("lab_test")
+    t = tables["lab_test"].select("test_id", "status", "test_date").distinct()
     return (t.groupBy(fold("status").alias("_k"))
             .agg(min_spelling("status").alias("status"),
                  F.count(F.lit(1)).cast("bigint").alias("tests_count"),
