@@ -13,11 +13,9 @@ reproduce that outcome for a whole batch without a row-by-row loop:
    Overlaps never cross islands. The running maximum is computed per
    (doctor, time bucket) with a carry-in from earlier buckets of the same
    doctor, so no window ever holds all of one doctor's requests.
-4. Each island is folded in ``seq`` order with the built-in ``aggregate``
-   higher-order function, keeping a request only if it misses every request
-   kept so far. The fold is quadratic in the island size; islands are the
-   connected groups of mutually overlapping requests, which stay small for
-   real calendars.
+4. Each island is read in ``seq`` order, keeping a request only if it misses
+   every request kept so far. Kept requests never overlap, so one binary
+   search decides, and only they are held in memory.
 5. Every other request gets its first error in the policy's order, checking
    overlaps against stored visits and against accepted requests with a
    smaller ``seq``.
@@ -25,6 +23,10 @@ reproduce that outcome for a whole batch without a row-by-row loop:
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,20 +101,32 @@ def islands(cands: DataFrame, width_minutes: int = BUCKET_MINUTES) -> DataFrame:
             .drop("_b", "_carry", "_prev", "_start", "_k", "_ck"))
 
 
-_FOLD = """
-aggregate(array_sort(items), filter(items, x -> false),
-  (acc, x) -> IF(exists(acc, k -> k.s < x.e AND k.e > x.s), acc, concat(acc, array(x))))
-"""
+def _keep_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The seq of the requests kept, from rows ordered by island and seq."""
+    island, kept = None, []
+    for batch in batches:
+        seqs = []
+        for doctor, first, seq, start, end in zip(*(c.to_pylist() for c in batch.columns)):
+            if (doctor, first) != island:
+                island, kept = (doctor, first), []
+            # of the kept requests that start before this one's end, the last one ends last
+            before = bisect_left(kept, (end,))
+            if before and kept[before - 1][1] > start:
+                continue
+            insort(kept, (start, end))
+            seqs.append(seq)
+        yield pa.record_batch([pa.array(seqs, pa.int64())], names=["seq"])
 
 
 def ordered_fold(cands: DataFrame, width_minutes: int = BUCKET_MINUTES) -> DataFrame:
     """The seq of every candidate kept when candidates are taken one by one in seq order,
     each kept only if it overlaps no candidate kept before it."""
-    g = (islands(cands, width_minutes)
-         .groupBy("doctor_id", "_island")
-         .agg(F.collect_list(F.struct("seq", F.col("starts_at").alias("s"),
-                                      F.col("ends_at").alias("e"))).alias("items")))
-    return g.select(F.explode(F.expr(_FOLD)).alias("k")).select(F.col("k.seq").alias("seq"))
+    return (islands(cands, width_minutes)
+            .repartition("doctor_id", "_island").sortWithinPartitions("doctor_id", "_island", "seq", "starts_at", "ends_at")
+            .select("doctor_id", F.col("_island.seq").alias("first"), F.col("seq").cast("bigint"),
+                    *[F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(c)).alias(c)
+                      for c in ("starts_at", "ends_at")])
+            .mapInArrow(_keep_in_order, "seq bigint"))
 
 
 def _closed(df: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Ordered admission equals taking the requests one at a time in seq order."""
 
+import datetime as dt
 import duckdb
 import pytest
 
@@ -134,7 +135,6 @@ def test_decade_long_stored_visit_still_blocks(spark):
 
 
 def test_large_islands_match_the_model(spark):
-    import datetime as dt
     base = dt.datetime(2026, 7, 1, 8, 0)
     reqs, parsed = [], []
     for i in range(200):
@@ -148,3 +148,14 @@ def test_large_islands_match_the_model(spark):
     got = _decide(spark, reqs)
     assert got == models.admit(parsed, [], {1, 2}, {1, 2})
     assert sum(v is None for v in got.values()) == 1 + 50
+
+
+def test_one_long_request_links_many(spark):
+    """A request over a whole year makes one island of all others; those that come before it win."""
+    day = dt.datetime(2027, 1, 1)
+    rows = [(i, 1, day + dt.timedelta(minutes=10 * (i * 7919 % 50_000)), day + dt.timedelta(minutes=10 * (i * 7919 % 50_000) + 10))
+            for i in range(50_000)]
+    rows.append((50_000, 1, day, day + dt.timedelta(days=365)))
+    cands = spark.createDataFrame(rows, "seq long, doctor_id long, starts_at timestamp_ntz, ends_at timestamp_ntz")
+    kept = admission.ordered_fold(cands)
+    assert kept.count() == 50_000 and kept.agg({"seq": "max"}).first()[0] == 49_999
