@@ -48,17 +48,20 @@ def test_grades_on_held_out_documents(spark):
 def test_search_equals_scoring_everything(spark):
     rnd = random.Random(7)
     rows = [(i, " ".join(f"w{int(rnd.paretovariate(0.6)) % 400}" for _ in range(rnd.randrange(1, 60)))) for i in range(300)]
-    rows += [(1000, None), (1001, "")]
+    rows += [(1000, None), (1001, ""), (1010, "only here"), (1020, rows[20][1]), (1021, rows[20][1])]
     texts = {i: (t or "").split() for i, t in rows}
     count, mean = len(texts), sum(map(len, texts.values())) / len(texts)
     df = {w: sum(w in t for t in map(set, texts.values())) for t in texts.values() for w in t}
     idf = lambda w: math.log(1 + (count - df[w] + 0.5) / (df[w] + 0.5))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {}
-    for r in text_search.search(docs, docs.where("doc_id % 10 = 0"), k=5, terms=1000, blocks=4).collect():
-        found.setdefault(r["query_id"], {})[r["rank"]] = r["score"]
+    for r in text_search.search(docs, docs.where("doc_id % 10 = 0"), blocks=4).collect():
+        found.setdefault(r["query_id"], {})[r["rank"]] = (r["id"], r["score"])
+    assert set(found) == {i for i, t in texts.items() if i % 10 == 0 and t}
     for q, ranks in found.items():
-        asked = {w for w in texts[q] if df[w] > 1}
-        scores = sorted((sum(idf(w) * t.count(w) * 2.2 / (t.count(w) + 1.2 * (0.25 + 0.75 * len(t) / mean)) for w in asked & set(t)) for t in texts.values()), reverse=True)
-        assert all(abs(ranks[i + 1] - s) < 1e-9 for i, s in enumerate(scores[:5]) if s > 0)
-    assert len(found) >= 25
+        scores = {i: sum(idf(w) * t.count(w) * 2.2 / (t.count(w) + 1.2 * (0.25 + 0.75 * len(t) / mean)) for w in set(texts[q]) & set(t)) for i, t in texts.items()}
+        best = sorted((s for s in scores.values() if s > 0), reverse=True)[:10]
+        assert sorted(ranks) == list(range(1, len(best) + 1))
+        assert all(abs(ranks[i + 1][1] - s) < 1e-9 and abs(scores[ranks[i + 1][0]] - s) < 1e-9 for i, s in enumerate(best))
+    assert [i for _, (i, _) in sorted(found[1020].items()) if i in (20, 1020, 1021)] == [20, 1020, 1021]
+    assert [i for i, _ in found[1010].values()] == [1010]
