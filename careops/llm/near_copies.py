@@ -7,14 +7,16 @@ inverted lists of its shingles.
 
 1. Shingles that occur in one document only have no use in a list (see
    ``recurrence``). Documents left with less than T shingles link with nothing.
-2. Equal sets are linked at once; one of them takes part in the search.
+2. Equal sets are linked at once; one of them takes part in the search and
+   counts for all its copies.
 3. Documents that share one of their rarest shingles (as many as leave T - 1
    others) may link; common passages and lines come last and join nothing. The groups that this makes
    are dealt over tasks; a large group is cut into parts, and each pair of
    parts is a task of its own.
-4. In a task, DivideSkip finds the partners of each document: its short lists
-   are merged, its T - 1 longest only probed, and only for documents not yet
-   connected with it. What leaves a task is a spanning forest, not all pairs.
+4. In a task, the partners of each document are found among those in its
+   short lists; its T - 1 longest can be left out. Every such pair is checked.
+   What leaves a task is not all pairs, but for each document the number of its
+   links and one document that it is connected with.
 """
 
 from __future__ import annotations
@@ -55,38 +57,24 @@ def shingle_sets(texts: pa.ChunkedArray, size: int) -> tuple[np.ndarray, np.ndar
     return np.concatenate(keys), np.cumsum(np.concatenate(counts))
 
 
-class _Forest:
-    """Which documents of a task are connected so far, and the links that did it."""
-
-    def __init__(self, count: int):
-        self.parent, self.links = np.arange(count), []
-
-    def root(self, i: int) -> int:
-        while self.parent[i] != i:
-            self.parent[i] = i = self.parent[self.parent[i]]
-        return int(i)
-
-    def roots(self, at: np.ndarray) -> np.ndarray:
-        up = self.parent[at]
-        while (up != (above := self.parent[up])).any():
-            up = above
-        return up
-
-    def link(self, i: int, j: int) -> None:
-        self.parent[self.root(i)] = self.root(j)
-        self.links.append((i, j))
-
-
 def _least(size: np.ndarray | int, percent: int) -> np.ndarray | int:
     """The fewest shingles that a set of this size shares with a similar one."""
     return -(-size * percent // 100)
 
 
-def search(sets: list[np.ndarray], sizes: np.ndarray, percent: int, side: np.ndarray | None = None) -> list[tuple[int, int]]:
-    """Links that connect all similar sets; with ``side``, only those between side 0 and side 1 are looked for.
+def _roots(parent: np.ndarray, at: np.ndarray) -> np.ndarray:
+    up = parent[at]
+    while (up != (above := parent[up])).any():
+        up = above
+    return up
+
+
+def search(sets: list[np.ndarray], sizes: np.ndarray, copies: np.ndarray, percent: int, side: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """For each set the copies of all similar sets, and the first set that links lead to.
 
     ``sets`` are ordered arrays of the shingles that recur, ``sizes`` the sizes
-    of the whole sets. Two sets link when 100 * shared >= percent * union.
+    of the whole sets. Two sets link when 100 * shared >= percent * union; with
+    ``side``, only links between side 0 and side 1 are looked for.
     """
     flat = np.concatenate([np.zeros(0, np.uint64), *sets])
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -94,7 +82,7 @@ def search(sets: list[np.ndarray], sizes: np.ndarray, percent: int, side: np.nda
     order = np.argsort(lists, kind="stable")
     posted, ends = owner[order], np.concatenate([[0], np.cumsum(np.bincount(lists, minlength=len(keys)))])
     bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
-    forest = _Forest(len(sets))
+    linked, parent = np.zeros(len(sets), np.int64), np.arange(len(sets))
     for i in range(len(sets)):
         own = lists[bounds[i]:bounds[i + 1]]
         least = int(_least(int(sizes[i]), percent))
@@ -108,29 +96,25 @@ def search(sets: list[np.ndarray], sizes: np.ndarray, percent: int, side: np.nda
         if side is not None:
             found = found[side[found] != side[i]]
         found = found[(100 * np.minimum(sizes[found], sizes[i]) >= percent * np.maximum(sizes[found], sizes[i]))]
-        while len(found):
-            roots = forest.roots(found)
-            apart = roots != forest.root(i)
-            found, roots = found[apart], roots[apart]
-            if not len(found):
-                break
-            _, lead = np.unique(roots, return_index=True)  # one of each group that is not connected yet
-            for j in found[lead].tolist():
-                shared = int(rec.among(sets[i], sets[j]).sum())
-                if 100 * shared >= percent * (int(sizes[i]) + int(sizes[j]) - shared):
-                    forest.link(i, j)
-            found = np.delete(found, lead)
-    return forest.links
+        shared = np.array([rec.among(sets[i], sets[j]).sum() for j in found.tolist()], np.int64)
+        found = found[100 * shared >= percent * (sizes[i] + sizes[found] - shared)]
+        if len(found):
+            linked[i] += copies[found].sum()
+            linked[found] += copies[i]
+            roots = _roots(parent, found)
+            parent[roots] = parent[found] = parent[i] = roots.min()
+    return linked, _roots(parent, np.arange(len(sets)))
 
 
 def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80,
                 blocks: int | None = None, part: int = PART) -> DataFrame:
-    """(id, n_shingles, component_id): documents connected by links of at least ``percent`` % Jaccard similarity.
+    """(id, n_shingles, component_id, n_links): documents connected by links of at least ``percent`` % Jaccard similarity.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case; a
     text with fewer words than ``shingle`` has them all as its one shingle.
     ``component_id`` is the least id that links lead to, the document's own
-    included (null ids are above all others). Null texts and texts without
+    included (null ids are above all others); ``n_links`` is the number of other
+    rows that the document itself is similar to. Null texts and texts without
     words link with nothing. Each row has its result, repeated rows and ids
     too; other columns are left out.
     """
@@ -158,18 +142,24 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle
         sets_of, rec.with_row(placed, "n long, shingles binary, digest binary"))
     measured = materialize(measured.select(F.monotonically_increasing_id().alias("node"), F.col("row.c0").alias("id"), "n", "shingles", "digest"))
     may = measured.where("shingles is not null").select("node", "n", "shingles", "digest")
-    first = materialize(may.groupBy("digest").agg(F.min("node").alias("lead")))
-    equal = may.join(first, "digest").select("node", "lead", "n", "shingles")
-    links = equal.where("node <> lead").select(F.col("node").alias("a"), F.col("lead").alias("b"))
-    links = links.unionByName(_searched(equal.where("node = lead").select("node", "n", "shingles"), percent, part))
-    joined = materialize(measured.select("node", "id", "n").join(components(links), "node", "left").select(
-        "id", "n", F.coalesce("component", "node").alias("component")))
+    first = materialize(may.groupBy("digest").agg(F.min("node").alias("lead"), F.count("*").alias("copies")))
+    equal = may.join(first, "digest").select("node", "lead", "copies", "n", "shingles")
+    searched = materialize(_searched(equal.where("node = lead").select("node", "copies", "n", "shingles"), percent, part))
+    links = equal.where("node <> lead").select(F.col("node").alias("a"), F.col("lead").alias("b")).unionByName(searched.select("a", "b"))
+    others = searched.groupBy(F.col("a").alias("lead")).agg(F.sum("linked").alias("linked"))
+    counted = may.select("node", "digest").join(first.join(others, "lead", "left"), "digest").select(
+        "node", (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"))
+    joined = materialize(measured.select("node", "id", "n").join(components(links), "node", "left").join(counted, "node", "left").select(
+        "id", "n", F.coalesce("component", "node").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
     least = materialize(joined.groupBy("component").agg(F.min("id").alias("component_id")))
-    return joined.join(least, "component").select("id", F.col("n").alias("n_shingles"), "component_id")
+    return joined.join(least, "component").select("id", F.col("n").alias("n_shingles"), "component_id", "n_links")
 
 
 def _searched(sets: DataFrame, percent: int, part: int) -> DataFrame:
-    """Links (a, b) that connect the similar ones of (node, n, shingles)."""
+    """(a, b, linked) for (node, copies, n, shingles): links that connect the similar ones, and the copies of all sets similar to a.
+
+    The rows of one ``a`` add up: each pair of sets is counted in one task only.
+    """
     def first_keys(batches):
         for batch in batches:
             node, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -188,18 +178,18 @@ def _searched(sets: DataFrame, percent: int, part: int) -> DataFrame:
     own = F.pmod(F.xxhash64("node"), parts)
     dealt = (sets.join(groups.join(materialize(sizes), "component"), "node").withColumn("parts", parts).withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-             .select("node", "n", "shingles", F.when(F.col("parts") > 1, F.col("component")).otherwise(-1 - F.pmod(F.xxhash64("component"), F.lit(509))).alias("task"),
+             .select("node", "copies", "n", "shingles", F.when(F.col("parts") > 1, F.col("component")).otherwise(-1 - F.pmod(F.xxhash64("component"), F.lit(509))).alias("task"),
                      F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own"))
 
     def find(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         table = table.sort_by("node")
         sets = [np.sort(np.frombuffer(x, np.uint64)) for x in table["shingles"].to_pylist()]
         side = np.asarray(table["own"]) if key[1].as_py() != key[2].as_py() else None
-        found = np.array(search(sets, np.asarray(table["n"]), percent, side), np.int64).reshape(-1, 2)
-        node = np.asarray(table["node"])
-        return pa.table({"a": node[found[:, 0]], "b": node[found[:, 1]]})
+        linked, root = search(sets, np.asarray(table["n"]), np.asarray(table["copies"]), percent, side)
+        node, some = np.asarray(table["node"]), np.flatnonzero(linked)
+        return pa.table({"a": node[some], "b": node[root[some]], "linked": linked[some]})
 
-    return dealt.groupBy("task", "low", "high").applyInArrow(find, "a long, b long")
+    return dealt.groupBy("task", "low", "high").applyInArrow(find, "a long, b long, linked long")
 
 
 def drop_near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:

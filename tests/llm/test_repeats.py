@@ -82,6 +82,7 @@ def test_long_texts_are_named_from_many_blocks(spark):
 @pytest.mark.parametrize("shingle, percent, part", [(4, 85, 2000), (2, 70, 10)])
 def test_near_copies(spark, shingle, percent, part):
     rows = [r for r in made_up(3, "abcdefgh", 90, 40) if r[0] is not None]
+    rows += [(1000 + i, t) for i, t in rows[:12]]
     sets = {}
     for i, t in rows:
         w = re.findall("[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
@@ -93,6 +94,8 @@ def test_near_copies(spark, shingle, percent, part):
             label[i] = label[j] = min(label[i], label[j])
     got = near_copies.near_copies(spark.createDataFrame(rows, SCHEMA), shingle=shingle, percent=percent, blocks=3, part=part).collect()
     assert {r["id"]: (r["n_shingles"], r["component_id"]) for r in got} == {i: (len(sets[i]), label[i]) for i in sets}
+    assert {r["id"]: r["n_links"] for r in got} == {i: sum(i in pair for pair in links) for i in sets}
+    assert max(sum(i in pair for pair in links) for i in sets) > 2
 
 
 def test_empty_tables(spark):
