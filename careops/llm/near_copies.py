@@ -13,8 +13,10 @@ inverted lists of its shingles.
    others) may link; common passages and lines come last and join nothing. The groups that this makes
    are dealt over tasks; a large group is cut into parts, and each pair of
    parts is a task of its own.
-4. In a task, the partners of each document are found among those in its
-   short lists; its T - 1 longest can be left out. Every such pair is checked.
+4. In a task, DivideSkip finds the partners of each document: its short lists
+   are merged and the occurrences counted; in its T - 1 longest, only the
+   documents found so are looked up, by binary search. Where these are so many
+   that reading the long lists is cheaper, they are read. Every pair is checked.
    What leaves a task is not all pairs, but for each document the number of its
    links and one document that it is connected with.
 """
@@ -34,6 +36,7 @@ from careops.llm.components import components
 from careops.session import materialize
 
 PART = 2000  # documents in one part of a large group
+LOOKUP = 16  # a binary search takes as long as reading about so many places of a list
 
 
 def shingle_sets(texts: pa.ChunkedArray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,24 +83,37 @@ def search(sets: list[np.ndarray], sizes: np.ndarray, copies: np.ndarray, percen
     owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     keys, lists = np.unique(flat, return_inverse=True)
     order = np.argsort(lists, kind="stable")
-    posted, ends = owner[order], np.concatenate([[0], np.cumsum(np.bincount(lists, minlength=len(keys)))])
+    posted, begin = owner[order], np.concatenate([[0], np.cumsum(np.bincount(lists, minlength=len(keys)))])
+    places = lists[order] * len(sets) + posted  # in order: by list, then by set
     bounds = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
+    earlier = np.zeros(len(keys), np.int64)  # how many sets before this one are in each list
     linked, parent = np.zeros(len(sets), np.int64), np.arange(len(sets))
     for i in range(len(sets)):
         own = lists[bounds[i]:bounds[i + 1]]
-        least = int(_least(int(sizes[i]), percent))
-        if len(own) < least:
+        length = earlier[own]
+        earlier[own] += 1
+        short = len(own) - int(_least(int(sizes[i]), percent)) + 1  # the others are the T - 1 longest: a partner is in a short one too
+        if short < 1:
             continue
-        length = ends[own + 1] - ends[own]
-        own = own[np.argsort(length, kind="stable")]
-        short = own[:len(own) - least + 1]  # the others are the T - 1 longest: a partner is in a short one too
-        found = np.unique(posted[ta.ragged(ends[short], ends[short + 1] - ends[short])])
-        found = found[found < i]
+        by_length = np.argsort(length, kind="stable")
+        own, length = own[by_length], length[by_length]
+        shared = np.bincount(posted[ta.ragged(begin[own[:short]], length[:short])], minlength=i)
+        found = np.flatnonzero(shared)
         if side is not None:
             found = found[side[found] != side[i]]
-        found = found[(100 * np.minimum(sizes[found], sizes[i]) >= percent * np.maximum(sizes[found], sizes[i]))]
-        shared = np.array([rec.among(sets[i], sets[j]).sum() for j in found.tolist()], np.int64)
-        found = found[100 * shared >= percent * (sizes[i] + sizes[found] - shared)]
+        needed = -(-percent * (sizes[i] + sizes[found]) // (100 + percent))
+        may = (shared[found] + len(own) - short >= needed) & (np.minimum(sizes[found], len(own)) >= needed)
+        found, needed = found[may], needed[may]
+        if not len(found):
+            continue
+        own, length = own[short:], length[short:]
+        if len(found) * len(own) * LOOKUP < length.sum():
+            sought = own[:, None] * len(sets) + found
+            at = np.minimum(np.searchsorted(places, sought), len(places) - 1)
+            more = (places[at] == sought).sum(axis=0)
+        else:
+            more = np.bincount(posted[ta.ragged(begin[own], length)], minlength=i)[found]
+        found = found[shared[found] + more >= needed]
         if len(found):
             linked[i] += copies[found].sum()
             linked[found] += copies[i]

@@ -98,6 +98,21 @@ def test_near_copies(spark, shingle, percent, part):
     assert max(sum(i in pair for pair in links) for i in sets) > 2
 
 
+@pytest.mark.parametrize("lookup", [0, 16, 10**9])
+def test_partners_by_lookup_and_by_reading(monkeypatch, lookup):
+    monkeypatch.setattr(near_copies, "LOOKUP", lookup)
+    rnd = random.Random(5)
+    base = range(40)
+    sets = [set(rnd.sample(base, rnd.randrange(30, 41))) | {100 + rnd.randrange(30) for _ in range(rnd.randrange(4))} for _ in range(80)]
+    sets += [set(rnd.sample(range(200), 12)) for _ in range(40)]
+    sizes, copies = np.array([len(s) for s in sets]), np.arange(1, len(sets) + 1)
+    similar = lambda a, b: 100 * len(a & b) >= 75 * len(a | b)
+    for side in (None, np.arange(len(sets)) % 2):
+        linked, _ = near_copies.search([np.array(sorted(s), np.uint64) for s in sets], sizes, copies, 75, side)
+        assert linked.tolist() == [sum(int(copies[j]) for j, b in enumerate(sets) if i != j and similar(a, b) and (side is None or side[i] != side[j]))
+                                   for i, a in enumerate(sets)]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert passages.remove_repeated_passages(none).count() == 0
