@@ -6,6 +6,8 @@ so its memory is bounded by what Spark hands to a task.
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,6 +19,9 @@ SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+#: Longest words, in bytes, that are hashed together; see ``word_hashes``.
+SHORT = 16
+
 _rng = np.random.default_rng(20240607)
 _BYTE = _rng.integers(1, 2**64, 256, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -104,9 +109,17 @@ def _rolled(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int)
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every word."""
+    """A 64-bit hash of every word.
+
+    Sums of powers modulo 2**64 are equal for some long words of a regular
+    build, whatever the base, so words of over ``SHORT`` bytes, which are rare,
+    are hashed one by one.
+    """
     found = _rolled(_BYTE[data], starts, ends, 0xA0761D6478BD642F)
-    return mix(found + (ends - starts).astype(np.uint64) * _STEP)
+    found = mix(found + (ends - starts).astype(np.uint64) * _STEP)
+    for i in np.flatnonzero(ends - starts > SHORT).tolist():
+        found[i] = int.from_bytes(blake2b(data[starts[i]:ends[i]], digest_size=8).digest(), "little")
+    return found
 
 
 def window_hashes(hashes: np.ndarray, starts: np.ndarray, length: np.ndarray | int) -> np.ndarray:
