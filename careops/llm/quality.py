@@ -66,11 +66,13 @@ class GradeModel:
     thresholds: np.ndarray
 
     def tails(self, texts: pa.Array) -> np.ndarray:
-        """P(grade >= k) of every text, a column for each k from 1."""
-        row, feature = features(texts)
-        known = self.weights[feature] != 0
-        pairs = np.unique(row[known] << BITS | feature[known])
-        scores = np.bincount(pairs >> BITS, weights=self.weights[pairs & (1 << BITS) - 1], minlength=len(texts))
+        """P(grade >= k) of every text, a column for each k from 1. Features are held for about 1 MB of text at a time."""
+        scores = np.zeros(len(texts))
+        for i, j in ta.runs_of_rows(ta.flat(texts)[1], 1 << 20):
+            row, feature = features(texts[i:j])
+            known = self.weights[feature] != 0
+            pairs = np.unique(row[known] << BITS | feature[known])
+            scores[i:j] = np.bincount(pairs >> BITS, weights=self.weights[pairs & (1 << BITS) - 1], minlength=j - i)
         return _sigmoid(scores[:, None] - self.thresholds)
 
 
@@ -138,12 +140,8 @@ def learn_grades(docs: DataFrame, ratings: DataFrame, top: int, id: str = "doc_i
     return fit([np.frombuffer(x, np.int32).astype(np.int64) for x in rows["features"].to_pylist()], np.asarray(rows["grade"], np.int64), top)
 
 
-def grade_documents(docs: DataFrame, model: GradeModel, text: str = "text") -> DataFrame:
-    """The columns of ``docs`` with ``expected_grade`` and ``top_probability``, the chance of the highest grade.
-
-    Input columns of these names are replaced. A null text is graded as an
-    empty one.
-    """
+def _graded(docs: DataFrame, model: GradeModel, text: str) -> DataFrame:
+    """(row, graded): all columns of ``docs`` as a struct, so that each text is carried once, and its grades."""
     @F.pandas_udf("expected_grade double, top_probability double")
     def grade(texts):
         import pandas as pd
@@ -151,15 +149,22 @@ def grade_documents(docs: DataFrame, model: GradeModel, text: str = "text") -> D
         tails = model.tails(pa.Array.from_pandas(texts, type=pa.string()))
         return pd.DataFrame({"expected_grade": tails.sum(1), "top_probability": tails[:, -1]})
 
-    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("expected_grade", "top_probability")]
-    graded = docs.select(F.struct(*kept).alias("row"), grade(F.col(f"`{text}`").cast("string")).alias("graded"))
-    return graded.select("row.*", "graded.*")
+    return docs.select(F.struct("*").alias("row")).select("row", grade(F.col("row").getField(text).cast("string")).alias("graded"))
+
+
+def grade_documents(docs: DataFrame, model: GradeModel, text: str = "text") -> DataFrame:
+    """The columns of ``docs`` with ``expected_grade`` and ``top_probability``, the chance of the highest grade.
+
+    Input columns of these names are replaced. A null text is graded as an
+    empty one.
+    """
+    kept = [F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() not in ("expected_grade", "top_probability")]
+    return _graded(docs, model, text).select(*kept, "graded.*")
 
 
 def select_good(docs: DataFrame, model: GradeModel, text: str = "text", least: float = KEEP) -> DataFrame:
     """The rows of ``docs`` whose chance of the highest grade is ``least`` at least, with their own columns."""
-    whole = docs.select(F.struct("*").alias("row"), F.col(f"`{text}`").alias("text"))
-    return grade_documents(whole, model).where(F.col("top_probability") >= least).select("row.*")
+    return _graded(docs, model, text).where(F.col("graded.top_probability") >= least).select("row.*")
 
 
 def ratings(labels: DataFrame) -> DataFrame:
