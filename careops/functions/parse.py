@@ -29,12 +29,32 @@ def whole_number(c: Column | str) -> Column:
 def decimal_amount(c: Column | str) -> Column:
     """The trimmed field as a decimal (plain or exponent notation), half-up to 2 places.
 
-    NULL when blank, not a number, or beyond ``decimal(10,2)``.
+    NULL when blank, not a number, or beyond ``decimal(10,2)``. Exponents
+    under -999 count as -999, as the cast would write out all their zeros.
     """
-    d = F.trim(_c(c)).try_cast("decimal(38,18)")
+    t = F.regexp_replace(F.trim(_c(c)), r"[eE]-0*[1-9][0-9]{3,}\z", "e-999")
+    d = t.try_cast("decimal(38,18)")
     return F.round(d, 2).try_cast("decimal(10,2)")
 
 
+def fits_amount(c: Column | str) -> Column:
+    """Whether the trimmed field is a number (plain or exponent notation) that fits ``decimal(10,2)`` when rounded half up.
+
+    Decided on the digits as text, so that no exponent, however large, is ever
+    worked out.
+    """
+    t = F.trim(_c(c))
+    number = t.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z")
+    whole, part = F.regexp_extract(t, "^[+-]?([0-9]*)", 1), F.regexp_extract(t, "[.]([0-9]*)", 1)
+    digits = F.regexp_replace(F.concat(whole, part), "^0+", "")
+    exponent = F.regexp_extract(t, "[eE]([+-]?[0-9]+)", 1)
+    beyond = F.when(exponent.startswith("-"), -(1 << 40)).otherwise(1 << 40)  # no text has so many digits
+    exponent = F.when(exponent == "", 0).otherwise(F.coalesce(exponent.try_cast("int"), beyond))
+    before_point = F.char_length(whole) - (F.char_length(whole) + F.char_length(part) - F.char_length(digits)) + exponent
+    largest = F.rpad(F.substring(digits, 1, 11), 11, "0") < "99999999995"  # 99,999,999.995 would round to nine digits
+    return number & ((digits == "") | (before_point < 8) | ((before_point == 8) & largest))
+
+
 def form_time(c: Column | str) -> Column:
     """The trimmed field as ``yyyy-MM-ddTHH:mm`` or ``yyyy-MM-dd HH:mm[:ss]``, else NULL.
 

@@ -248,9 +248,8 @@ WHERE billing_date IS NOT NULL
 GROUP BY 1 ORDER BY 1 DESC LIMIT 12
 """
 
-# Plans named by patients when the folder holds no insurance_plan table.
 PATIENTS_PER_PLAN_SQL = """
-SELECT plan_id, CAST(NULL AS VARCHAR) AS provider_name,
-       CAST(count(DISTINCT patient_id) AS BIGINT) AS patients_count
-FROM patient WHERE plan_id IS NOT NULL GROUP BY plan_id ORDER BY plan_id
+SELECT plan_id, provider_name, CAST(count(DISTINCT patient_id) AS BIGINT) AS patients_count
+FROM (SELECT DISTINCT plan_id, provider_name FROM insurance_plan) LEFT JOIN patient USING (plan_id)
+GROUP BY plan_id, provider_name ORDER BY plan_id
 """

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from careops.functions.parse import fits_amount, form_time, whole_number
 from careops.functions.text import fold, folded_in
 from careops.operators.common import DEFAULT_NOW, today_lit, ts_lit
 from careops.schema import CHECK_RULES, SPECS, CheckRule, spec
@@ -90,6 +91,30 @@ def rule_test(rule: CheckRule) -> Column:
     raise ValueError(rule.kind)
 
 
+#: Request fields that are not text, by declared type, and what a value must be to fit.
+TYPED_FIELDS = {
+    "bigint": (("patient_id", "doctor_id", "appt_id", "bill_id"), lambda c: whole_number(c).isNotNull()),
+    "int": (("quantity",), lambda c: whole_number(c).try_cast("int").isNotNull()),
+    "decimal(10,2)": (("amount",), fits_amount),
+    "timestamp": (("starts_at", "ends_at"), lambda c: form_time(c).isNotNull()),
+}
+
+
+def misfit_values(tables: Tables, log: DataFrame | None = None) -> DataFrame:
+    """Submitted text that does not fit the type of its column: seq, field, declared_type, value as sent.
+
+    A load would stop at the first of these. A field that was not sent fits,
+    an empty or blank one does not. The log is read once, and each request
+    gives a row for each misfit.
+    """
+    log = log if log is not None else tables.raw("form_request")
+    found = [F.when(F.col(name).isNotNull() & ~F.coalesce(fits(F.col(name)), F.lit(False)),
+                    F.struct(F.lit(name).alias("field"), F.lit(kind).alias("declared_type"), F.col(name).alias("value")))
+             for kind, (names, fits) in TYPED_FIELDS.items() for name in names]
+    return (log.select(F.col("seq").cast("bigint").alias("seq"), F.explode(F.array_compact(F.array(*found))).alias("misfit"))
+            .select("seq", "misfit.*"))
+
+
 def check_rules(tables: Tables, future_dob: bool = False, now: str = DEFAULT_NOW,
                 names: list[str] | None = None) -> DataFrame:
     """Rows breaking a CHECK rule, one row per distinct (table, key, rule).

@@ -3,11 +3,11 @@
 import pytest
 
 from careops.operators import (billing, changes, dashboard, directory, ids, intervals, medications,
-                               quality, rooms, visits)
+                               people, quality, rooms, visits)
 from careops.plans import jobs
 from tests.helpers import duck, same_as_sql
 
-MODULES = [billing, visits, directory, medications, intervals, quality, dashboard, ids, changes, rooms]
+MODULES = [billing, visits, directory, medications, intervals, quality, dashboard, ids, changes, rooms, people]
 CASES = sorted(
     (name[:-4].lower(), getattr(m, name))
     for m in MODULES for name in dir(m)
