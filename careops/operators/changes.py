@@ -162,9 +162,8 @@ def prepare_bills(tables: Tables, now: str = DEFAULT_NOW, requests: DataFrame |
                       F.when(F.col("amount") < 0, NEGATIVE_AMOUNT).alias("error"))
 
 
-def _bills(tables: Tables, req: DataFrame, now: str, procedure: bool) -> Result:
-    appts = tables["appointment"].select("appt_id")
-    req = _known(req, appts, "appt_id", "_appt")
+def decided_bills(req: DataFrame, now: str, procedure: bool) -> DataFrame:
+    """Bill requests completed and judged; ``_appt`` says whether the visit exists."""
     if procedure:
         req = req.withColumn("payment_status", F.lit("unpaid"))
     else:
@@ -177,7 +176,11 @@ def _bills(tables: Tables, req: DataFrame, now: str, procedure: bool) -> Result:
              (~F.col("_appt"), "Unknown appointment")]
     if procedure:
         rules.insert(0, (~F.col("_appt"), "Appointment does not exist"))
-    req = req.withColumn("billing_date", today_lit(now)).withColumn("error", _first_error(*rules))
+    return req.withColumn("billing_date", today_lit(now)).withColumn("error", _first_error(*rules))
+
+
+def _bills(tables: Tables, req: DataFrame, now: str, procedure: bool) -> Result:
+    req = decided_bills(_known(req, tables["appointment"].select("appt_id"), "appt_id", "_appt"), now, procedure)
     out = _numbered(req, tables, "billing", "bill_id").select(
         "seq", "bill_id", "appt_id", "amount", "payment_status", "payment_method", "billing_date",
         "error")
@@ -198,92 +201,61 @@ def bill_appointments(tables: Tables, now: str = DEFAULT_NOW, log: DataFrame | N
     return _bills(tables, req, now, True)
 
 
-def _bill_edits(tables: Tables, kinds: tuple[str, ...], log: DataFrame | None = None) -> DataFrame:
+def asked_bill_edits(log: DataFrame, kinds: tuple[str, ...] = ("edit", "paid")) -> DataFrame:
     """Requests that set bill values: seq, bill_id, set_amount, amount, payment_status,
-    payment_method, outcome, kind."""
-    log = _log(tables, log)
-    ids = tables["billing"].select("bill_id")
+    payment_method, and the first rule broken as ``refused``."""
     parts = []
     if "edit" in kinds:
-        e = _known(bill_edit_requests(log), ids, "bill_id", "_bill")
-        e = e.withColumn("outcome", _first_error(
-            (F.col("amount").isNull(), "Invalid amount"),
-            (F.col("amount") < 0, "chk_billing_amount"),
-            (_not_in("payment_status", PAYMENT_STATUSES), "chk_billing_status"),
-            (_not_in("payment_method", PAYMENT_METHODS), "chk_billing_method"),
-            (~F.col("_bill"), "no such bill")))
-        parts.append(e.select("seq", "bill_id", F.lit(True).alias("set_amount"), "amount",
-                              "payment_status", "payment_method", "outcome",
-                              F.lit("edit").alias("kind")))
+        parts.append(bill_edit_requests(log).select(
+            "seq", "bill_id", F.lit(True).alias("set_amount"), "amount", "payment_status", "payment_method",
+            _first_error((F.col("amount").isNull(), "Invalid amount"),
+                         (F.col("amount") < 0, "chk_billing_amount"),
+                         (_not_in("payment_status", PAYMENT_STATUSES), "chk_billing_status"),
+                         (_not_in("payment_method", PAYMENT_METHODS), "chk_billing_method")).alias("refused")))
     if "paid" in kinds:
-        p = _known(mark_paid_requests(log), ids, "bill_id", "_bill")
-        p = p.withColumn("outcome", _first_error(
-            (_not_in("payment_method", PAYMENT_METHODS), "chk_billing_method"),
-            (~F.col("_bill"), "no such bill")))
-        parts.append(p.select("seq", "bill_id", F.lit(False).alias("set_amount"),
-                              F.lit(None).cast("decimal(10,2)").alias("amount"),
-                              F.lit("paid").alias("payment_status"), "payment_method", "outcome",
-                              F.lit("paid").alias("kind")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("outcome", F.coalesce("outcome", F.lit("updated")))
+        parts.append(mark_paid_requests(log).select(
+            "seq", "bill_id", F.lit(False).alias("set_amount"), F.lit(None).cast("decimal(10,2)").alias("amount"),
+            F.lit("paid").alias("payment_status"), "payment_method",
+            _first_error((_not_in("payment_method", PAYMENT_METHODS), "chk_billing_method")).alias("refused")))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
-def _apply_bill_edits(tables: Tables, edits: DataFrame) -> tuple["Delta", DataFrame]:
-    """The billing delta and the UPDATE change feed for the 'updated' edits.
+def _bill_edits(tables: Tables, kinds: tuple[str, ...], log: DataFrame | None = None) -> DataFrame:
+    """``asked_bill_edits`` with their ``outcome``."""
+    asked = asked_bill_edits(_log(tables, log), kinds)
+    known = tables["billing"].select("bill_id").join(asked.select("bill_id").distinct(), "bill_id", "left_semi")
+    return _known(asked, known, "bill_id", "_bill").withColumn(
+        "outcome", F.coalesce("refused", F.when(~F.col("_bill"), "no such bill"), F.lit("updated")))
+
 
-    Per bill the updates are ordered by seq; the values after an update are
-    those it sets, with the amount carried from the last earlier amount-setting
-    update (or the stored row). The before-image of an update is the row after
-    the previous update.
+def bill_history(edits: DataFrame, row: str, columns: list[str]) -> DataFrame:
+    """The values of bills before and after each edit, one row per edit: seq, ``row``, before and after.
+
+    ``edits`` has the edits joined with the rows they change: ``seq``, ``row``
+    (which tells the changed rows apart), ``new`` (the edit's values) and the
+    bill's ``columns``. An edit that sets no amount keeps the last one.
     """
-    upd = edits.where(F.col("outcome") == "updated")
-    per_bill = Window.partitionBy("bill_id").orderBy("seq")
-    upd = (upd.withColumn("_last_amount_seq", F.max(F.when(F.col("set_amount"), F.col("seq")))
-                          .over(per_bill.rowsBetween(Window.unboundedPreceding, 0)))
-           .withColumn("_amount_seq_before", F.lag("_last_amount_seq").over(per_bill))
-           .withColumn("_prev_seq", F.lag("seq").over(per_bill)))
-    amounts = upd.where(F.col("set_amount")).select(
-        "bill_id", F.col("seq").alias("_aseq"), F.col("amount").alias("_set_amount"))
-    prev = upd.select("bill_id", F.col("seq").alias("_prev_seq"),
-                      F.col("payment_status").alias("_prev_status"),
-                      F.col("payment_method").alias("_prev_method"))
-    upd = (upd.join(amounts.withColumnRenamed("_aseq", "_last_amount_seq")
-                    .withColumnRenamed("_set_amount", "_amount_after"),
-                    ["bill_id", "_last_amount_seq"], "left")
-           .join(amounts.withColumnRenamed("_aseq", "_amount_seq_before")
-                 .withColumnRenamed("_set_amount", "_amount_before"),
-                 ["bill_id", "_amount_seq_before"], "left")
-           .join(prev, ["bill_id", "_prev_seq"], "left"))
-    stored = tables.distinct("billing", "bill_id")
-    s = stored.select("bill_id", F.col("appt_id").alias("_s_appt"), F.col("amount").alias("_s_amount"),
-                      F.col("payment_status").alias("_s_status"),
-                      F.col("payment_method").alias("_s_method"),
-                      F.col("billing_date").alias("_s_date"))
-    j = upd.join(s, "bill_id")
-    first = F.col("_prev_seq").isNull()
-    before = F.struct(
-        F.col("bill_id"), F.col("_s_appt").alias("appt_id"),
-        F.coalesce(F.col("_amount_before"), F.col("_s_amount")).alias("amount"),
-        F.when(first, F.col("_s_status")).otherwise(F.col("_prev_status")).alias("payment_status"),
-        F.when(first, F.col("_s_method")).otherwise(F.col("_prev_method")).alias("payment_method"),
-        F.col("_s_date").alias("billing_date"))
-    after = F.struct(
-        F.col("bill_id"), F.col("_s_appt").alias("appt_id"),
-        F.coalesce(F.col("_amount_after"), F.col("_s_amount")).alias("amount"),
-        F.col("payment_status"), F.col("payment_method"), F.col("_s_date").alias("billing_date"))
-    changes = j.select("seq", F.lit("UPDATE").alias("action"), before.alias("before"),
-                       after.alias("after"))
-    last = (upd.groupBy("bill_id").agg(F.max_by(F.struct(
-        "_amount_after", "payment_status", "payment_method"), "seq").alias("_l")))
-    updated = stored.join(last, "bill_id").select(
-        "bill_id", "appt_id",
-        F.coalesce(F.col("_l._amount_after"), F.col("amount")).alias("amount"),
-        F.col("_l.payment_status").alias("payment_status"),
-        F.col("_l.payment_method").alias("payment_method"),
-        "billing_date")
-    return Delta("bill_id", last.select("bill_id"), updated), changes
+    before = Window.partitionBy(row).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy(row).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    first = F.lag("seq").over(Window.partitionBy(row).orderBy("seq")).isNull()
+    amount = F.when(F.col("new.set_amount"), F.col("new.amount"))
+    was = {c: F.when(first, F.col(c)).otherwise(F.lag(f"new.{c}").over(Window.partitionBy(row).orderBy("seq"))) for c in ("payment_status", "payment_method")}
+    was["amount"] = F.coalesce(F.last(amount, ignorenulls=True).over(before), "amount")
+    now = {c: F.col(f"new.{c}") for c in ("payment_status", "payment_method")}
+    now["amount"] = F.coalesce(F.last(amount, ignorenulls=True).over(upto), "amount")
+    image = lambda values: F.struct(*[values.get(c, F.col(c)).alias(c) for c in columns])
+    return edits.select("seq", row, image(was).alias("before"), image(now).alias("after"))
+
+
+def _apply_bill_edits(tables: Tables, edits: DataFrame) -> tuple["Delta", DataFrame]:
+    """The billing delta and the UPDATE change feed for the 'updated' edits, one row per edit and distinct stored row."""
+    cols = spec("billing").column_names
+    upd = edits.where(F.col("outcome") == "updated").select("seq", "bill_id", F.struct("set_amount", "amount", "payment_status", "payment_method").alias("new"))
+    ids = upd.select("bill_id").distinct()
+    stored = tables["billing"].join(ids, "bill_id", "left_semi").distinct().withColumn("_row", F.struct(*cols))
+    done = bill_history(stored.join(upd, "bill_id"), "_row", cols)
+    last = done.groupBy("_row").agg(F.max_by("after", "seq").alias("_after")).select("_after.*")
+    return Delta("bill_id", ids, last), done.select("seq", F.lit("UPDATE").alias("action"), "before", "after")
 
 
 def _bill_update_result(tables: Tables, kinds: tuple[str, ...], cols: list[str],
@@ -355,10 +327,21 @@ def add_medications(tables: Tables, log: DataFrame | None = None) -> Result:
 def prescribe(tables: Tables, now: str = DEFAULT_NOW, log: DataFrame | None = None) -> Result:
     """Prescriptions from the form against the medication's default variant."""
     req = prescription_requests(_log(tables, log))
-    req = (req.withColumn("instructions", F.coalesce("instructions", F.lit("")))
-           .withColumn("quantity", F.col("quantity").try_cast("int")))
     req = req.join(default_variants(tables).select("med_id", "variant_id"), "med_id", "left")
     req = _known(req, tables["appointment"].select("appt_id"), "appt_id", "_appt")
+    out = _numbered(decided_prescriptions(req), tables, "prescription", "rx_id").select(
+        "seq", "rx_id", "appt_id", "variant_id", "dosage", "route", "frequency", "instructions",
+        "quantity", "error")
+    new = out.where(F.col("error").isNull())
+    cols = spec("prescription").column_names
+    return _result(tables, out, _rejected(out), {"prescription": Delta(added=new)},
+                   {"prescription": audit.feed(new, "INSERT", "after", cols)}, now)
+
+
+def decided_prescriptions(req: DataFrame) -> DataFrame:
+    """Prescribing requests judged; they carry the default ``variant_id``, and ``_appt`` says whether the visit exists."""
+    req = (req.withColumn("instructions", F.coalesce("instructions", F.lit("")))
+           .withColumn("quantity", F.col("quantity").try_cast("int")))
     err = _first_error(
         (F.col("variant_id").isNull(), "Medication has no variant"),
         (F.col("quantity").isNull(), "Invalid quantity"),
@@ -367,13 +350,7 @@ def prescribe(tables: Tables, now: str = DEFAULT_NOW, log: DataFrame | None = No
         (~F.col("_appt"), "Unknown appointment"),
         _too_long("dosage", 100), _too_long("route", 50), _too_long("frequency", 100),
         _too_long("instructions", 255))
-    out = _numbered(req.withColumn("error", err), tables, "prescription", "rx_id").select(
-        "seq", "rx_id", "appt_id", "variant_id", "dosage", "route", "frequency", "instructions",
-        "quantity", "error")
-    new = out.where(F.col("error").isNull())
-    cols = spec("prescription").column_names
-    return _result(tables, out, _rejected(out), {"prescription": Delta(added=new)},
-                   {"prescription": audit.feed(new, "INSERT", "after", cols)}, now)
+    return req.withColumn("error", err)
 
 
 # --------------------------------------------------------------------------- rooms
