@@ -21,10 +21,12 @@ RANGE_WIDTH = 1 << 16
 
 
 def largest_key(tables: Tables, name: str) -> DataFrame:
-    """One row ``_m``: the table's largest key, or its floor when the table is empty."""
-    key = key_column(name)
-    return tables[name].agg(F.coalesce(F.max(key), F.lit(spec(name).id_floor)).cast("bigint")
-                            .alias("_m"))
+    """One row ``_m``: the table's largest key, or its floor when the table is empty.
+
+    A larger key that is known to have been given before counts as well.
+    """
+    largest = F.coalesce(F.max(key_column(name)), F.lit(spec(name).id_floor))
+    return tables[name].agg(F.greatest(largest, F.lit(tables.given.get(name))).cast("bigint").alias("_m"))
 
 
 def number_rows(rows: DataFrame, base: DataFrame, out: str = "new_id", seq: str = "seq",

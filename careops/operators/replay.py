@@ -16,8 +16,8 @@ request depends on earlier ones only, so what is settled stays so, and when a
 round changes nothing, every decision is right. The first guess, bookings in
 order without any deletion, is nearly always a round or two away.
 
-Rooms affect nothing else and are left out. A new row's id follows the largest
-one stored and those given before, also if rows were deleted in between.
+A new row's id follows the largest one stored and those given before, also if
+rows were deleted in between.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careops.operators import audit, changes
@@ -35,8 +35,8 @@ from careops.operators.ids import largest_key, number_rows
 from careops.operators.intervals import overlap_join
 from careops.operators.medications import default_variants
 from careops.operators.requests import (appointment_requests, bill_requests, delete_requests, patient_requests,
-                                        prescription_requests)
-from careops.schema import spec
+                                        prescription_requests, room_link_requests)
+from careops.schema import key_column, spec
 from careops.session import materialize
 from careops.sources.tables import Tables
 
@@ -45,10 +45,12 @@ STORED = -1
 
 @dataclass
 class Replay:
-    """``tables`` after all requests, and the audit rows that they add, numbered behind the stored log."""
+    """``tables`` after all requests, the audit rows that they add, numbered behind the stored log,
+    and ``given``: the largest id that a request got, per table (table_name, largest)."""
 
     tables: Tables
     audit_log: DataFrame
+    given: DataFrame
 
 
 def _alive(at: str = "seq", born: str = "born", gone: str = "gone"):
@@ -162,12 +164,35 @@ def _lives(name: str, tables: Tables, new: DataFrame, named: list[tuple[DataFram
     return materialize(_with_gone(rows, "_row", *[_first_after(rows, events, key, "_row") for events, key in ends])), stored.where(~touched).select(*cols)
 
 
+def _removed(added: DataFrame, ends: DataFrame, key: str) -> DataFrame:
+    """(key, gone) for each id, stored or ``added`` (key, born), that one of the ``ends`` removes while it exists."""
+    stored = ends.groupBy(key).agg(F.min("seq").alias("gone")).join(added, key, "left_anti")
+    return materialize(stored.unionByName(_first_after(added, ends, key, key).withColumnRenamed("at", "gone")))
+
+
+def _room_links(tables: Tables, visits: _Visits, asked: DataFrame, rooms: DataFrame, ends: list[tuple[DataFrame, str]]) -> DataFrame:
+    """Room assignments (appt_id, room_id, seq) that make a new link.
+
+    The visit and the room must exist and not be linked yet. A link lasts until
+    its visit or room is next deleted, so of the assignments between two such
+    deletions the first one counts, unless a stored link lasts till then.
+    """
+    asked = visits.alive(asked).where("_appt").drop("_appt").join(rooms, "room_id").where(_alive()).select("seq", "appt_id", "room_id")
+    since = [asked.join(events.select(F.col(key).alias("_key"), F.col("seq").alias("_at")), (F.col(key) == F.col("_key")) & (F.col("_at") < F.col("seq")))
+             .select("seq", "_at") for events, key in ends]
+    last = since[0].unionByName(since[1]).groupBy("seq").agg(F.max("_at").alias("since"))
+    stored = tables["appointment_room"].select("appt_id", "room_id").join(asked.select("appt_id", "room_id").distinct(), ["appt_id", "room_id"], "left_semi")
+    first = F.row_number().over(Window.partitionBy("appt_id", "room_id", "since").orderBy("seq"))
+    return (asked.join(last, "seq", "left").join(stored.distinct().withColumn("linked", F.lit(True)), ["appt_id", "room_id"], "left")
+            .where("since is not null or linked is null").withColumn("first", first).where("first = 1").select("seq", "appt_id", "room_id"))
+
+
 def replay(tables: Tables, log: DataFrame | None = None, now: str = DEFAULT_NOW) -> Replay:
-    """Applies all requests but those about rooms, each to the tables as earlier ones left them."""
+    """Applies all requests, each to the tables as earlier ones left them."""
     log = log if log is not None else tables.raw("form_request")
     visits = _Visits(tables, log)
     emptied = materialize(visits.emptied())
-    after, feeds = {}, {}
+    after, feeds, added_rows = {}, {}, {"patient": visits.new_patients, "appointment": visits.booked}
 
     cols = spec("appointment").column_names
     gone = tables["appointment"].join(visits.deleted, "appt_id")
@@ -182,9 +207,7 @@ def replay(tables: Tables, log: DataFrame | None = None, now: str = DEFAULT_NOW)
     drugs = changes.add_medications(tables, log)
     added = drugs.output.where("error is null").select("med_id", F.col("seq").alias("born"))
     ends = materialize(delete_requests(log, "/delete_medication/", "med_id").where("med_id is not null"))
-    first = ends.groupBy("med_id").agg(F.min("seq").alias("gone"))
-    removed = materialize(first.join(added, "med_id", "left_anti").unionByName(
-        _first_after(added, ends, "med_id", "med_id").withColumnRenamed("at", "gone")))
+    removed = _removed(added, ends, "med_id")
     for name in ("medication", "medication_variant"):
         after[name] = drugs.tables[name].join(removed, "med_id", "left_anti").select(*spec(name).column_names)
     after["medication_form"] = drugs.tables["medication_form"]
@@ -196,7 +219,7 @@ def replay(tables: Tables, log: DataFrame | None = None, now: str = DEFAULT_NOW)
     usual = usual.join(added, "med_id", "left").join(removed, "med_id", "left").withColumn("born", F.coalesce("born", F.lit(STORED)))
     asked = asked.join(usual, "med_id", "left").withColumn("variant_id", F.when(_alive(), F.col("variant_id"))).drop("born", "gone")
     new = changes.decided_prescriptions(visits.alive(asked)).where("error is null")
-    new = number_rows(new, largest_key(tables, "prescription"), "rx_id")
+    new = added_rows["prescription"] = number_rows(new, largest_key(tables, "prescription"), "rx_id")
     rows, others = _lives("prescription", tables, new, [(emptied, "appt_id"), (without, "variant_id")], [(emptied, "appt_id"), (without, "variant_id")])
     after["prescription"] = others.unionByName(rows.where("gone is null").select(*cols))
     feeds["prescription"] = [_feed(rows, cols, "born", "INSERT", "after"), _feed(rows, cols, "gone", "DELETE", "before")]
@@ -204,7 +227,7 @@ def replay(tables: Tables, log: DataFrame | None = None, now: str = DEFAULT_NOW)
     cols = spec("billing").column_names
     asked = [changes.decided_bills(visits.alive(bill_requests(log, path)), now, procedure)
              for path, procedure in (("/add_bill", False), ("sp_create_billing_for_appt", True))]
-    new = number_rows(asked[0].unionByName(asked[1]).where("error is null"), largest_key(tables, "billing"), "bill_id")
+    new = added_rows["billing"] = number_rows(asked[0].unionByName(asked[1]).where("error is null"), largest_key(tables, "billing"), "bill_id")
     edits = materialize(changes.asked_bill_edits(log).where("refused is null and bill_id is not null"))
     deletes = delete_requests(log, "/delete_bill/", "bill_id")
     rows, others = _lives("billing", tables, new, [(edits, "bill_id"), (deletes, "bill_id"), (emptied, "appt_id")], [(deletes, "bill_id"), (emptied, "appt_id")])
@@ -216,6 +239,20 @@ def replay(tables: Tables, log: DataFrame | None = None, now: str = DEFAULT_NOW)
     feeds["billing"] = [_feed(rows, cols, "born", "INSERT", "after"), edited.select("seq", F.lit("UPDATE").alias("action"), "before", "after"),
                         _feed(final, cols, "gone", "DELETE", "before")]
 
+    made = changes.add_rooms(tables, log)
+    added = made.output.where("error is null").select("room_id", F.col("seq").alias("born"))
+    closed = materialize(delete_requests(log, "/delete_room/", "room_id").where("room_id is not null"))
+    removed = _removed(added, closed, "room_id")
+    after["clinic_room"] = made.tables["clinic_room"].join(removed, "room_id", "left_anti").select(*spec("clinic_room").column_names)
+    asked = room_link_requests(log)
+    rooms = (made.tables["clinic_room"].select("room_id").join(asked.select("room_id").distinct(), "room_id", "left_semi").distinct()
+             .join(added, "room_id", "left").join(removed, "room_id", "left").withColumn("born", F.coalesce("born", F.lit(STORED))))
+    ends = [(emptied, "appt_id"), (closed, "room_id")]
+    rows, others = _lives("appointment_room", tables, _room_links(tables, visits, asked, rooms, ends), ends, ends)
+    after["appointment_room"] = others.unionByName(rows.where("gone is null").select(*others.columns))
+
     found = audit.audit_rows({name: reduce(DataFrame.unionByName, parts) for name, parts in feeds.items()}, now)
     found = number_rows(found, largest_key(tables, "audit_log"), "log_id", seq="_seq", then=["_part", "entity_id", "details"])
-    return Replay(tables.replace(**after), found.select(*spec("audit_log").column_names))
+    added_rows |= {name: drugs.deltas[name].added for name in ("medication", "medication_variant", "medication_form")} | {"clinic_room": made.deltas["clinic_room"].added}
+    given = reduce(DataFrame.unionByName, [rows.agg(F.lit(name).alias("table_name"), F.max(key_column(name)).alias("largest")) for name, rows in added_rows.items()])
+    return Replay(tables.replace(**after), found.select(*spec("audit_log").column_names), given.where("largest is not null"))

@@ -1,130 +1,41 @@
-"""Apply a whole request log to a snapshot of the tables and write the next snapshot.
+"""The whole request log as a job: applied in order, and the outcome saved.
 
-The change operators each decide one kind of request against the tables they
-are given. This plan chains them: every kind is applied in ``seq`` order to
-the tables left by the kinds before it, in the order of ``STEPS`` (inserts,
-then updates, then deletes). After each step only its deltas - the rows it
-adds and the keys it removes, small next to the tables - are written to the
-checkpoint folder, and the next step reads the previous tables with those
-deltas applied. Plans stay short, no table is rewritten per step, and a lost
-executor never re-runs earlier steps. Audit rows of every step are numbered
-after the largest stored ``log_id`` and appended to ``audit_log``.
-
-Requests of different kinds are not interleaved within a step: a bill
-requested for a visit that a later delete request removes is still added
-before the delete runs. Cutting the log into seq windows (``windows``) applies
-all kinds window by window, which narrows that gap.
+Each run goes on from the tables saved before, and its outcome is saved in one
+version: the changed tables, the new audit rows behind the old ones, and how
+far the log is applied.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from careops.operators import audit, changes
-from careops.operators.changes import Delta
 from careops.operators.common import DEFAULT_NOW
-from careops.operators.ids import largest_key, number_rows
-from careops.operators.requests import appointment_requests, patient_requests
-from careops.schema import spec
-from careops.session import materialize
-from careops.sources.tables import Tables, write_tables
-
-STEPS = (
-    "add_patients", "schedule_appointments", "add_rooms", "assign_rooms", "add_medications",
-    "prescribe", "add_bills", "bill_appointments", "bill_updates", "delete_bills",
-    "delete_appointments", "delete_medications", "delete_rooms", "delete_patients",
-)
-_CLOCKED = {"schedule_appointments", "prescribe", "add_bills", "bill_appointments",
-            "delete_bills", "delete_appointments", "delete_medications"}
-
-
-def _call(step: str, current: Tables, now: str, log: DataFrame):
-    fn = getattr(changes, step)
-    if step == "schedule_appointments":
-        return fn(current, now=now, requests=appointment_requests(log))
-    if step == "add_patients":
-        return fn(current, requests=patient_requests(log))
-    return fn(current, now=now, log=log) if step in _CLOCKED else fn(current, log=log)
+from careops.operators.replay import replay
+from careops.sources.saved import SavedTables
+from careops.sources.tables import Tables
 
 
-def _seq_windows(log: DataFrame, windows: int) -> list[DataFrame]:
-    """The request log cut into ``windows`` consecutive seq ranges (exact quantiles)."""
-    if windows <= 1:
-        return [log]
-    bounds = log.approxQuantile("seq", [i / windows for i in range(1, windows)], 0.0)
-    parts, lo = [], None
-    for hi in bounds + [None]:
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("seq") > lo)
-        if hi is not None:
-            cond = cond & (F.col("seq") <= hi)
-        parts.append(log.where(cond))
-        lo = hi
-    return parts
+def apply_log(saved: SavedTables, first: Tables, log: DataFrame, now: str = DEFAULT_NOW, batch: int | None = None) -> None:
+    """Applies ``log`` to the tables saved last (at the beginning, those of ``first``) and saves the outcome.
 
-
-def apply_requests(tables: Tables, now: str = DEFAULT_NOW, steps: tuple[str, ...] = STEPS,
-                   windows: int = 1):
-    """Run the steps; returns (tables after all steps, per-step outcomes, audit rows appended).
-
-    With ``windows`` > 1 the log is cut into that many consecutive seq ranges
-    and every step runs on each range in turn, so requests of different kinds
-    come closer to their seq order (only a handful of seq boundaries reach the
-    driver).
+    ``batch`` numbers the parts of a stream; one that is saved already is
+    skipped. New ids follow all those ever given, also in earlier runs, so the
+    result does not depend on how a log is cut.
     """
-    outcomes: dict[str, DataFrame] = {}
-    audits: list[DataFrame] = []
-    current = tables
-    for w, log in enumerate(_seq_windows(tables.raw("form_request"), windows)):
-        for i, step in enumerate(steps):
-            result = _call(step, current, now, log)
-            touched = {}
-            for name, d in result.deltas.items():
-                removed = None if d.removed is None else materialize(d.removed.select(d.key).distinct())
-                added = None if d.added is None else materialize(d.added.select(*spec(name).column_names))
-                touched[name] = Delta(d.key, removed, added).apply(name, current[name])
-            # Outcomes and audit rows read the tables this step started from, which
-            # are already checkpointed, so their plans stay short without one.
-            rows = audit.audit_rows(result.changes, now)
-            if rows is not None:
-                audits.append(rows.withColumn("_step", F.lit(w * len(steps) + i)))
-            outcomes[step] = (result.output if step not in outcomes
-                              else outcomes[step].unionByName(result.output))
-            current = current.replace(**touched)
-    log_table = current["audit_log"]
-    if not audits:
-        return current, outcomes, log_table.where(F.lit(False))
-    new = audits[0]
-    for a in audits[1:]:
-        new = new.unionByName(a)
-    new = new.withColumn("_ord", F.col("_step") * F.lit(1 << 40) + F.col("_seq"))
-    new = number_rows(new, largest_key(current, "audit_log"), "log_id", seq="_ord",
-                      then=["_part", "entity_id"])
-    new = new.select(*spec("audit_log").column_names)
-    current = current.replace(audit_log=log_table.unionByName(new))
-    return current, outcomes, new
-
-
-def spec_names() -> set[str]:
-    from careops.schema import SPECS
-
-    return set(SPECS)
-
-
-def run(tables: Tables, out_path: str, now: str = DEFAULT_NOW, windows: int = 1) -> dict[str, DataFrame]:
-    """Apply the request log and write every table to ``out_path`` (a new folder)."""
-    after, outcomes, _ = apply_requests(tables, now, windows=windows)
-    names = [n for n in spec_names() if after.has(n) or n == "audit_log"]
-    write_tables(after, out_path, names)
-    return outcomes
-
-
-def request_log_audit(spark, path: str) -> DataFrame:
-    """The audit-log rows a whole request log appends, numbered after the stored log."""
-    _, _, new = apply_requests(Tables.at(spark, path))
-    return new
-
-
-__all__ = ["STEPS", "apply_requests", "run", "request_log_audit"]
+    if batch is not None and batch <= saved.notes.get("batch", -1):
+        return
+    before = saved.over(first)
+    before.given = saved.notes.get("given", {})
+    done = replay(before, log, now)
+    with saved.save() as save:
+        for name in sorted(done.tables.replaced):
+            save.write(name, done.tables[name])
+        save.append("audit_log", done.audit_log)
+        save.notes["given"] = before.given | {r["table_name"]: r["largest"] for r in done.given.collect()}
+        if batch is not None:
+            save.notes["batch"] = batch
+
+
+def request_log_audit(spark: SparkSession, path: str) -> DataFrame:
+    """The audit-log rows that the request log of a folder adds, numbered behind the stored log."""
+    return replay(Tables.at(spark, path)).audit_log

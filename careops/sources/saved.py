@@ -8,6 +8,7 @@ number: until then nobody sees the new files, and a save that fails removes them
 
 A table may consist of named parts, such as the months of bills. A save
 replaces or adds only the parts it wrote and keeps the files of all others.
+A version also holds ``notes``, where a job keeps how far it has come.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ class SavedTables:
         self.spark, self.root = spark, root.rstrip("/")
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self.number, self.parts = 0, {}
+        self.number, self.parts, self.notes = 0, {}, {}
         versions = self._path("versions")
         fs = versions.getFileSystem(self._conf)
         if fs.exists(versions):
@@ -38,7 +39,7 @@ class SavedTables:
             self.number = max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
         if self.number:
             text = spark.read.text(f"{self.root}/versions/{self.number}.json", wholetext=True).first()[0]
-            self.parts: dict[str, dict[str, str]] = json.loads(text)
+            self.parts, self.notes = json.loads(text)
 
     def _path(self, inside: str):
         return self._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{inside}")
@@ -62,6 +63,7 @@ class Save:
     def __init__(self, saved: SavedTables):
         self._saved, self._folder = saved, f"data/{uuid.uuid4().hex}"
         self._parts = {name: dict(parts) for name, parts in saved.parts.items()}
+        self.notes = dict(saved.notes)
 
     def __enter__(self) -> "Save":
         return self
@@ -92,13 +94,13 @@ class Save:
 
     def __exit__(self, failed, *_) -> None:
         saved = self._saved
-        if failed is None and self._parts != saved.parts:
+        if failed is None and (self._parts, self.notes) != (saved.parts, saved.notes):
             try:
                 self._publish()
             except Exception:
                 self._remove()
                 raise
-            saved.number, saved.parts = saved.number + 1, self._parts
+            saved.number, saved.parts, saved.notes = saved.number + 1, self._parts, self.notes
         elif failed is not None:
             self._remove()
 
@@ -107,7 +109,7 @@ class Save:
         draft = saved._path(f"{self._folder}/version")
         fs = draft.getFileSystem(saved._conf)
         out = fs.create(draft, False)
-        out.write(bytearray(json.dumps(self._parts).encode()))
+        out.write(bytearray(json.dumps([self._parts, self.notes]).encode()))
         out.close()
         target = saved._path(f"versions/{saved.number + 1}.json")
         fs.mkdirs(target.getParent())

@@ -58,6 +58,8 @@ class Tables(Mapping):
         self._path = path
         self._fmt = fmt
         self._placeholders: set[str] = set()
+        # Largest ids ever given, where those rows may be gone again.
+        self.given: dict[str, int] = {}
         # Names swapped in by ``replace`` (the tables a change produced).
         self.replaced: set[str] = set()
 
@@ -123,6 +125,7 @@ class Tables(Mapping):
         merged.update(frames)
         out = Tables(self.spark, merged, self._path, self._fmt)
         out._placeholders = self._placeholders - set(frames)
+        out.given = self.given
         out.replaced = set(frames)
         return out
 

@@ -35,7 +35,7 @@ class Practice:
         self.t, self.log = tables, []
         self.top = {n: max([spec(n).id_floor, *(r[k] or 0 for r in rows)]) for n, k in (
             ("patient", "patient_id"), ("appointment", "appt_id"), ("billing", "bill_id"), ("prescription", "rx_id"), ("medication", "med_id"),
-            ("medication_variant", "variant_id"), ("medication_form", "form_id")) for rows in [tables[n]]}
+            ("medication_variant", "variant_id"), ("medication_form", "form_id"), ("clinic_room", "room_id")) for rows in [tables[n]]}
 
     def has(self, name, **key):
         return key and all(v is not None for v in key.values()) and any(all(r[k] == v for k, v in key.items()) for r in self.t[name])
@@ -75,6 +75,7 @@ class Practice:
             if own is not None:
                 self.remove(seq, "billing", lambda x: x["appt_id"] == own, 0, "bill_id", lambda x: f"deleted billing for appt={own}")
                 self.remove(seq, "prescription", lambda x: x["appt_id"] == own, 1, "rx_id", lambda x: f"deleted prescription for appt={own}")
+                self.remove(seq, "appointment_room", lambda x: x["appt_id"] == own)
                 self.remove(seq, "appointment", lambda x: x["appt_id"] == own, 2, "appt_id",
                             lambda x: f"deleted appointment for patient={x['patient_id']}")
         elif kind in ("/add_bill", "sp_create_billing_for_appt"):
@@ -114,6 +115,16 @@ class Practice:
                     len(r[c] or "") <= m for c, m in (("dosage", 100), ("route", 50), ("frequency", 100), ("instructions", 255))):
                 self.add(seq, "prescription", "rx_id", r | {"appt_id": appt, "variant_id": variant, "quantity": n, "instructions": r["instructions"] or ""},
                          1, f"variant={variant},quantity={n}")
+        elif kind == "/add_room":
+            if r["room_name"] is not None and all(len(r[c] or "") <= n for c, n in (("room_name", 50), ("room_type", 100), ("notes", 255))):
+                self.add(seq, "clinic_room", "room_id", r | {"notes": r["notes"] or ""})
+        elif kind == "/assign_room":
+            appt = whole(r["appt_id"])
+            if self.has("appointment", appt_id=appt) and self.has("clinic_room", room_id=own) and not self.has("appointment_room", appt_id=appt, room_id=own):
+                self.t["appointment_room"].append({"appt_id": appt, "room_id": own})
+        elif kind == "/delete_room" and own is not None:
+            for name in ("appointment_room", "clinic_room"):
+                self.remove(seq, name, lambda x: x["room_id"] == own)
 
 
 def replayed(tables, requests):

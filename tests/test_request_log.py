@@ -1,35 +1,56 @@
-"""The whole request log applied step by step and written as a new snapshot."""
+"""The request log applied, saved and streamed."""
 
-from careops.plans import request_log
+import os
+import shutil
+
+import pytest
+from pyspark.sql import functions as F
+
+from careops.operators.replay import replay
+from careops.plans.request_log import apply_log
+from careops.sources.saved import SavedTables
 from careops.sources.tables import Tables
+from careops.streaming import audit_log
+
+
+@pytest.fixture(scope="module")
+def practice(spark, data_dir):
+    return Tables.at(spark, f"{data_dir}/sf0.001")
+
+
+@pytest.fixture(scope="module")
+def whole(practice):
+    """The outcome of the whole log at once."""
+    return replay(practice)
+
+
+def test_stops_and_batches_do_not_matter(spark, practice, whole, scratch):
+    log = practice.raw("form_request")
+    source = f"{scratch}/requests"
+    os.mkdir(source)
+
+    def deliver(name, rows):
+        rows.coalesce(1).write.parquet(f"{scratch}/{name}")
+        part = next(f for f in os.listdir(f"{scratch}/{name}") if f.endswith(".parquet"))
+        shutil.copy(f"{scratch}/{name}/{part}", f"{source}/{name}.parquet")
 
+    def run():
+        audit_log.run(practice, source, f"{scratch}/saved", f"{scratch}/checkpoint", files_per_batch=1).awaitTermination()
+        return SavedTables(spark, f"{scratch}/saved")
 
-def test_apply_and_write(spark, data_dir, scratch):
-    t = Tables.at(spark, f"{data_dir}/sf0.001")
-    outcomes = request_log.run(t, f"{scratch}/next")
-    assert set(outcomes) == set(request_log.STEPS)
-    log = spark.read.parquet(f"{scratch}/next/audit_log.parquet")
-    n = log.count()
-    ids = sorted(r[0] for r in log.select("log_id").collect())
-    assert n > 0 and ids == list(range(1, n + 1))
-    appt = spark.read.parquet(f"{scratch}/next/appointment.parquet")
-    booked = outcomes["schedule_appointments"].count()
-    deleted = {r["appt_id"] for r in outcomes["delete_appointments"].collect() if r["outcome"] == "deleted"}
-    removed = len(deleted)
-    assert booked > 0 and removed > 0
-    stored_ids = {r[0] for r in t["appointment"].select("appt_id").distinct().collect()}
-    new_ids = {r[0] for r in appt.select("appt_id").distinct().collect()}
-    assert len(new_ids - stored_ids) == booked
-    assert stored_ids - new_ids == deleted & stored_ids
-
-
-def test_seq_windows_keep_the_log_gap_free(spark, data_dir):
-    from careops.plans.request_log import apply_requests
-    t = Tables.at(spark, f"{data_dir}/sf0.001")
-    after, outcomes, new = apply_requests(t, steps=("add_bills", "bill_updates", "delete_bills"),
-                                          windows=3)
-    n = new.count()
-    assert sorted(r[0] for r in new.select("log_id").collect()) == list(range(1, n + 1))
-    log = t.raw("form_request")
-    assert outcomes["add_bills"].count() == log.where("path = '/add_bill'").count()
-    assert outcomes["delete_bills"].count() == log.where("path LIKE '/delete_bill/%'").count()
+    middle = log.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    deliver("a", log.where(F.col("seq") <= middle))
+    saved = run()
+    first = saved.read("audit_log").count()
+    files = saved.parts["audit_log"]
+    # the job stopped after saving the batch but before the stream noted it: the batch comes again
+    apply_log(saved, practice, log.where(F.col("seq") <= middle), batch=0)
+    assert saved.number == 1
+    deliver("b", log.where(F.col("seq") > middle))
+    saved = run()
+    assert files.items() < saved.parts["audit_log"].items()
+    got = [tuple(r) for r in saved.read("audit_log").orderBy("log_id").collect()]
+    assert got == [tuple(r) for r in whole.audit_log.orderBy("log_id").collect()]
+    assert [r[0] for r in got] == list(range(1, len(got) + 1)) and len(got) > first > 0
+    for name in ("appointment", "billing"):
+        assert saved.read(name).exceptAll(whole.tables[name]).isEmpty() and whole.tables[name].exceptAll(saved.read(name)).isEmpty()
