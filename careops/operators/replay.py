@@ -22,6 +22,7 @@ rows were deleted in between.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -164,6 +165,36 @@ def _lives(name: str, tables: Tables, new: DataFrame, named: list[tuple[DataFram
     return materialize(_with_gone(rows, "_row", *[_first_after(rows, events, key, "_row") for events, key in ends])), stored.where(~touched).select(*cols)
 
 
+@dataclass
+class Bills:
+    """``named``: bills that requests add or name, as they are in the end or were when removed (``gone``),
+    and whether a stored one is still the ``same``; ``others``: all other rows; ``edits``: values before and after each edit."""
+
+    named: DataFrame
+    others: DataFrame
+    edits: DataFrame
+
+
+def change_bills(tables: Tables, log: DataFrame, new: DataFrame | None = None, ends: Sequence[tuple[DataFrame, str]] = ()) -> Bills:
+    """Edits, payments and deletions of bills in order, each to the bills that exist then.
+
+    ``new`` are bills added by requests (``seq``), ``ends`` further requests that remove bills, with their key.
+    """
+    cols = spec("billing").column_names
+    if new is None:
+        new = tables["billing"].where("false").withColumn("seq", F.lit(0))
+    edits = materialize(changes.asked_bill_edits(log).where("refused is null and bill_id is not null"))
+    ends = [(delete_requests(log, "/delete_bill/", "bill_id"), "bill_id"), *ends]
+    rows, others = _lives("billing", tables, new, [(edits, "bill_id"), *ends], ends)
+    effective = edits.select("seq", "bill_id", F.struct("set_amount", "amount", "payment_status", "payment_method").alias("new"))
+    edited = materialize(changes.bill_history(rows.join(effective, "bill_id").where(_alive()), "_row", cols))
+    last = edited.groupBy("_row").agg(F.max_by("after", "seq").alias("last"))
+    same = F.col("gone").isNull() & (F.col("last").isNull() | F.struct(*cols).eqNullSafe(F.col("last")))
+    named = rows.join(last, "_row", "left").select("gone", same.alias("same"), *[
+        F.when(F.col("last").isNotNull(), F.col(f"last.{c}")).otherwise(F.col(c)).alias(c) for c in cols])
+    return Bills(named, others, edited)
+
+
 def _removed(added: DataFrame, ends: DataFrame, key: str) -> DataFrame:
     """(key, gone) for each id, stored or ``added`` (key, born), that one of the ``ends`` removes while it exists."""
     stored = ends.groupBy(key).agg(F.min("seq").alias("gone")).join(added, key, "left_anti")
@@ -228,16 +259,10 @@ def replay(tables: Tables, log: DataFrame | None = None, now: str = DEFAULT_NOW)
     asked = [changes.decided_bills(visits.alive(bill_requests(log, path)), now, procedure)
              for path, procedure in (("/add_bill", False), ("sp_create_billing_for_appt", True))]
     new = added_rows["billing"] = number_rows(asked[0].unionByName(asked[1]).where("error is null"), largest_key(tables, "billing"), "bill_id")
-    edits = materialize(changes.asked_bill_edits(log).where("refused is null and bill_id is not null"))
-    deletes = delete_requests(log, "/delete_bill/", "bill_id")
-    rows, others = _lives("billing", tables, new, [(edits, "bill_id"), (deletes, "bill_id"), (emptied, "appt_id")], [(deletes, "bill_id"), (emptied, "appt_id")])
-    effective = edits.select("seq", "bill_id", F.struct("set_amount", "amount", "payment_status", "payment_method").alias("new"))
-    edited = materialize(changes.bill_history(rows.join(effective, "bill_id").where(_alive()), "_row", cols))
-    last = edited.groupBy("_row").agg(F.max_by("after", "seq").alias("last"))
-    final = rows.join(last, "_row", "left").select("gone", *[F.when(F.col("last").isNotNull(), F.col(f"last.{c}")).otherwise(F.col(c)).alias(c) for c in cols])
-    after["billing"] = others.unionByName(final.where("gone is null").select(*cols))
-    feeds["billing"] = [_feed(rows, cols, "born", "INSERT", "after"), edited.select("seq", F.lit("UPDATE").alias("action"), "before", "after"),
-                        _feed(final, cols, "gone", "DELETE", "before")]
+    bills = change_bills(tables, log, new, [(emptied, "appt_id")])
+    after["billing"] = bills.others.unionByName(bills.named.where("gone is null").select(*cols))
+    feeds["billing"] = [audit.feed(new, "INSERT", "after", cols), bills.edits.select("seq", F.lit("UPDATE").alias("action"), "before", "after"),
+                        _feed(bills.named, cols, "gone", "DELETE", "before")]
 
     made = changes.add_rooms(tables, log)
     added = made.output.where("error is null").select("room_id", F.col("seq").alias("born"))

@@ -1,4 +1,4 @@
-"""Jobs that change tables and save them: one kind of request at a time, or the merge of repeated patients."""
+"""Jobs that change tables and save them: one kind of request at a time, bills month by month, or the merge of repeated patients."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from careops.operators import audit, changes, people
 from careops.operators.changes import Delta, Result
 from careops.operators.common import DEFAULT_NOW
 from careops.operators.ids import largest_key, number_rows
+from careops.operators.replay import change_bills
 from careops.operators.requests import appointment_requests, patient_requests
 from careops.schema import spec
 from careops.session import materialize, new_run_dir
@@ -117,3 +118,35 @@ def merge_patients(spark: SparkSession, path: str, into: str | None = None) -> D
             for name in ("appointment", "patient"):
                 save.write(name, merge.tables[name])
     return output
+
+
+def update_bill_months(spark: SparkSession, path: str, into: str | None = None) -> DataFrame:
+    """Applies edits, payments and deletions of bills, kept by month, and writes only the months that change.
+
+    Bills are saved in one part for each month of ``billing_date`` and one for
+    those without a date. All months change together or, if the job fails, not
+    at all. One row for each part that held a bill before: month, bills_before,
+    bills_after, billed_after and whether it was ``rewritten``, which it is
+    only if a row really differs afterwards.
+    """
+    saved = SavedTables(spark, into or new_run_dir(spark, "bills"))
+    first = Tables.at(spark, path)
+    month = F.coalesce(F.date_format("billing_date", "yyyy-MM"), F.lit("undated"))
+    if "billing" not in saved.parts:
+        months = [r[0] for r in first["billing"].select(month).distinct().collect()]
+        with saved.save() as save:
+            save.write_parts("billing", first["billing"].withColumn("month", month), "month", months)
+    before = saved.read("billing")
+    bills = change_bills(first.replace(billing=before), first.raw("form_request"))
+    named = materialize(bills.named.withColumn("month", month))
+    changed = [r["month"] for r in named.where("not same").select("month").distinct().collect()]
+    if changed:
+        kept = bills.others.withColumn("month", month).where(F.col("month").isin(changed))
+        with saved.save() as save:
+            save.write_parts("billing", kept.unionByName(named.where("gone is null").where(F.col("month").isin(changed)).select(*kept.columns)), "month", changed)
+    held = before.groupBy(month.alias("month")).agg(F.count("*").alias("bills_before"))
+    now = (saved.read("billing") if saved.parts["billing"] else before.where("false")).groupBy(month.alias("month")).agg(
+        F.count("*").alias("bills_after"), F.sum("amount").cast("decimal(20,2)").alias("billed_after"))
+    return held.join(now, "month", "left").select(
+        "month", "bills_before", F.coalesce("bills_after", F.lit(0)).cast("bigint").alias("bills_after"),
+        F.coalesce("billed_after", F.lit(0).cast("decimal(20,2)")).alias("billed_after"), F.col("month").isin(changed).alias("rewritten"))

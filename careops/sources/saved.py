@@ -88,7 +88,7 @@ class Save:
 
     def _written(self, name: str, df: DataFrame, by: str | None = None) -> str:
         folder = f"{self._folder}/{name}"
-        writer = df.write if by is None else df.write.partitionBy(by)
+        writer = df.write if by is None else df.hint("rebalance", by).write.partitionBy(by)
         writer.parquet(f"{self._saved.root}/{folder}")
         return folder
 

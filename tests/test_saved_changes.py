@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from careops.plans.saved_changes import save_changes, save_kind
+from careops.plans.saved_changes import save_changes, save_kind, update_bill_months
 from careops.sources.saved import SavedTables
 from careops.sources.tables import Tables
 from tests.helpers import requests, rows, tables, ts
@@ -78,3 +78,22 @@ def test_stored_practice(spark, data_dir, scratch, kind):
         gone = Tables.at(spark, path)["appointment"].exceptAll(saved.read("appointment"))
         assert gone.count() == found["appointment"][0] - found["appointment"][1]
         assert rows(saved.read("appointment").exceptAll(Tables.at(spark, path)["appointment"])) == []
+
+
+def test_only_changed_months_are_written(spark, scratch):
+    import datetime as dt
+
+    source, into = f"{scratch}/source", f"{scratch}/saved"
+    day = lambda m: dt.date(2026, m, 3)
+    bills = [(1, 9, Decimal(5), "unpaid", "cash", day(1)), (1, 9, Decimal(5), "unpaid", "cash", day(1)), (2, 9, Decimal(7), "paid", "card", day(2)),
+             (3, 9, Decimal(9), "unpaid", "cash", day(3)), (4, 9, Decimal(1), None, None, None)]
+    tables(spark, billing=bills)["billing"].write.parquet(f"{source}/billing.parquet")
+    log = [("/edit_bill/1", {"amount": "6", "payment_status": "unpaid", "payment_method": "cash"}), ("/edit_bill/2", {"amount": "7", "payment_status": "paid", "payment_method": "card"}),
+           ("/delete_bill/3", {}), ("/edit_bill/3", {"amount": "2", "payment_status": "paid"}), ("sp_mark_billing_paid", {"bill_id": "1", "payment_method": "late"})]
+    requests(spark, *[{"seq": i, "path": p} | sent for i, (p, sent) in enumerate(log)]).write.parquet(f"{source}/form_request.parquet")
+    got = {r["month"]: tuple(r)[1:] for r in update_bill_months(spark, source, into).collect()}
+    assert got == {"2026-01": (2, 2, Decimal(12), True), "2026-02": (1, 1, Decimal(7), False), "2026-03": (1, 0, Decimal(0), True), "undated": (1, 1, Decimal(1), False)}
+    saved = SavedTables(spark, into)
+    kept = saved.parts["billing"]
+    assert saved.number == 2 and set(kept) == {"2026-01", "2026-02", "undated"} and kept["2026-01"].split("/")[1] != kept["2026-02"].split("/")[1]
+    assert not any(r["rewritten"] for r in update_bill_months(spark, source, into).collect()) and SavedTables(spark, into).parts["billing"] == kept
