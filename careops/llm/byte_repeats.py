@@ -107,7 +107,8 @@ def _parts(texts: pa.ChunkedArray, full: int) -> list[_Runs]:
 
 def _pairs(parts: list[_Runs]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct (anchor, run) pairs in order, whether each occurs twice, and the pair of every run."""
-    anchors = np.concatenate([np.zeros(0, np.uint64), *(x.anchors for x in parts)])
+    # anchors are the least of many names; mixed once more, they spread evenly over the slices
+    anchors = ta.mix(np.concatenate([np.zeros(0, np.uint64), *(x.anchors for x in parts)]))
     runs = np.concatenate([np.zeros(0, np.uint64), *(x.runs for x in parts)])
     order = np.lexsort((runs, anchors))
     new = np.ones(len(order), bool)
@@ -176,7 +177,7 @@ def remove_repeated_bytes(docs: DataFrame, text: str = "text", length: int = 200
         raise ValueError("length must be 16 at least")
     own = {"kept", "n_bytes", "n_removed", "spans"}
     keep = [c for c in (keep if keep is not None else docs.columns) if c.lower() not in own | {text.lower()}]
-    blocks = blocks or rec.block_count(docs)
+    blocks = blocks or rec.block_count(docs, text)
     placed = rec.in_blocks(docs, text, blocks, keep)
 
     def runs(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:

@@ -134,7 +134,7 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle
     words link with nothing. Each row has its result, repeated rows and ids
     too; other columns are left out.
     """
-    blocks = blocks or rec.block_count(docs)
+    blocks = blocks or rec.block_count(docs, text)
     placed = rec.in_blocks(docs, text, blocks, [id])
 
     def keys_of(table: pa.Table) -> np.ndarray:
@@ -209,10 +209,20 @@ def _searched(sets: DataFrame, percent: int, part: int) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with the row of least id of each group that ``near_copies`` finds; rows without an id stay."""
-    found = near_copies(docs, id, text, shingle, percent)
-    gone = materialize(found.where("id <> component_id").select("id").distinct())
-    return docs.join(gone, docs[id] == gone["id"], "left_anti")
+    """``docs`` with one row of each group that ``near_copies`` finds: the one of least id, a null id being above all others.
+
+    Rows that share an id are told apart by their texts, and of a row that is
+    stored twice one stays. Rows without words always stay.
+    """
+    own = F.col(f"`{id}`")
+    name = F.struct(own.isNull().alias("none"), own.alias("id"), F.xxhash64(F.col(f"`{text}`")).alias("mark"))
+    found = materialize(near_copies(docs.select(name.alias("name"), F.col(f"`{text}`").alias("text")), "name", "text", shingle, percent).where("n_shingles > 0"))
+    gone = found.where("id <> component_id").select("id").distinct()
+    twice = materialize(found.where("id = component_id").groupBy("id").count().where("count > 1").select("id"))
+    kept = docs.join(gone, name == gone["id"], "left_anti")
+    if twice.isEmpty():
+        return kept
+    return kept.join(twice, name == twice["id"], "left_anti").unionByName(docs.join(twice, name == twice["id"], "left_semi").dropDuplicates([id, text]))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,7 +59,7 @@ def remove_repeated_passages(docs: DataFrame, text: str = "text", window: int =
     """
     own = {"kept_text", "n_words", "n_removed", "spans"}
     keep = [c for c in (keep if keep is not None else docs.columns) if c.lower() not in own | {text.lower()}]
-    blocks = blocks or rec.block_count(docs)
+    blocks = blocks or rec.block_count(docs, text)
     placed = rec.in_blocks(docs, text, blocks, keep)
 
     def keys_of(table: pa.Table) -> np.ndarray:

@@ -2,8 +2,8 @@
 
 Documents are dealt over *blocks* of bounded size. Each block posts the
 distinct 64-bit keys of its parts, those it holds several times as such, in
-slices by key range; a slice is tallied over all blocks; and each block gets one mark per
-posted key back. A key that a third of all documents share is thus sent once
+slices by key range (a row for each slice that it has keys for, so there are never more rows than keys);
+a slice is tallied over all blocks; and each block gets one mark per posted key back. A key that a third of all documents share is thus sent once
 per block, not once per document, and no list of recurring keys is ever
 gathered in one place. Both the posting and the reading of the marks derive
 the keys from the documents, so that a lost task is simply run again.
@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 10 << 20
 POSTED = "block int, slice int, posted binary"
 
 
-def block_count(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
-    """Blocks of about ``block_bytes`` stored bytes, by the optimizer's estimate of the input's size."""
-    size = int(str(docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def block_count(docs: DataFrame, text: str, block_bytes: int = BLOCK_BYTES) -> int:
+    """Blocks of about ``block_bytes`` of text. The text is measured: Spark's estimates are far off behind a join or for texts that compress well."""
+    size = docs.agg(F.sum(F.octet_length(F.col(f"`{text}`").cast("string")).cast("long"))).first()[0] or 0
     return int(min(max(1, -(-size // block_bytes)), 1 << 24))
 
 
@@ -36,7 +36,7 @@ def in_blocks(docs: DataFrame, text: str, blocks: int, also: list[str] = ()) ->
     """(block, row, text): ``row`` holds the columns named by ``also``; equal rows share a block."""
     named = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(also)]
     return docs.select(F.struct(F.lit(0).alias("none"), *named).alias("row"), F.col(f"`{text}`").cast("string").alias("text")).select(
-        F.pmod(F.xxhash64("row", F.length("text")), F.lit(blocks)).cast("int").alias("block"), "row", "text")
+        F.pmod(F.xxhash64("row", "text"), F.lit(blocks)).cast("int").alias("block"), "row", "text")
 
 
 def with_row(placed: DataFrame, rest: str) -> StructType:

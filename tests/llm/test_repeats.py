@@ -126,3 +126,11 @@ def test_posted_keys_come_back():
     opened = [recurrence.opened(v) for v in recurrence.post(0, keys, 3)["posted"].to_pylist()]
     assert np.concatenate([k for k, _ in opened]).tolist() == [0, 1, 77, 2**63, 2**64 - 1]
     assert np.concatenate([twice for _, twice in opened]).tolist() == [False, True, True, False, False]
+
+
+def test_one_row_of_each_group_stays(spark):
+    one, other = " ".join(f"w{i}" for i in range(60)), " ".join(f"v{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, one, 0), (2, one + " more", 0), (2, other, 0), (3, "its own text here", 0), (3, "its own text here", 1), (None, one, 0),
+                                  (4, None, 0), (4, None, 0), (5, "", 0)], "doc_id long, text string, part int")
+    got = near_copies.drop_near_copies(docs).collect()
+    assert sorted((r["doc_id"], r["text"] or "") for r in got) == [(1, one), (2, other), (3, "its own text here"), (4, ""), (4, ""), (5, "")]
