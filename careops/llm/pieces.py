@@ -23,7 +23,7 @@ _WIDE_LAST = np.zeros(256, bool)
 _WIDE_LAST[[*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF]] = True
 _WIDE_BEFORE = np.zeros(256, bool)
 _WIDE_BEFORE[[0xC2, 0x80, 0x81, 0x9A]] = True
-KNOWN_PIECES = 4_000_000
+KNOWN_PIECES = 1_000_000
 
 
 def before_space(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:

@@ -52,7 +52,7 @@ def column(data: np.ndarray, bounds: np.ndarray, binary: bool = False) -> pa.Arr
     return found.cast(pa.binary() if binary else pa.string())
 
 
-def runs_of_rows(bounds: np.ndarray, most: int = 4 << 20):
+def runs_of_rows(bounds: np.ndarray, most: int = 1 << 20):
     """Ranges of rows with about ``most`` bytes each; a longer row stands alone."""
     first, n = 0, len(bounds) - 1
     while first < n:
