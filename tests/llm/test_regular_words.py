@@ -2,7 +2,6 @@
 
 import os
 
-import numpy as np
 import pyarrow as pa
 
 from careops.llm import near_copies, passages, piece_bpe, pieces
