@@ -5,8 +5,8 @@ accents (``É`` equals ``e``) but not blanks. ``fold`` maps a string column to
 a comparison key with two built-in expressions, ``lower`` and ``translate``,
 so the work stays in whole-stage code generation; no Python UDF is involved.
 The translation table is derived from Unicode canonical decomposition: every
-Latin letter whose decomposition is an ASCII letter followed by combining marks
-maps to that ASCII letter.
+Latin or Greek letter whose decomposition is a plain letter followed by combining
+marks maps to that letter, and the Greek final sigma to the usual one.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Code point ranges scanned for accented Latin letters: Latin-1 Supplement,
-# Latin Extended-A and -B, and Latin Extended Additional.
-_LATIN_RANGES = ((0x00C0, 0x024F), (0x1E00, 0x1EFF))
+# Code point ranges scanned for accented letters: Latin-1 Supplement, Latin
+# Extended-A and -B, Greek, Latin Extended Additional, and Greek Extended.
+_ACCENTED_RANGES = ((0x00C0, 0x024F), (0x0370, 0x03FF), (0x1E00, 0x1EFF), (0x1F00, 0x1FFF))
 
 
 #: Accents that are characters of their own, written behind a letter.
@@ -27,24 +27,27 @@ COMBINING = "".join(map(chr, range(0x300, 0x370)))
 
 
 def _base_letter(ch: str) -> str | None:
+    if ch == "ς":
+        return "σ"
     decomposed = unicodedata.normalize("NFD", ch)
     if len(decomposed) < 2:
         return None
     base, marks = decomposed[0], decomposed[1:]
-    if base.isascii() and base.isalpha() and all(unicodedata.combining(m) for m in marks):
+    plain = base.isascii() or "Α" <= base <= "ω"
+    if plain and base.isalpha() and all(unicodedata.combining(m) for m in marks):
         return base.lower()
     return None
 
 
 @lru_cache(maxsize=1)
 def accent_table() -> tuple[str, str]:
-    """Accented letters and their ASCII base letters for ``translate``.
+    """Accented letters and their base letters for ``translate``.
 
     Combining accents follow the letters; they have no counterpart, so
     ``translate`` removes them.
     """
     src, dst = [], []
-    for lo, hi in _LATIN_RANGES:
+    for lo, hi in _ACCENTED_RANGES:
         for cp in range(lo, hi + 1):
             ch = chr(cp)
             base = _base_letter(ch)

@@ -100,8 +100,14 @@ def _not_in(col: str, values) -> Column:
     return F.col(col).isNotNull() & ~folded_in(col, values)
 
 
-def _known(df: DataFrame, ids: DataFrame, key: str, flag: str) -> DataFrame:
-    marked = ids.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+def _asked(rows: DataFrame, req: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose ``key`` a request names; the rest of the table is neither counted nor grouped."""
+    return rows.join(req.select(key).distinct(), key, "left_semi")
+
+
+def _known(df: DataFrame, ids: DataFrame, key: str, flag: str, req: DataFrame | None = None) -> DataFrame:
+    """Adds whether ``ids`` holds the key. ``req`` holds the same keys as ``df`` with fewer steps behind it."""
+    marked = _asked(ids.select(key), df if req is None else req, key).distinct().withColumn(flag, F.lit(True))
     return df.join(marked, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
@@ -399,16 +405,17 @@ def _first_request(req: DataFrame, key: str, eligible: Column | None = None) ->
             .withColumn("_first", F.coalesce(F.col("seq") == F.col("_fseq"), F.lit(False))))
 
 
-def _count_by(df: DataFrame, key: str, name: str) -> DataFrame:
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+def _with_count(df: DataFrame, rows: DataFrame, key: str, name: str, req: DataFrame) -> DataFrame:
+    """Adds how many stored rows hold the key, one of those in ``req``; NULL where none does."""
+    return df.join(_asked(rows.select(key), req, key).groupBy(key).agg(F.count(F.lit(1)).alias(name)), key, "left")
 
 
 def delete_patients(tables: Tables, log: DataFrame | None = None) -> Result:
     """Delete patients; a patient named by any appointment is refused."""
-    req = delete_requests(_log(tables, log), "/delete_patient/", "patient_id")
-    req = _known(req, tables["appointment"].select("patient_id"), "patient_id", "_busy")
+    asked = delete_requests(_log(tables, log), "/delete_patient/", "patient_id")
+    req = _known(asked, tables["appointment"].select("patient_id"), "patient_id", "_busy")
     req = _first_request(req, "patient_id", ~F.col("_busy"))
-    req = req.join(_count_by(tables["patient"], "patient_id", "_n"), "patient_id", "left")
+    req = _with_count(req, tables["patient"], "patient_id", "_n", asked)
     removes = F.col("_first") & F.col("_n").isNotNull()
     out = req.select("seq", "patient_id",
                      F.when(F.col("_busy"), "has appointments").when(removes, "deleted")
@@ -428,15 +435,13 @@ def _removed_rows(rows: DataFrame, owners: DataFrame, key: str) -> DataFrame:
 def delete_appointments(tables: Tables, now: str = DEFAULT_NOW, log: DataFrame | None = None) -> Result:
     """Delete visits with their bills, prescriptions and room links; a visit that has
     lab tests is refused whole."""
-    req = delete_requests(_log(tables, log), "/delete_appointment/", "appt_id")
-    req = _known(req, tables["appointment"].select("appt_id"), "appt_id", "_exists")
-    req = _known(req, tables["lab_test"].select("appt_id"), "appt_id", "_lab")
+    asked = delete_requests(_log(tables, log), "/delete_appointment/", "appt_id")
+    req = _known(asked, tables["appointment"].select("appt_id"), "appt_id", "_exists")
+    req = _known(req, tables["lab_test"].select("appt_id"), "appt_id", "_lab", asked)
     req = req.withColumn("_refused", F.col("_exists") & F.col("_lab"))
     req = _first_request(req, "appt_id", ~F.col("_refused"))
-    counts = {name: _count_by(tables[name], "appt_id", f"_{name}")
-              for name in ("billing", "prescription", "appointment_room")}
-    for name, c in counts.items():
-        req = req.join(c, "appt_id", "left")
+    for name in ("billing", "prescription", "appointment_room"):
+        req = _with_count(req, tables[name], "appt_id", f"_{name}", asked)
 
     def n(c):
         return F.when(F.col("_first"), F.coalesce(F.col(c), F.lit(0))).otherwise(0).cast("bigint")
@@ -462,9 +467,9 @@ def delete_appointments(tables: Tables, now: str = DEFAULT_NOW, log: DataFrame |
 
 def delete_bills(tables: Tables, now: str = DEFAULT_NOW, log: DataFrame | None = None) -> Result:
     """Delete bills by id; every stored row of the id is removed."""
-    req = delete_requests(_log(tables, log), "/delete_bill/", "bill_id")
-    req = _first_request(req, "bill_id")
-    req = req.join(_count_by(tables["billing"], "bill_id", "_n"), "bill_id", "left")
+    asked = delete_requests(_log(tables, log), "/delete_bill/", "bill_id")
+    req = _first_request(asked, "bill_id")
+    req = _with_count(req, tables["billing"], "bill_id", "_n", asked)
     removes = F.col("_first") & F.col("_n").isNotNull()
     out = req.select("seq", "bill_id", F.when(removes, "deleted").otherwise("not found").alias("outcome"),
                      F.when(removes, F.col("_n")).otherwise(0).cast("bigint").alias("rows_deleted"))
@@ -482,18 +487,18 @@ def delete_medications(tables: Tables, now: str = DEFAULT_NOW, log: DataFrame |
     A prescription whose variant id belongs to several deleted medications is
     removed (and counted) by the earliest of those requests.
     """
-    req = delete_requests(_log(tables, log), "/delete_medication/", "med_id")
-    req = _first_request(req, "med_id")
+    asked = delete_requests(_log(tables, log), "/delete_medication/", "med_id")
+    req = _first_request(asked, "med_id")
     owners = req.where(F.col("_first")).select("med_id", "seq")
     variants = tables["medication_variant"]
-    claim = (variants.select("variant_id", "med_id").distinct().join(owners, "med_id")
+    claim = (variants.select("variant_id", "med_id").join(owners, "med_id")
              .groupBy("variant_id").agg(F.min("seq").alias("seq")))
     rx = tables["prescription"]
     rx_removed = rx.join(claim, "variant_id")
     rx_counts = rx_removed.groupBy("seq").agg(F.count(F.lit(1)).alias("_rx"))
-    req = (req.join(_count_by(variants, "med_id", "_variants"), "med_id", "left")
-           .join(_count_by(tables["medication"], "med_id", "_meds"), "med_id", "left")
-           .join(rx_counts, "seq", "left"))
+    req = _with_count(req, variants, "med_id", "_variants", asked)
+    req = _with_count(req, tables["medication"], "med_id", "_meds", asked)
+    req = req.join(rx_counts, "seq", "left")
 
     def n(c):
         return F.when(F.col("_first"), F.coalesce(F.col(c), F.lit(0))).otherwise(0).cast("bigint")
@@ -513,10 +518,10 @@ def delete_medications(tables: Tables, now: str = DEFAULT_NOW, log: DataFrame |
 
 def delete_rooms(tables: Tables, log: DataFrame | None = None) -> Result:
     """Delete rooms and their room links; the appointments stay."""
-    req = delete_requests(_log(tables, log), "/delete_room/", "room_id")
-    req = _first_request(req, "room_id")
-    req = (req.join(_count_by(tables["clinic_room"], "room_id", "_n"), "room_id", "left")
-           .join(_count_by(tables["appointment_room"], "room_id", "_links"), "room_id", "left"))
+    asked = delete_requests(_log(tables, log), "/delete_room/", "room_id")
+    req = _first_request(asked, "room_id")
+    req = _with_count(req, tables["clinic_room"], "room_id", "_n", asked)
+    req = _with_count(req, tables["appointment_room"], "room_id", "_links", asked)
     out = req.select("seq", "room_id",
                      F.when(F.col("_first") & F.col("_n").isNotNull(), "deleted")
                      .otherwise("not found").alias("outcome"),

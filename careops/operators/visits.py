@@ -112,7 +112,7 @@ def unroomed_appointments(tables: Tables) -> DataFrame:
 
 def idle_doctors(tables: Tables) -> DataFrame:
     """Doctors named by no appointment row, whatever its status."""
-    return (tables["doctor"].join(tables["appointment"].select("doctor_id"), "doctor_id", "left_anti")
+    return (tables["doctor"].join(tables["appointment"].select("doctor_id").distinct(), "doctor_id", "left_anti")
             .select("doctor_id", "full_name").distinct())
 
 

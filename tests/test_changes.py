@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
-from careops.operators import audit, changes, ids
+from careops.operators import audit, changes, ids, visits
 from careops.sources.tables import Tables
 from tests.helpers import requests, rows, table, ts
 
@@ -52,6 +52,37 @@ def test_delete_appointments_cascades_and_refuses_lab_tests(spark):
         "deleted prescription for appt=101"]
 
 
+def test_audit_texts(spark):
+    """Each kind of change prints its values as the database's triggers do; one NULL part voids the text."""
+    visit = lambda status: (7, 1, 2, ts("2025-11-05 09:00"), None, status, None)
+    bill = lambda amount, status: (8, 7, amount, status, "card", D)
+    rx = lambda quantity: (9, 7, 3, None, "oral", None, None, quantity)
+
+    def texts(name, fn, *pairs):
+        row = table(spark, name, []).schema.simpleString()
+        action = "UPDATE" if pairs[0][0] else "INSERT"
+        feed = spark.createDataFrame([(i, action, b, a) for i, (b, a) in enumerate(pairs)],
+                                     f"seq long, action string, before {row}, after {row}")
+        got = fn(feed, "2026-06-15 12:00:00", keep_seq=True).orderBy("_seq").collect()
+        assert {(r["entity_name"], r["action"], r["performed_at"]) for r in got} == {(name, action, ts("2026-06-15 12:00"))}
+        return [(r["entity_id"], r["details"]) for r in got]
+
+    assert texts("appointment", audit.audit_appointment_update, (visit("scheduled"), visit("completed")), (visit(None), visit("completed"))) == [
+        (7, "status:scheduled->completed"), (7, None)]
+    assert texts("billing", audit.audit_billing_insert, (None, bill(Decimal("1250.5"), "unpaid")), (None, bill(None, "paid"))) == [
+        (8, "amount=1250.50,status=unpaid"), (8, None)]
+    assert texts("prescription", audit.audit_prescription_insert, (None, rx(2)), (None, rx(None))) == [(9, "variant=3,quantity=2"), (9, None)]
+    assert texts("prescription", audit.audit_prescription_update, (rx(-2), rx(2)), (rx(None), rx(1))) == [(9, "quantity:-2->2"), (9, None)]
+
+
+def test_lab_tests_without_results(spark):
+    t = _base(spark, [], lab_test=[(1, 101, "CBC", "completed", D), (2, 103, "X-ray", "pending", None), (3, 103, "MRI", None, D),
+                                   (3, 103, "MRI", None, D), (4, 101, "ECG", "pending", dt.date(2025, 12, 1)), (5, 999, "CT", "pending", D)],
+              lab_test_result=[(50, 1, "ok")])
+    assert [tuple(r) for r in visits.lab_tests_without_results(t).collect()] == [
+        (4, "Ana", "Dr One", "ECG", dt.date(2025, 12, 1)), (3, "Ben", "Dr One", "MRI", D), (2, "Ben", "Dr One", "X-ray", None)]
+
+
 def test_delete_medications_removes_variants_and_prescriptions(spark):
     t = _base(spark, [{"seq": 5, "path": "/delete_medication/1"}, {"seq": 6, "path": "/delete_medication/7"}])
     r = changes.delete_medications(t)

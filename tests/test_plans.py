@@ -21,6 +21,24 @@ def test_no_python_and_no_cartesian(spark, data_dir, name):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+@pytest.mark.parametrize("name", ["delete_patients", "delete_appointments", "delete_bills", "delete_medications", "delete_rooms"])
+def test_deletes_count_only_requested_rows(spark, data_dir, name):
+    """Each stored table is cut down to the requested keys before its rows are grouped."""
+    df = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
+    plan = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    scans = [i for i, line in enumerate(plan) if "Relation" in line and "path#" not in line]
+    assert scans
+    for i in scans:
+        above, at = [], depth(plan[i])
+        for line in reversed(plan[:i]):
+            if depth(line) < at:
+                above.append(line.lstrip(" :+-"))
+                at = depth(line)
+        steps = [s for s in above if s.startswith(("Aggregate", "Join"))]
+        assert steps[0].startswith("Join"), above
+
+
 def test_date_filter_reaches_the_scan(spark, data_dir):
     plan = _plan(jobs.monthly_revenue(spark, f"{data_dir}/sf0.001"))
     assert "PushedFilters: [IsNotNull(billing_date), GreaterThanOrEqual(billing_date" in plan

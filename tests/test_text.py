@@ -9,6 +9,14 @@ def test_fold_text():
     assert fold_text("Élan ÇA ß") == "elan ca ß"
 
 
+def test_greek_accents_do_not_count(spark):
+    df = spark.createDataFrame([("Ήρα",), ("ΗΡΑ",), ("ήρα",), ("Ηρω",)], "s string")
+    assert [r[0] for r in df.select(folded_equals("s", "Ηρα")).collect()] == [True, True, True, False]
+    df = spark.createDataFrame([("Νίκος",), ("ΝΙΚΟΣ",), ("ᾨδὴ",)], "s string")
+    assert [r[0] for r in df.select(folded_contains("s", "ικοσ")).collect()] == [True, True, False]
+    assert fold_text("ᾨδὴ") == "ωδη" and fold_text("йод") == "йод"
+
+
 def test_contains_pattern():
     assert contains_pattern("  ") is None
     assert contains_pattern(" Ven ") == "%ven%"
