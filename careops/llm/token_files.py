@@ -12,6 +12,7 @@ Parquet table, tells where each document lies.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -30,8 +31,13 @@ from careops.session import new_run_dir
 BATCH = 512  # sequences in a record batch
 
 
+def _uri(folder: str) -> str:
+    """The folder as Arrow names it; Spark's names for S3 are unknown there."""
+    return re.sub("^s3[an]://", "s3://", folder)
+
+
 def _file(folder: str, part: int) -> tuple[fs.FileSystem, str]:
-    store, path = fs.FileSystem.from_uri(folder)
+    store, path = fs.FileSystem.from_uri(_uri(folder))
     return store, f"{path}/part-{part:06d}.arrow"
 
 
@@ -106,7 +112,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     an id follow one another, ordered by a hash of their text. Other columns
     are left out.
     """
-    store, path = fs.FileSystem.from_uri(folder)
+    store, path = fs.FileSystem.from_uri(_uri(folder))
     store.create_dir(path, recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

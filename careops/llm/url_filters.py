@@ -45,13 +45,15 @@ def filter_urls(captures: DataFrame, entries: DataFrame, id: str = "page_id", ur
     """
     known = captures.select(F.col(f"`{id}`").alias("id"), F.col(f"`{url}`").alias("url"), F.col(f"`{fetched_at}`").alias("fetched_at"))
     host, path = _parts(F.col("url"))
+    # written first, so that Spark sees the size of the lists and can split the captures of a large host
+    valid = materialize(intervals(entries))
+    # a URL is cut no deeper than the deepest rule, however many folders it has
+    most = valid.agg(F.max(F.size(F.split(F.substring_index("rule", "/", 1), r"\."))), F.max(F.size(F.split("rule", "/")))).first()
     labels, steps = F.split("host", r"\."), F.split("path", "/")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    folders = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda i: F.concat("host", F.array_join(F.slice(steps, 1, i), "/")))
+    domains = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(most[0] or 1))), lambda i: F.array_join(F.slice(labels, -i, i), "."))
+    folders = F.transform(F.sequence(F.lit(1), F.least(F.size(steps), F.lit(most[1] or 1))), lambda i: F.concat("host", F.array_join(F.slice(steps, 1, i), "/")))
     keys = (known.where("url is not null and fetched_at is not null").select("url", "fetched_at").distinct()
             .withColumns({"host": host, "path": path}).select("url", "fetched_at", F.explode(F.array_distinct(F.concat(domains, folders))).alias("rule")))
-    # written first, so that Spark sees the size of the lists and can split the captures of a large host
-    valid = materialize(intervals(entries))
     hits = (keys.join(valid, "rule").where("since <= fetched_at and (until is null or fetched_at < until)")
             .groupBy("url", "fetched_at").agg(F.sort_array(F.collect_set(F.struct("list", "rule", "since"))).alias("hits")))
     return known.join(hits, ["url", "fetched_at"], "left").select(

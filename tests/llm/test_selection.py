@@ -23,6 +23,38 @@ def test_urls_are_judged_by_the_entries_of_their_day(spark):
     assert url_filters.filter_urls(captures, entries.where("false")).where("allowed").count() == 9
 
 
+def test_urls_of_many_folders(spark):
+    """Made-up URLs with tens of thousands of folders or host labels still meet their rules."""
+    entries = spark.createDataFrame([("ads", "host.org/a/a", day(1), True), ("spam", "b.c", day(1), True)],
+                                    "list string, rule string, listed_at timestamp_ntz, active boolean")
+    captures = spark.createDataFrame([(1, "http://host.org" + "/a" * 40_000, day(2)), (2, "http://" + "b." * 40_000 + "c/x", day(2)),
+                                      (3, "http://host.org/b" + "/a" * 40_000, day(2))], "page_id long, url string, fetched_at timestamp_ntz")
+    got = {r["id"]: [h["rule"] for h in r["hits"]] for r in url_filters.filter_urls(captures, entries).collect()}
+    assert got == {1: ["host.org/a/a"], 2: ["b.c"], 3: []}
+
+
+def test_urls_equal_a_plain_reading(spark):
+    """Random rules switched on and off against every capture, one by one."""
+    rnd = random.Random(4)
+    name = lambda: ".".join(rnd.choice("ab") for _ in range(rnd.randint(1, 3)))
+    path = lambda: "".join("/" + rnd.choice("xy") for _ in range(rnd.randint(0, 3)))
+    entries = list({(x, r, t): (x, r, day(t), on) for x, r, t, on in (
+        (rnd.choice(["ads", "spam"]), name() + path(), rnd.randint(1, 9), rnd.random() < 0.6) for _ in range(60))}.values())
+    captures = [(i, name(), path(), day(rnd.randint(1, 9))) for i in range(300)]
+
+    def hits(host, path, at):
+        for x, rule in sorted({(x, r) for x, r, _, _ in entries}):
+            rule_host, _, rule_path = rule.partition("/")
+            under = f"{path}/".startswith(f"/{rule_path}/") and host == rule_host if rule_path else path is not None and f".{host}".endswith(f".{rule_host}")
+            log = [(t, on) for y, r, t, on in entries if (y, r) == (x, rule) and t <= at]
+            if under and log and max(log)[1]:
+                yield x, rule
+
+    got = url_filters.filter_urls(spark.createDataFrame([(i, f"http://{h}{p}?q", t) for i, h, p, t in captures], "page_id long, url string, fetched_at timestamp_ntz"),
+                                  spark.createDataFrame(entries, "list string, rule string, listed_at timestamp_ntz, active boolean"))
+    assert {r["id"]: [(h["list"], h["rule"]) for h in r["hits"]] for r in got.collect()} == {i: list(hits(h, p, t)) for i, h, p, t in captures}
+
+
 def test_grades_on_held_out_documents(spark):
     rnd = random.Random(6)
     word = lambda: "".join(rnd.choice("abcdefgh") for _ in range(5))

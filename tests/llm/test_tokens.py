@@ -49,6 +49,13 @@ def test_token_files(spark, docs, expected):
     assert len(ids) == len(mask) == 64 and mask.any()
 
 
+def test_store_of_a_folder():
+    """A made-up bucket: Spark's names for S3 lead to Arrow's S3 store."""
+    uri = token_files._uri("s3a://corpus/ids?region=us-east-1")
+    assert uri == token_files._uri("s3n://corpus/ids?region=us-east-1") == "s3://corpus/ids?region=us-east-1"
+    assert token_files._uri("file:///data/s3a://ids") == "file:///data/s3a://ids"
+
+
 def test_packing(spark, docs, expected):
     rows = packing.pack_documents(docs, BYTES, end_id=1, length=128).collect()
     sequences = {}
