@@ -8,14 +8,13 @@ reproduce that outcome for a whole batch without a row-by-row loop:
    *candidates* (passing every other rule) take part in ordering.
 2. Candidates overlapping a stored visit are rejected by a bucketed interval
    semi-join (``intervals.overlap_join``).
-3. The remaining candidates are cut into *islands*: per doctor, sorted by
-   start, a new island starts when a start is at or after every earlier end.
-   Overlaps never cross islands. The running maximum is computed per
-   (doctor, time bucket) with a carry-in from earlier buckets of the same
-   doctor, so no window ever holds all of one doctor's requests.
-4. Each island is read in ``seq`` order, keeping a request only if it misses
-   every request kept so far. Kept requests never overlap, so one binary
-   search decides, and only they are held in memory.
+3. Of the remaining candidates for one doctor and the same times only the first
+   counts, so a slot that thousands ask for is one row from here on.
+4. Time is cut into days, and each doctor's day is decided by itself in ``seq``
+   order. A request that runs past its day stays open, and so does every later
+   request that depends on it. Open requests are decided the same way in blocks
+   16 times as long, and so on; few requests get that far, and a doctor's
+   calendar is never gathered in one task unless its requests hang together.
 5. Every other request gets its first error in the policy's order, checking
    overlaps against stored visits and against accepted requests with a
    smaller ``seq``.
@@ -23,19 +22,19 @@ reproduce that outcome for a whole batch without a row-by-row loop:
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
-from collections.abc import Iterator
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careops.operators.common import DEFAULT_NOW, ts_lit
-from careops.operators.intervals import BUCKET_MINUTES, bucket_of, overlap_join
+from careops.operators.intervals import ALL_TIME, BUCKET_MINUTES, STEP, bucket_of, overlap_join
 from careops.operators.requests import appointment_requests
 from careops.session import materialize
 from careops.sources.tables import Tables
 
+DAY_MINUTES = 24 * 60
+
 TIMES_REQUIRED = "Start time and end time are required"
 END_AFTER_START = "End time must be after the start time"
 DOCTOR_BUSY = "This doctor already has an appointment during the selected time range"
@@ -72,61 +71,68 @@ def _row_errors(req: DataFrame, patients: DataFrame, doctors: DataFrame) -> Data
         .when(F.char_length("reason") > 255, REASON_TOO_LONG))
 
 
-def islands(cands: DataFrame, width_minutes: int = BUCKET_MINUTES) -> DataFrame:
-    """Adds ``_island``, the key of the island of mutually overlapping requests.
+def _in_seq_order(rows: Column) -> Column:
+    """Lists ``kept`` and ``open`` from one block's requests, taken in seq order.
 
-    ``cands`` holds seq, doctor_id, starts_at, ends_at with non-NULL times and
-    ends_at >= starts_at.
+    A request that meets a kept one is refused. One that meets an open one, or
+    is ``late`` behind a longer request still undecided, is open itself. All
+    others are kept.
     """
-    c = cands.withColumn("_b", bucket_of(F.col("starts_at"), width_minutes))
-    by_buckets = Window.partitionBy("doctor_id").orderBy("_b").rowsBetween(
-        Window.unboundedPreceding, -1)
-    bucket_max = (c.groupBy("doctor_id", "_b").agg(F.max("ends_at").alias("_bmax"))
-               .withColumn("_carry", F.max("_bmax").over(by_buckets))
-               .select("doctor_id", "_b", "_carry"))
-    in_bucket = Window.partitionBy("doctor_id", "_b").orderBy("starts_at", "ends_at", "seq")
-    key = F.struct("starts_at", "ends_at", "seq")
-    c = (c.join(bucket_max, ["doctor_id", "_b"])
-         .withColumn("_prev", F.greatest(
-             F.max("ends_at").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)),
-             F.col("_carry")))
-         .withColumn("_start", F.col("_prev").isNull() | (F.col("starts_at") >= F.col("_prev")))
-         .withColumn("_k", F.max(F.when(F.col("_start"), key)).over(
-             in_bucket.rowsBetween(Window.unboundedPreceding, 0))))
-    bucket_keys = (c.groupBy("doctor_id", "_b").agg(F.max(F.when(F.col("_start"), key)).alias("_bk"))
-                .withColumn("_ck", F.max("_bk").over(by_buckets))
-                .select("doctor_id", "_b", "_ck"))
-    return (c.join(bucket_keys, ["doctor_id", "_b"])
-            .withColumn("_island", F.coalesce("_k", "_ck"))
-            .drop("_b", "_carry", "_prev", "_start", "_k", "_ck"))
-
-
-def _keep_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The seq of the requests kept, from rows ordered by island and seq."""
-    island, kept = None, []
-    for batch in batches:
-        seqs = []
-        for doctor, first, seq, start, end in zip(*(c.to_pylist() for c in batch.columns)):
-            if (doctor, first) != island:
-                island, kept = (doctor, first), []
-            # of the kept requests that start before this one's end, the last one ends last
-            before = bisect_left(kept, (end,))
-            if before and kept[before - 1][1] > start:
-                continue
-            insort(kept, (start, end))
-            seqs.append(seq)
-        yield pa.record_batch([pa.array(seqs, pa.int64())], names=["seq"])
-
-
-def ordered_fold(cands: DataFrame, width_minutes: int = BUCKET_MINUTES) -> DataFrame:
+    def take(state: Column, row: Column) -> Column:
+        kept, still_open = state["kept"], state["open"]
+
+        def meets(held: Column) -> Column:
+            return F.exists(held, lambda h: (h["starts_at"] < row["ends_at"]) & (row["starts_at"] < h["ends_at"]))
+
+        return (F.when(meets(kept), state)
+                .when(row["late"] | meets(still_open),
+                      F.struct(kept.alias("kept"), F.concat(still_open, F.array(row)).alias("open")))
+                .otherwise(F.struct(F.concat(kept, F.array(row)).alias("kept"), still_open.alias("open"))))
+
+    nothing = F.slice(rows, 1, 0)
+    return F.aggregate(F.array_sort(rows), F.struct(nothing.alias("kept"), nothing.alias("open")), take)
+
+
+def ordered_fold(cands: DataFrame, width_minutes: int = BUCKET_MINUTES, block_minutes: int = DAY_MINUTES) -> DataFrame:
     """The seq of every candidate kept when candidates are taken one by one in seq order,
-    each kept only if it overlaps no candidate kept before it."""
-    return (islands(cands, width_minutes)
-            .repartition("doctor_id", "_island").sortWithinPartitions("doctor_id", "_island", "seq", "starts_at", "ends_at")
-            .select("doctor_id", F.col("_island.seq").alias("first"), F.col("seq").cast("bigint"),
-                    *[F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(c)).alias(c)
-                      for c in ("starts_at", "ends_at")])
-            .mapInArrow(_keep_in_order, "seq bigint"))
+    each kept only if it overlaps no candidate kept before it.
+
+    ``cands`` holds seq, doctor_id, starts_at, ends_at with non-NULL times and
+    ends_at >= starts_at. Of requests for the same times only the first can be
+    kept; requests of no length do not meet each other, so all of them share
+    the first one's fate.
+    """
+    times = ["doctor_id", "starts_at", "ends_at"]
+    left = materialize(cands.groupBy(*times).agg(F.min("seq").cast("bigint").alias("seq")))
+    chosen, block_width, more = [], block_minutes, True
+    while more:
+        block, fits = F.lit(0).cast("bigint"), F.lit(True)
+        if block_width <= ALL_TIME:
+            block = bucket_of(F.col("starts_at"), block_width)
+            last_moment = F.greatest("starts_at", F.col("ends_at") - F.expr("INTERVAL '0.000001' SECOND"))
+            fits = block == bucket_of(last_moment, block_width)
+        near, far = left.where(fits), left.where(~fits)
+        more = not far.isEmpty()
+        near = (_seq_flag(near, _hits_earlier(near, far, width_minutes), "late") if more
+                else near.withColumn("late", F.lit(False)))
+        decided = (near.groupBy("doctor_id", block.alias("block"))
+                   .agg(F.collect_list(F.struct("seq", "starts_at", "ends_at", "late")).alias("rows"))
+                   .select("doctor_id", _in_seq_order(F.col("rows")).alias("state")))
+        if more:
+            decided = materialize(decided)
+        kept, still_open = (decided.select("doctor_id", F.explode(f"state.{part}").alias("r"))
+                            .select("doctor_id", "r.starts_at", "r.ends_at", "r.seq") for part in ("kept", "open"))
+        chosen.append(kept)
+        if more:
+            far = far.join(_hits_earlier(far, kept, width_minutes), "seq", "left_anti")
+            left = materialize(still_open.unionByName(far))
+            more = not left.isEmpty()
+        block_width *= STEP
+    first = reduce(DataFrame.unionByName, chosen)
+    no_length = F.col("starts_at") == F.col("ends_at")
+    same = (cands.where(no_length).join(first.where(no_length).withColumnRenamed("seq", "first"), times)
+            .where(F.col("seq") != F.col("first")))
+    return first.select("seq").union(same.select(F.col("seq").cast("bigint")))
 
 
 def _closed(df: DataFrame) -> DataFrame:
@@ -161,9 +167,10 @@ def _hits_stored(req: DataFrame, stored_closed: DataFrame, width: int) -> DataFr
                         how="left_semi", width_minutes=width).select("seq")
 
 
-def _hits_accepted(req: DataFrame, accepted: DataFrame, width: int) -> DataFrame:
+def _hits_earlier(req: DataFrame, others: DataFrame, width: int) -> DataFrame:
+    """The seq of requests that overlap one of ``others`` with a smaller seq."""
     r = _closed(req).select("seq", "doctor_id", "starts_at", "ends_at")
-    a = _closed(accepted).select(F.col("seq").alias("a_seq"), "doctor_id",
+    a = _closed(others).select(F.col("seq").alias("a_seq"), "doctor_id",
                                  F.col("starts_at").alias("a_start"),
                                  F.col("ends_at").alias("a_end"))
     return overlap_join(r, a, "doctor_id", "starts_at", "ends_at", "a_start", "a_end",
@@ -206,7 +213,7 @@ def _admit_strict(req: DataFrame, stored: DataFrame, width: int) -> DataFrame:
     accepted = materialize(cands.join(ordered_fold(cands, width), "seq", "left_semi"))
     req = _seq_flag(req, accepted, "_ok")
     rest = req.where(F.col("_time").isNull() & ~F.col("_stored") & ~F.col("_ok"))
-    req = _seq_flag(req, _hits_accepted(rest, accepted, width), "_acc")
+    req = _seq_flag(req, _hits_earlier(rest, accepted, width), "_acc")
     return req.withColumn("error", F.coalesce(
         F.col("_time"), F.when(F.col("_stored") | F.col("_acc"), DOCTOR_BUSY), F.col("_other")))
 
@@ -247,7 +254,7 @@ def _admit_open(req: DataFrame, stored: DataFrame, width: int) -> DataFrame:
     by_open = rest.where(
         (F.col("_open_seq") < F.col("seq"))
         | (F.col("ends_at").isNull() & (F.col("_min_seq") < F.col("seq")))).select("seq")
-    by_closed = _hits_accepted(rest.select("seq", "doctor_id", "starts_at", "ends_at"),
+    by_closed = _hits_earlier(rest.select("seq", "doctor_id", "starts_at", "ends_at"),
                                closed_acc, width)
     req = _seq_flag(req, by_open.unionByName(by_closed), "_acc")
     return req.withColumn("error", F.coalesce(

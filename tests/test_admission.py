@@ -1,6 +1,8 @@
 """Ordered admission equals taking the requests one at a time in seq order."""
 
 import datetime as dt
+import random
+
 import duckdb
 import pytest
 
@@ -159,3 +161,22 @@ def test_one_long_request_links_many(spark):
     cands = spark.createDataFrame(rows, "seq long, doctor_id long, starts_at timestamp_ntz, ends_at timestamp_ntz")
     kept = admission.ordered_fold(cands)
     assert kept.count() == 50_000 and kept.agg({"seq": "max"}).first()[0] == 49_999
+
+
+@pytest.mark.parametrize("block_minutes", [30, 24 * 60])
+def test_fold_equals_taking_requests_one_by_one(spark, block_minutes):
+    """Random requests of very different lengths, some empty, many for the same times, some before 1970."""
+    rnd = random.Random(8)
+    rows = []
+    for seq in rnd.sample(range(5000), 700):
+        start = dt.datetime(1969, 12, 31, 12) + dt.timedelta(minutes=5 * rnd.randrange(600))
+        length = rnd.choice([0, 5, 15, 15, 30, 60]) if rnd.random() < 0.97 else rnd.choice([600, 5000, 10 ** 6])
+        rows.append((seq, rnd.choice([1, 1, 2]), start, start + dt.timedelta(minutes=length)))
+    kept = []
+    for seq, doctor, start, end in sorted(rows):
+        if not any(d == doctor and s < end and start < e for _, d, s, e in kept):
+            kept.append((seq, doctor, start, end))
+    cands = spark.createDataFrame(rows, "seq long, doctor_id long, starts_at timestamp_ntz, ends_at timestamp_ntz")
+    got = [r[0] for r in admission.ordered_fold(cands, block_minutes=block_minutes).collect()]
+    assert sorted(got) == [k[0] for k in kept]
+    assert admission.ordered_fold(cands.where("false")).count() == 0

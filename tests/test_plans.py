@@ -2,7 +2,9 @@
 
 import pytest
 
+from careops.operators import admission
 from careops.plans import jobs
+from careops.session import materialize
 
 
 def _plan(df) -> str:
@@ -50,9 +52,14 @@ def test_columns_are_pruned(spark, data_dir):
     assert "reason" not in plan
 
 
-def test_admission_has_no_python(spark, data_dir):
-    plan = _plan(jobs.admit_strict(spark, f"{data_dir}/sf0.001"))
-    assert "EvalPython" not in plan and "CartesianProduct" not in plan
+@pytest.mark.parametrize("name", ["admit_strict", "admit_open_ended"])
+def test_admission_has_no_python(spark, data_dir, name, monkeypatch):
+    plans = []
+    monkeypatch.setattr(admission, "materialize", lambda df: plans.append(_plan(df)) or materialize(df))
+    plans.append(_plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001")))
+    assert len(plans) > 3 and any("aggregate(" in p for p in plans)
+    for plan in plans:
+        assert not any(step in plan for step in ("Python", "InArrow", "InPandas", "CartesianProduct"))
 
 
 @pytest.mark.parametrize("name", [n for n in REPORTS if n != "upcoming_agenda"])
