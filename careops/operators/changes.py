@@ -229,8 +229,7 @@ def asked_bill_edits(log: DataFrame, kinds: tuple[str, ...] = ("edit", "paid"))
 def _bill_edits(tables: Tables, kinds: tuple[str, ...], log: DataFrame | None = None) -> DataFrame:
     """``asked_bill_edits`` with their ``outcome``."""
     asked = asked_bill_edits(_log(tables, log), kinds)
-    known = tables["billing"].select("bill_id").join(asked.select("bill_id").distinct(), "bill_id", "left_semi")
-    return _known(asked, known, "bill_id", "_bill").withColumn(
+    return _known(asked, tables["billing"].select("bill_id"), "bill_id", "_bill").withColumn(
         "outcome", F.coalesce("refused", F.when(~F.col("_bill"), "no such bill"), F.lit("updated")))
 
 
