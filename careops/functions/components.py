@@ -1,27 +1,37 @@
-"""Connected components of an undirected graph, by spreading the least label."""
+"""Connected components of an undirected graph, by contracting its edges."""
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careops.session import materialize
+from careops.session import stored
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """(node, component): the least node that the edges (a, b) lead to, for every node that has an edge.
+    """(node, component): the least node that the edges (a, b) lead to, for every node that has an edge. Nodes are longs.
 
-    Each round takes the least label among a node's neighbours and then that
-    label's own label, so long chains shorten quickly. Labels stay in Spark.
+    In each round every node moves to the first of itself and its neighbours,
+    and edges follow their ends until none is left. Every other round goes by
+    another order of the nodes, so that a chain shrinks by a share of its
+    length whatever its numbering. Then the moves are followed from the last
+    round back to the first.
     """
-    both = materialize(edges.select("a", "b").where("a <> b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")).where("a <> b")).distinct())
-    labels = materialize(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")))
-    while True:
-        near = both.join(labels, both["b"] == labels["node"]).groupBy(both["a"].alias("node")).agg(F.min("component").alias("near"))
-        lower = labels.join(near, "node").select("node", F.col("component").alias("old"), F.least("component", "near").alias("component"))
-        heads = labels.select(F.col("node").alias("component"), F.col("component").alias("head"))
-        lower = materialize(lower.join(heads, "component", "left").select(
-            "node", "old", F.least("component", F.coalesce("head", "component")).alias("component")))
-        labels = lower.select("node", "component")
-        if lower.where("old <> component").isEmpty():
-            return labels
+    pairs = edges.select(F.col("a").cast("long").alias("a"), F.col("b").cast("long").alias("b")).where("a <> b")
+    left = stored(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    orders, moves = random.Random(1), []
+    while not moves or not left.isEmpty():
+        order = F.lit(orders.getrandbits(63) if len(moves) % 2 else 0)
+        first = F.least(F.col("a").bitwiseXOR(order), F.min(F.col("b").bitwiseXOR(order)))
+        move = stored(left.groupBy("a").agg(first.bitwiseXOR(order).alias("to")))
+        moves.append(move)
+        half = left.join(move, "a").select(F.col("to").alias("b"), F.col("b").alias("a"))
+        left = stored(half.join(move, "a").select(F.col("to").alias("a"), "b").where("a <> b").distinct())
+    ends = moves.pop()
+    while moves:
+        later = ends.select(F.col("a").alias("to"), F.col("to").alias("end"))
+        ends = stored(moves.pop().join(later, "to", "left").select("a", F.coalesce("end", "to").alias("to")))
+    least = ends.groupBy("to").agg(F.min("a").alias("component"))
+    return stored(ends.join(least, "to").select(F.col("a").alias("node"), "component"))

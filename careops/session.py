@@ -74,3 +74,16 @@ def materialize(df):
     """
     ensure_rdd_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df):
+    """Write a DataFrame to the checkpoint folder as a table and continue from it.
+
+    For loops whose result is the next round's input. A checkpoint passes on the
+    size that Spark estimated for its plan, and a join's estimate is the product
+    of its sides: its digits double in every round until they fill the driver's
+    memory. A table's size is that of its files.
+    """
+    folder = new_run_dir(df.sparkSession, "tables")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
