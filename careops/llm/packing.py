@@ -10,7 +10,8 @@ from their histogram, whatever the number of documents:
 3. pack what is left greedily, longest first.
 
 Each document then looks up its own place: its tail is the r-th of its length,
-and the plan says where the r-th tail of that length goes.
+and the plan says where the r-th tail of that length goes. ``sequences`` puts
+the pieces together and pads them.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from careops.llm import pieces
 from careops.llm import textarrays as ta
 from careops.llm.token_files import checksum
-from careops.session import materialize
+from careops.session import stored
 
 PATTERNS = 8192  # combinations that the least squares choose from; all other tails are packed greedily
 
@@ -124,7 +125,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id: str = "doc_
 
     Columns: ``id``, ``start``, ``length``, ``ids_crc32`` (of the piece's ids,
     to check a sequence that was put together), ``doc_tokens``,
-    ``sequence_id``, ``offset``. Each document ends with ``end_id``; a null or
+    ``sequence_id``, ``offset``, ``ids`` (the piece's token ids). Each document ends with ``end_id``; a null or
     empty text is that id alone. Rows that repeat are packed each for itself,
     null ids too; other columns are left out. Sequences below 2**40 hold tails,
     the others one full piece.
@@ -136,10 +137,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id: str = "doc_
             data, bounds = ta.flat(batch["text"])
             for i, j in ta.runs_of_rows(bounds, 8 << 20):
                 ids, ends = encode(data[bounds[i]:bounds[j]], bounds[i:j + 1] - bounds[i])
-                ids = np.insert(ids, ends[1:], end_id).astype("<u4")
+                ids = np.insert(ids.astype("<u4"), ends[1:], end_id)
                 counts = np.diff(ends) + 1
                 ends = np.concatenate([[0], np.cumsum(counts)])
-                sums = [[checksum(ids[k:min(k + length, b)]) for k in range(a, b, length)] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
                 tail = counts % length
                 order = np.argsort(tail, kind="stable")
                 rank = np.empty(len(tail), np.int64)
@@ -149,11 +149,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id: str = "doc_
                 wholes = np.cumsum(counts // length)
                 yield pa.record_batch({
                     "id": batch["id"].slice(i, j - i), "part": pa.array(np.full(j - i, part)), "n": pa.array(counts), "tail": pa.array(tail),
-                    "rank": pa.array(rank), "whole": pa.array(full + wholes - counts // length), "sums": pa.array(sums, pa.list_(pa.int64()))})
+                    "rank": pa.array(rank), "whole": pa.array(full + wholes - counts // length),
+                    "ids": ta.column(ids.view(np.uint8), 4 * ends, binary=True)})
                 full += int(wholes[-1])
 
     rows = docs.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))
-    measured = materialize(rows.mapInArrow(measure, "id long, part long, n long, tail long, rank long, whole long, sums array<long>"))
+    measured = stored(rows.mapInArrow(measure, "id long, part long, n long, tail long, rank long, whole long, ids binary"))
     counts = measured.groupBy("tail", "part").agg(F.count("*").alias("n_tails"))
     histogram = np.zeros(length, np.int64)
     for tail, n in counts.groupBy("tail").agg(F.sum("n_tails")).collect():  # less than ``length`` rows
@@ -163,29 +164,72 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id: str = "doc_
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, tail, rank, whole, part = (np.asarray(batch[c]) for c in ("n", "tail", "rank", "whole", "part"))
-            wholes = n // length
-            count = wholes + (tail > 0)
-            row = np.repeat(np.arange(len(n)), count)
-            k = ta.ragged(np.zeros(len(n), np.int64), count)
-            last = k == wholes[row]
-            sequence, offset = (part[row] + 1 << 40) + whole[row] + k, np.zeros(len(row), np.int64)
-            at = row[last]
-            if len(at):
-                x, first, base, many, begin = slots[np.searchsorted(keys, tail[at] << 44 | rank[at], "right") - 1].T
-                sequence[last] = base + (rank[at] - first) // many
-                offset[last] = begin + (rank[at] - first) % many * x
-            yield pa.record_batch({
-                "id": batch["id"].take(pa.array(row)), "start": pa.array(k * length), "length": pa.array(np.where(last, tail[row], length)),
-                "ids_crc32": batch["sums"].flatten(), "doc_tokens": pa.array(n[row]), "sequence_id": pa.array(sequence), "offset": pa.array(offset)})
+            data, bounds = ta.flat(batch["ids"])
+            for i, j in ta.runs_of_rows(bounds, 8 << 20):
+                n, tail, rank, whole, part = (np.asarray(batch[c].slice(i, j - i)) for c in ("n", "tail", "rank", "whole", "part"))
+                wholes = n // length
+                count = wholes + (tail > 0)
+                row = np.repeat(np.arange(len(n)), count)
+                k = ta.ragged(np.zeros(len(n), np.int64), count)
+                last = k == wholes[row]
+                sequence, offset = (part[row] + 1 << 40) + whole[row] + k, np.zeros(len(row), np.int64)
+                at = row[last]
+                if len(at):
+                    x, first, base, many, begin = slots[np.searchsorted(keys, tail[at] << 44 | rank[at], "right") - 1].T
+                    sequence[last] = base + (rank[at] - first) // many
+                    offset[last] = begin + (rank[at] - first) % many * x
+                size, ids = np.where(last, tail[row], length), data[bounds[i]:bounds[j]].copy().view("<u4")
+                ends = np.concatenate([[0], np.cumsum(size)])
+                yield pa.record_batch({
+                    "id": batch["id"].slice(i, j - i).take(pa.array(row)), "start": pa.array(k * length), "length": pa.array(size),
+                    "ids_crc32": pa.array([checksum(ids[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], pa.int64()),
+                    "doc_tokens": pa.array(n[row]), "sequence_id": pa.array(sequence), "offset": pa.array(offset),
+                    "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))})
 
     before = counts.select("tail", "part", (F.sum("n_tails").over(Window.partitionBy("tail").orderBy("part")) - F.col("n_tails")).alias("before"))
     return (measured.join(before, ["tail", "part"]).withColumn("rank", F.col("rank") + F.col("before"))
-            .select("id", "part", "n", "tail", "rank", "whole", "sums")
-            .mapInArrow(place, "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"))
+            .select("id", "part", "n", "tail", "rank", "whole", "ids")
+            .mapInArrow(place, "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>"))
+
+
+def sequences(packed: DataFrame, pad_id: int, length: int = 2048) -> DataFrame:
+    """The training sequences that the pieces of ``pack_documents`` make.
+
+    Columns: ``sequence_id``, ``n_tokens`` (without padding), ``ids`` and
+    ``pieces`` (id, start, length, doc_tokens and offset of each, in order).
+    ``ids`` are padded to ``length``, but a sequence whose number of tokens is a
+    power of two stays as it is.
+    """
+    piece = F.struct("offset", "id", "start", "length", "doc_tokens", "ids")
+    full = F.col("sequence_id") >= 1 << 40  # one whole piece each: nothing to gather
+    alone = packed.where(full).select("sequence_id", F.array(piece).alias("held"))
+    shared = packed.where(~full).groupBy("sequence_id").agg(F.array_sort(F.collect_list(piece)).alias("held"))
+    n = F.aggregate("held", F.lit(0).cast("long"), lambda total, x: total + x["length"])
+    padding = F.when(F.col("n_tokens").bitwiseAND(F.col("n_tokens") - 1) == 0, 0).otherwise(length - F.col("n_tokens")).cast("int")
+    return alone.unionByName(shared).withColumn("n_tokens", n).select(
+        "sequence_id", "n_tokens", F.concat(F.flatten("held.ids"), F.array_repeat(F.lit(pad_id), padding)).alias("ids"),
+        F.transform("held", lambda x: x.dropFields("ids")).alias("pieces"))
+
+
+def piece_digests(found: DataFrame) -> DataFrame:
+    """One row per piece of ``sequences``, with the checksum of its ids as they stand there."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, pieces = batch["ids"], batch["pieces"]
+            row, held = np.asarray(pieces.value_parent_indices()), pieces.flatten()
+            first = np.asarray(ids.offsets)[row] + np.asarray(held.field("offset"))
+            last = first + np.asarray(held.field("length"))
+            values = np.asarray(ids.values).astype("<u4")
+            sums = [checksum(values[a:b]) for a, b in zip(first.tolist(), last.tolist())]
+            yield pa.record_batch({
+                "id": held.field("id"), "start": held.field("start"), "length": held.field("length"), "ids_crc32": pa.array(sums, pa.int64()),
+                "doc_tokens": held.field("doc_tokens"), "sequence_id": batch["sequence_id"].take(pa.array(row)), "offset": held.field("offset")})
+
+    return found.mapInArrow(read, "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """``documents`` packed into sequences of 2,048 tokens."""
+    """``documents`` packed into sequences of 2,048 tokens, read back piece by piece."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", end_id=1).withColumnRenamed("id", "doc_id")
+    packed = pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", end_id=1)
+    return piece_digests(sequences(packed, pad_id=0)).withColumnRenamed("id", "doc_id")

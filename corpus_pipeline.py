@@ -41,8 +41,8 @@ def cut_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents and their places in sequences of 2,048 tokens."""
-    return packing.pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", end_id=1).withColumnRenamed("id", "doc_id")
+    """Padded sequences of 2,048 tokens, with the pieces of documents in each."""
+    return packing.sequences(packing.pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", end_id=1), pad_id=0)
 
 
 STAGES = [

@@ -72,6 +72,21 @@ def test_packing(spark, docs, expected):
     assert sum(r["length"] for r in rows) == sum(len(expected[i]) + 1 for i in [*range(len(TEXTS)), None, 3])
 
 
+def test_packed_sequences_hold_all_ids(spark, docs, expected):
+    found = packing.sequences(packing.pack_documents(docs, BYTES, end_id=1, length=128), pad_id=0, length=128).collect()
+    held = {}
+    for r in found:
+        n = r["n_tokens"]
+        assert len(r["ids"]) == (n if n & (n - 1) == 0 else 128) and not any(r["ids"][n:])
+        assert sum(p["length"] for p in r["pieces"]) == n
+        for p in r["pieces"]:
+            ids = r["ids"][p["offset"]:p["offset"] + p["length"]]
+            assert ids == (expected[p["id"]] + [1])[p["start"]:p["start"] + p["length"]]
+            held[p["id"]] = held.get(p["id"], 0) + len(ids)
+    rows = [*range(len(TEXTS)), None, 3]
+    assert held == {i: rows.count(i) * (len(expected[i]) + 1) for i in rows}
+
+
 def test_plan_uses_every_tail_once_with_little_padding():
     rnd = np.random.default_rng(5)
     histogram = np.bincount(rnd.integers(1, 512, 20000), minlength=512)
