@@ -10,8 +10,8 @@ from their histogram, whatever the number of documents:
 3. pack what is left greedily, longest first.
 
 Each document then looks up its own place: its tail is the r-th of its length,
-and the plan says where the r-th tail of that length goes. ``sequences`` puts
-the pieces together and pads them.
+and the plan says where the r-th tail of that length goes. ``sequences`` brings
+the pieces of each sequence together, puts them one after the other and pads them.
 """
 
 from __future__ import annotations
@@ -120,12 +120,19 @@ def _slots(planned: list[tuple[list[int], int]]) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 5)
 
 
+def _ids(column: pa.Array, count: int) -> np.ndarray:
+    """``count`` token ids in all, from rows that hold them as unsigned integers of 16 or 32 bits."""
+    data, _ = ta.flat(column)
+    return data.view(f"<u{len(data) // count}")
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id: str = "doc_id", text: str = "text", length: int = 2048) -> DataFrame:
     """One row per piece of a document: where it starts, and its sequence and offset there.
 
     Columns: ``id``, ``start``, ``length``, ``ids_crc32`` (of the piece's ids,
     to check a sequence that was put together), ``doc_tokens``,
-    ``sequence_id``, ``offset``, ``ids`` (the piece's token ids). Each document ends with ``end_id``; a null or
+    ``sequence_id``, ``offset``, ``ids`` (the piece's token ids as little-endian unsigned integers, of 16 bits
+    if the vocabulary allows, else of 32). Each document ends with ``end_id``; a null or
     empty text is that id alone. Rows that repeat are packed each for itself,
     null ids too; other columns are left out. Sequences below 2**40 hold tails,
     the others one full piece.
@@ -137,7 +144,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id: str = "doc_
             data, bounds = ta.flat(batch["text"])
             for i, j in ta.runs_of_rows(bounds, 8 << 20):
                 ids, ends = encode(data[bounds[i]:bounds[j]], bounds[i:j + 1] - bounds[i])
-                ids = np.insert(ids.astype("<u4"), ends[1:], end_id)
+                ids = np.insert(ids.astype(np.promote_types(ids.dtype, np.min_scalar_type(end_id))), ends[1:], end_id)
                 counts = np.diff(ends) + 1
                 ends = np.concatenate([[0], np.cumsum(counts)])
                 tail = counts % length
@@ -150,7 +157,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id: str = "doc_
                 yield pa.record_batch({
                     "id": batch["id"].slice(i, j - i), "part": pa.array(np.full(j - i, part)), "n": pa.array(counts), "tail": pa.array(tail),
                     "rank": pa.array(rank), "whole": pa.array(full + wholes - counts // length),
-                    "ids": ta.column(ids.view(np.uint8), 4 * ends, binary=True)})
+                    "ids": ta.column(ids.view(np.uint8), ids.itemsize * ends, binary=True)})
                 full += int(wholes[-1])
 
     rows = docs.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))
@@ -164,8 +171,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id: str = "doc_
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, bounds = ta.flat(batch["ids"])
-            for i, j in ta.runs_of_rows(bounds, 8 << 20):
+            for i, j in ta.runs_of_rows(ta.flat(batch["ids"])[1], 8 << 20):
                 n, tail, rank, whole, part = (np.asarray(batch[c].slice(i, j - i)) for c in ("n", "tail", "rank", "whole", "part"))
                 wholes = n // length
                 count = wholes + (tail > 0)
@@ -178,18 +184,25 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id: str = "doc_
                     x, first, base, many, begin = slots[np.searchsorted(keys, tail[at] << 44 | rank[at], "right") - 1].T
                     sequence[last] = base + (rank[at] - first) // many
                     offset[last] = begin + (rank[at] - first) % many * x
-                size, ids = np.where(last, tail[row], length), data[bounds[i]:bounds[j]].copy().view("<u4")
+                size, ids = np.where(last, tail[row], length), _ids(batch["ids"].slice(i, j - i), int(n.sum()))
                 ends = np.concatenate([[0], np.cumsum(size)])
                 yield pa.record_batch({
                     "id": batch["id"].slice(i, j - i).take(pa.array(row)), "start": pa.array(k * length), "length": pa.array(size),
                     "ids_crc32": pa.array([checksum(ids[a:b]) for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], pa.int64()),
                     "doc_tokens": pa.array(n[row]), "sequence_id": pa.array(sequence), "offset": pa.array(offset),
-                    "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))})
+                    "ids": ta.column(ids.view(np.uint8), ids.itemsize * ends, binary=True)})
+
+    def by_tail(table: pa.Table) -> pa.Table:
+        before = np.zeros(length, np.int64)
+        before[np.asarray(table["tail"])] = np.asarray(table["before"])
+        return pa.table({"part": table["part"][:1], "before": pa.array([before])})
 
     before = counts.select("tail", "part", (F.sum("n_tails").over(Window.partitionBy("tail").orderBy("part")) - F.col("n_tails")).alias("before"))
-    return (measured.join(before, ["tail", "part"]).withColumn("rank", F.col("rank") + F.col("before"))
+    # one row per part of the input: small beside the texts, which stay where they are
+    before = before.groupBy("part").applyInArrow(by_tail, "part long, before array<long>")
+    return (measured.join(F.broadcast(before), "part").withColumn("rank", F.col("rank") + F.get("before", F.col("tail").cast("int")))
             .select("id", "part", "n", "tail", "rank", "whole", "ids")
-            .mapInArrow(place, "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids array<int>"))
+            .mapInArrow(place, "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"))
 
 
 def sequences(packed: DataFrame, pad_id: int, length: int = 2048) -> DataFrame:
@@ -200,15 +213,39 @@ def sequences(packed: DataFrame, pad_id: int, length: int = 2048) -> DataFrame:
     ``ids`` are padded to ``length``, but a sequence whose number of tokens is a
     power of two stays as it is.
     """
-    piece = F.struct("offset", "id", "start", "length", "doc_tokens", "ids")
-    full = F.col("sequence_id") >= 1 << 40  # one whole piece each: nothing to gather
-    alone = packed.where(full).select("sequence_id", F.array(piece).alias("held"))
-    shared = packed.where(~full).groupBy("sequence_id").agg(F.array_sort(F.collect_list(piece)).alias("held"))
-    n = F.aggregate("held", F.lit(0).cast("long"), lambda total, x: total + x["length"])
-    padding = F.when(F.col("n_tokens").bitwiseAND(F.col("n_tokens") - 1) == 0, 0).otherwise(length - F.col("n_tokens")).cast("int")
-    return alone.unionByName(shared).withColumn("n_tokens", n).select(
-        "sequence_id", "n_tokens", F.concat(F.flatten("held.ids"), F.array_repeat(F.lit(pad_id), padding)).alias("ids"),
-        F.transform("held", lambda x: x.dropFields("ids")).alias("pieces"))
+    def whole(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sequence, size = np.asarray(rows["sequence_id"]), np.asarray(rows["length"])
+        first = np.flatnonzero(np.diff(sequence, prepend=-1))
+        held = np.add.reduceat(size, first)
+        first = np.append(first, len(sequence))
+        for i, j in ta.runs_of_rows(np.concatenate([[0], np.cumsum(held)]), 2 << 20):
+            a, b, n = first[i], first[j], held[i:j]
+            ends = np.concatenate([[0], np.cumsum(np.where(n & n - 1, length, n))])
+            ids = np.full(ends[-1], pad_id, np.int32)
+            ids[ta.ragged(ends[:-1], n)] = _ids(rows["ids"].slice(a, b - a), int(n.sum()))
+            names = ["offset", "id", "start", "length", "doc_tokens"]
+            pieces = pa.StructArray.from_arrays([rows[c].slice(a, b - a) for c in names], names)
+            yield pa.record_batch({
+                "sequence_id": pa.array(sequence[first[i:j]]), "n_tokens": pa.array(n),
+                "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
+                "pieces": pa.ListArray.from_arrays(pa.array(first[i:j + 1] - a, pa.int32()), pieces)})
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = []
+        for batch in batches:
+            if batch.num_rows:
+                batch = pa.concat_batches([*rest, batch])
+                sequence = np.asarray(batch["sequence_id"])
+                last = int(np.searchsorted(sequence, sequence[-1]))  # the last sequence may go on in the next batch
+                if last:
+                    yield from whole(batch.slice(0, last))
+                rest = [batch.slice(last)]
+        for batch in rest:
+            yield from whole(batch)
+
+    return packed.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset").mapInArrow(
+        join, "sequence_id long, n_tokens long, ids array<int>, "
+              "pieces array<struct<offset: long, id: long, start: long, length: long, doc_tokens: long>>")
 
 
 def piece_digests(found: DataFrame) -> DataFrame:

@@ -86,20 +86,21 @@ class Pieces:
 
     ``encode`` gives, for new pieces in a binary array, their ids end to end
     and the number of ids of each. Pieces are told apart by 64-bit hashes.
+    ``kind`` is the type that ids have.
     """
 
     def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
-                 cut: Callable[[np.ndarray, np.ndarray], np.ndarray] = before_space, most: int = KNOWN_PIECES):
-        self._encode, self._cut, self._most = encode, cut, most
+                 cut: Callable[[np.ndarray, np.ndarray], np.ndarray] = before_space, most: int = KNOWN_PIECES, kind: type = np.uint16):
+        self._encode, self._cut, self._most, self._kind = encode, cut, most, kind
         self._forget()
 
     def _forget(self) -> None:
         self._places = _Places()
-        self._ids, self._ends = np.zeros(0, np.uint16), np.zeros(1, np.int64)
+        self._ids, self._ends = np.zeros(0, self._kind), np.zeros(1, np.int64)
 
     def __call__(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all rows end to end, and the rows' n + 1 bounds among them."""
-        ids, counts = [np.zeros(0, np.uint16)], [np.zeros(1, np.int64)]
+        ids, counts = [np.zeros(0, self._kind)], [np.zeros(1, np.int64)]
         for i, j in ta.runs_of_rows(bounds, 1 << 20):
             found, ends = self._some(data[bounds[i]:bounds[j]], bounds[i:j + 1] - bounds[i])
             ids.append(found)
@@ -109,7 +110,7 @@ class Pieces:
     def _some(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts = self._cut(data, bounds)
         if not len(starts):
-            return np.zeros(0, np.uint16), np.zeros(len(bounds), np.int64)
+            return np.zeros(0, self._kind), np.zeros(len(bounds), np.int64)
         edges = np.append(starts, len(data))
         keys = ta.word_hashes(data, starts, edges[1:])
         place = self._places.find(keys)
@@ -163,4 +164,4 @@ def byte_pieces(path: str) -> Pieces:
         counts = np.diff(cut)[back]
         return found[ta.ragged(cut[:-1][back], counts)], counts
 
-    return Pieces(encode)
+    return Pieces(encode, kind=kind)

@@ -87,6 +87,26 @@ def test_packed_sequences_hold_all_ids(spark, docs, expected):
     assert held == {i: rows.count(i) * (len(expected[i]) + 1) for i in rows}
 
 
+def test_packing_moves_ids_once(spark, docs):
+    """Token ids are the bulk of the data: one shuffle brings them to their sequences, and no other step sends them."""
+    found = packing.sequences(packing.pack_documents(docs, BYTES, end_id=1, length=128), pad_id=0, length=128)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    moves = [line for line in plan.splitlines() if "RepartitionByExpression" in line or "Join" in line]
+    assert len(moves) == 2 and "RepartitionByExpression [sequence_id" in moves[0] and "rightHint=(strategy=broadcast)" in moves[1]
+    assert plan.count("place(") == 1
+
+
+def test_sequences_that_go_on_in_the_next_batch(spark, docs, expected):
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        found = packing.sequences(packing.pack_documents(docs, BYTES, end_id=1, length=128), pad_id=0, length=128).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert len({r["sequence_id"] for r in found}) == len(found)
+    assert sum(r["n_tokens"] for r in found) == sum(len(expected[i]) + 1 for i in [*range(len(TEXTS)), None, 3])
+
+
 def test_plan_uses_every_tail_once_with_little_padding():
     rnd = np.random.default_rng(5)
     histogram = np.bincount(rnd.integers(1, 512, 20000), minlength=512)
