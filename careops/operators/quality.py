@@ -140,7 +140,9 @@ def check_unique(tables: Tables, name: str, rows: DataFrame | None = None) -> Da
     text in unique keys compares ignoring case and accents. ``cnt`` is the
     number of distinct rows sharing the key.
     """
-    df = (rows if rows is not None else tables[name]).distinct()
+    df = rows if rows is not None else tables[name]
+    # hardly any row repeats: dealt first, rows are compared in parts of bounded size, not by whole file splits
+    df = df.repartition(*df.columns).distinct()
     s = spec(name)
     text = {c.name for c in s.columns if isinstance(c.dtype, T.StringType)}
     parts = []
