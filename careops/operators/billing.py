@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from careops.functions.text import folded_equals
 from careops.operators.common import money, zero_money
 from careops.operators.ranking import rank_desc
-from careops.sources.tables import Tables
+from careops.sources.tables import Tables, dealt
 
 
 def _bills_per_appointment(tables: Tables) -> DataFrame:
@@ -28,7 +28,7 @@ def _bills_per_appointment(tables: Tables) -> DataFrame:
 
 
 def _bills_per(tables: Tables, key: str) -> DataFrame:
-    appt = tables["appointment"].select("appt_id", key).repartition("appt_id").distinct()
+    appt = dealt(tables["appointment"].select("appt_id", key), "appt_id").distinct()
     return (_bills_per_appointment(tables).join(appt, "appt_id")
             .groupBy(key)
             .agg(F.sum("_amount").alias("_amount"), F.sum("_bills").alias("_bills")))
@@ -101,11 +101,10 @@ def billing_summary(tables: Tables) -> DataFrame:
 
 def accounts_receivable(tables: Tables) -> DataFrame:
     """Patients owing money: unpaid bill count and total due, largest debt first."""
-    unpaid = (tables["billing"].where(folded_equals("payment_status", "unpaid"))
-              .repartition("appt_id").distinct()
+    unpaid = (dealt(tables["billing"].where(folded_equals("payment_status", "unpaid")), "appt_id").distinct()
               .groupBy("appt_id")
               .agg(F.sum("amount").alias("_amount"), F.count(F.lit(1)).alias("_bills")))
-    appt = tables["appointment"].select("appt_id", "patient_id").repartition("appt_id").distinct()
+    appt = dealt(tables["appointment"].select("appt_id", "patient_id"), "appt_id").distinct()
     per_patient = (unpaid.join(appt, "appt_id").groupBy("patient_id")
                    .agg(F.sum("_amount").alias("_amount"), F.sum("_bills").alias("_bills")))
     people = tables["patient"].select("patient_id", "full_name").distinct()

@@ -43,6 +43,16 @@ def _conform(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+def dealt(df: DataFrame, *keys: str) -> DataFrame:
+    """The rows hash-partitioned on ``keys`` over all of the session's shuffle partitions.
+
+    As their number is given, adaptive execution does not merge them into few
+    large ones, whose distinct rows would fill a task's memory. Sides dealt on
+    the same key join without another shuffle.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 class Tables(Mapping):
     """Immutable mapping of table name to DataFrame.
 
@@ -117,7 +127,7 @@ class Tables(Mapping):
         df = self[name]
         if key is not None:
             keys = [key] if isinstance(key, str) else list(key)
-            df = df.repartition(*keys)
+            df = dealt(df, *keys)
         return df.distinct()
 
     def replace(self, **frames: DataFrame) -> "Tables":
