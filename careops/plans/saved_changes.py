@@ -14,7 +14,7 @@ from careops.operators.ids import largest_key, number_rows
 from careops.operators.replay import change_bills
 from careops.operators.requests import appointment_requests, patient_requests
 from careops.schema import spec
-from careops.session import materialize, new_run_dir
+from careops.session import materialize, new_run_dir, stored
 from careops.sources.saved import SavedTables
 from careops.sources.tables import Tables
 
@@ -45,10 +45,14 @@ KINDS = {
 
 
 def _settled(name: str, delta: Delta, table: DataFrame) -> Delta | None:
-    """The delta decided once and for all; None if it leaves the table as it is."""
+    """The delta decided once and for all; None if it leaves the table as it is.
+
+    The removed keys are kept as a table, whose size Spark knows: where they are
+    few, they are sent to the rows, and the table itself is not shuffled.
+    """
     removed = added = None
     if delta.removed is not None:
-        removed = materialize(delta.removed.select(delta.key).distinct())
+        removed = stored(delta.removed.select(delta.key).distinct())
         if table.join(removed, delta.key, "left_semi").isEmpty():
             removed = None
     if delta.added is not None:

@@ -1,5 +1,8 @@
 """How large tables are dealt over tasks, and when they stay where they are."""
 
+from careops.operators.changes import Delta
+from careops.plans import saved_changes
+from careops.schema import spec
 from careops.sources.tables import Tables
 
 
@@ -8,3 +11,13 @@ def test_bills_are_dealt_over_all_shuffle_partitions(spark):
     found = Tables.of(spark, billing=bills).distinct("billing", "appt_id")
     assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert found.count() == 100
+
+
+def test_removing_few_rows_does_not_shuffle_the_table(spark):
+    many = spark.range(10**6)
+    gone = many.join(many, "id").where("id < 5").withColumnRenamed("id", "appt_id")
+    links = spark.range(10**6).selectExpr("id AS appt_id", "id AS room_id").select(*spec("appointment_room").column_names)
+    left = saved_changes._settled("appointment_room", Delta("appt_id", gone), links).apply("appointment_room", links)
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    assert left.count() == 10**6 - 5
