@@ -120,13 +120,17 @@ def _pairs(parts: list[_Runs]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
 
 def _judge(posted: pa.Table) -> pa.Table:
-    """For all posts of one slice of anchors: one of NONE, ALL, ASK and SHOW per pair."""
+    """For all posts of one slice of anchors: one of NONE, ALL, ASK and SHOW per pair.
+
+    Of several blocks that hold a run, the lowest shows it. Posts arrive in any order, and they are judged
+    twice: for what the blocks ask, and for reading the answers.
+    """
     values = posted["posted"].to_pylist()
     sizes = [len(v) * 8 // 129 for v in values]  # per pair two keys of 64 bits and a bit
     anchors = np.concatenate([rec.ordered(v, n) for v, n in zip(values, sizes)])
     runs = np.concatenate([np.frombuffer(v, np.uint64, n, n * 8) for v, n in zip(values, sizes)])
     twice = np.concatenate([rec.bits(v, n, n * 16) for v, n in zip(values, sizes)])
-    order = np.lexsort((runs, anchors))
+    order = np.lexsort((np.repeat(np.asarray(posted["block"]), sizes), runs, anchors))
     new_anchor, new = np.ones(len(order), bool), np.ones(len(order), bool)
     new_anchor[1:] = np.diff(anchors[order]) != 0
     new[1:] = new_anchor[1:] | (np.diff(runs[order]) != 0)

@@ -1,10 +1,12 @@
 """Repeated passages and bytes, and copies, against plain counting over made-up rows."""
 
+import itertools
 import random
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from careops.llm import byte_repeats, exact_copies, near_copies, passages, recurrence
@@ -58,6 +60,18 @@ def test_bytes(spark, length):
     assert sorted((str(r["doc_id"]), bytes(r["kept"]), r["n_bytes"], r["n_removed"]) for r in got) == want
 
 
+def test_judging_bytes_does_not_depend_on_the_order_of_posts():
+    def post(block, anchors, runs):
+        keys = recurrence.planes(np.array(anchors, np.uint64)) + np.array(runs, np.uint64).tobytes()
+        return {"block": block, "slice": 0, "posted": keys + np.packbits(np.zeros(len(runs), bool)).tobytes()}
+
+    posts = [post(0, [5, 5], [1, 2]), post(1, [5, 7], [1, 3]), post(2, [5], [1])]
+    want = {0: bytes([byte_repeats.SHOW, byte_repeats.ASK]), 1: bytes([byte_repeats.ALL, byte_repeats.NONE]), 2: bytes([byte_repeats.ALL])}
+    for order in itertools.permutations(posts):
+        judged = byte_repeats._judge(pa.Table.from_pylist(list(order)))
+        assert dict(zip(judged["block"].to_pylist(), judged["posted"].to_pylist())) == want
+
+
 def test_exact_copies(spark):
     rows = [(i, "abC" * (i % 7) + "É" * (i % 3)) for i in range(60)] + [(100 + i, "x" * i) for i in range(20)] + [(200 + i, "X" * i) for i in range(20)] + ODD
     groups = defaultdict(list)
