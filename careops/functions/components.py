@@ -18,6 +18,10 @@ def components(edges: DataFrame) -> DataFrame:
     another order of the nodes, so that a chain shrinks by a share of its
     length whatever its numbering. Then the moves are followed from the last
     round back to the first.
+
+    Nodes take many times less room in files than in memory. Spark sees the
+    files only and would gather millions of nodes in its driver to broadcast
+    them, so joins are told to merge; those with the result should be told too.
     """
     pairs = edges.select(F.col("a").cast("long").alias("a"), F.col("b").cast("long").alias("b")).where("a <> b")
     left = stored(pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
@@ -27,11 +31,11 @@ def components(edges: DataFrame) -> DataFrame:
         first = F.least(F.col("a").bitwiseXOR(order), F.min(F.col("b").bitwiseXOR(order)))
         move = stored(left.groupBy("a").agg(first.bitwiseXOR(order).alias("to")))
         moves.append(move)
-        half = left.join(move, "a").select(F.col("to").alias("b"), F.col("b").alias("a"))
-        left = stored(half.join(move, "a").select(F.col("to").alias("a"), "b").where("a <> b").distinct())
+        half = left.join(move.hint("merge"), "a").select(F.col("to").alias("b"), F.col("b").alias("a"))
+        left = stored(half.join(move.hint("merge"), "a").select(F.col("to").alias("a"), "b").where("a <> b").distinct())
     ends = moves.pop()
     while moves:
         later = ends.select(F.col("a").alias("to"), F.col("to").alias("end"))
-        ends = stored(moves.pop().join(later, "to", "left").select("a", F.coalesce("end", "to").alias("to")))
+        ends = stored(moves.pop().join(later.hint("merge"), "to", "left").select("a", F.coalesce("end", "to").alias("to")))
     least = ends.groupBy("to").agg(F.min("a").alias("component"))
-    return stored(ends.join(least, "to").select(F.col("a").alias("node"), "component"))
+    return stored(ends.join(least.hint("merge"), "to").select(F.col("a").alias("node"), "component"))

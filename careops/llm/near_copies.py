@@ -165,7 +165,7 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle
     others = searched.groupBy(F.col("a").alias("lead")).agg(F.sum("linked").alias("linked"))
     counted = may.select("node", "digest").join(first.join(others, "lead", "left"), "digest").select(
         "node", (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"))
-    joined = materialize(measured.select("node", "id", "n").join(components(links), "node", "left").join(counted, "node", "left").select(
+    joined = materialize(measured.select("node", "id", "n").join(components(links).hint("merge"), "node", "left").join(counted, "node", "left").select(
         "id", "n", F.coalesce("component", "node").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
     least = materialize(joined.groupBy("component").agg(F.min("id").alias("component_id")))
     return joined.join(least, "component").select("id", F.col("n").alias("n_shingles"), "component_id", "n_links")
@@ -192,7 +192,7 @@ def _searched(sets: DataFrame, percent: int, part: int) -> DataFrame:
     # small groups share a task; of a large one, each pair of its parts has a task
     parts = F.ceil(F.col("count") / part)
     own = F.pmod(F.xxhash64("node"), parts)
-    dealt = (sets.join(groups.join(materialize(sizes), "component"), "node").withColumn("parts", parts).withColumn("own", own)
+    dealt = (sets.join(groups.join(materialize(sizes).hint("merge"), "component").hint("merge"), "node").withColumn("parts", parts).withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
              .select("node", "copies", "n", "shingles", F.when(F.col("parts") > 1, F.col("component")).otherwise(-1 - F.pmod(F.xxhash64("component"), F.lit(509))).alias("task"),
                      F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own"))

@@ -1,5 +1,7 @@
 """Connected components of graphs whose answer is known."""
 
+import importlib
+
 from pyspark.sql import functions as F
 
 from careops.functions.components import components
@@ -22,3 +24,18 @@ def test_each_node_gets_the_least_of_its_component(spark):
 
 def test_no_edges(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_nodes_are_not_broadcast(spark, monkeypatch):
+    """Small files may hold millions of nodes, which would meet in the driver's memory."""
+    module, plans = importlib.import_module("careops.functions.components"), []
+    stored = module.stored
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df)
+
+    monkeypatch.setattr(module, "stored", noted)
+    components(spark.range(100).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))).count()
+    assert any("SortMergeJoin" in p for p in plans)
+    assert not any("Broadcast" in p for p in plans)
