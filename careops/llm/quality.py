@@ -142,12 +142,10 @@ def learn_grades(docs: DataFrame, ratings: DataFrame, top: int, id: str = "doc_i
 
 def _graded(docs: DataFrame, model: GradeModel, text: str) -> DataFrame:
     """(row, graded): all columns of ``docs`` as a struct, so that each text is carried once, and its grades."""
-    @F.pandas_udf("expected_grade double, top_probability double")
-    def grade(texts):
-        import pandas as pd
-
-        tails = model.tails(pa.Array.from_pandas(texts, type=pa.string()))
-        return pd.DataFrame({"expected_grade": tails.sum(1), "top_probability": tails[:, -1]})
+    @F.arrow_udf("expected_grade double, top_probability double")
+    def grade(texts: pa.Array) -> pa.Array:
+        tails = model.tails(texts)
+        return pa.StructArray.from_arrays([pa.array(tails.sum(1)), pa.array(tails[:, -1])], ["expected_grade", "top_probability"])
 
     return docs.select(F.struct("*").alias("row")).select("row", grade(F.col("row").getField(text).cast("string")).alias("graded"))
 

@@ -4,6 +4,9 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
+from pyspark.util import PythonEvalType
+
 from careops.llm import quality, text_search, url_filters
 
 day = lambda n: dt.datetime(2025, 1, n)
@@ -77,6 +80,14 @@ def test_grades_on_held_out_documents(spark):
     assert quality.select_good(docs, unrated, least=0.2).columns == docs.columns
 
 
+def test_texts_are_graded_as_arrow_arrays(spark):
+    """Python strings of a whole batch would double a worker's memory."""
+    docs = spark.createDataFrame([(1, "plain words"), (2, None)], "doc_id long, text string")
+    found = quality.grade_documents(docs, quality.fit([], np.zeros(0, np.int64), top=2))
+    assert f", {PythonEvalType.SQL_SCALAR_ARROW_UDF}" in found._jdf.queryExecution().executedPlan().toString()
+    assert [r["expected_grade"] for r in found.collect()] == [1.0, 1.0]
+
+
 def test_search_equals_scoring_everything(spark):
     rnd = random.Random(7)
     rows = [(i, " ".join(f"w{int(rnd.paretovariate(0.6)) % 400}" for _ in range(rnd.randrange(1, 60)))) for i in range(300)]
