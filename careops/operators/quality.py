@@ -19,9 +19,11 @@ from careops.functions.parse import fits_amount, form_time, whole_number
 from careops.functions.text import fold, folded_in
 from careops.operators.common import DEFAULT_NOW, today_lit, ts_lit
 from careops.schema import CHECK_RULES, SPECS, CheckRule, spec
-from careops.sources.tables import Tables
+from careops.sources.tables import Tables, dealt
 
 VIOLATIONS = "table_name string, row_key string, rule string"
+#: Large parents that few rows each refer to, so that rows spread evenly by these keys.
+EVEN_PARENTS = {"appointment", "lab_test"}
 
 
 def row_key(name: str) -> Column:
@@ -174,6 +176,8 @@ def check_foreign_keys(tables: Tables, name: str | None = None,
                                            [F.col(c).isNotNull() for c in fk.columns]))
             parent = tables[fk.parent].select(
                 *[F.col(p).alias(c) for c, p in zip(fk.columns, fk.parent_columns)])
+            if fk.parent in EVEN_PARENTS:
+                child, parent = dealt(child, *fk.columns), dealt(parent, *fk.columns)
             bad = child.join(parent, list(fk.columns), "left_anti")
             rule = f"fk:{','.join(fk.columns)}->{fk.parent}"
             parts.append(bad.select(F.lit(n).alias("table_name"), row_key(n).alias("row_key"),

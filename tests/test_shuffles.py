@@ -1,5 +1,8 @@
 """How large tables are dealt over tasks, and when they stay where they are."""
 
+import re
+
+from careops.operators import quality
 from careops.operators.changes import Delta
 from careops.plans import saved_changes
 from careops.schema import spec
@@ -13,6 +16,14 @@ def test_bills_are_dealt_over_all_shuffle_partitions(spark):
     assert found.count() == 100
 
 
+def test_keys_into_visits_are_checked_over_all_shuffle_partitions(spark):
+    bills = spark.range(100).selectExpr("id AS bill_id", "id AS appt_id")
+    found = quality.check_foreign_keys(Tables.of(spark, billing=bills, appointment=spark.range(99).selectExpr("id AS appt_id")), "billing")
+    dealt = f"hashpartitioning(appt_id#{{}}L, {spark.conf.get('spark.sql.shuffle.partitions')}), REPARTITION_BY_NUM"
+    assert re.sub("#[0-9]+L", "#{}L", found._jdf.queryExecution().executedPlan().toString()).count(dealt) == 2
+    assert [tuple(r) for r in found.collect()] == [("billing", "99", "fk:appt_id->appointment")]
+
+
 def test_removing_few_rows_does_not_shuffle_the_table(spark):
     many = spark.range(10**6)
     gone = many.join(many, "id").where("id < 5").withColumnRenamed("id", "appt_id")
